@@ -116,3 +116,157 @@ def regional_sales_cube(spark: SparkSession, source_dir: str, run_ts=None) -> Da
     """Revenue and orders by region, nation and year with every subtotal."""
     m = marts_for(spark, source_dir, run_ts)
     return kpis.regional_sales_cube(m.fct_sales_summary, m.dim_customer)
+
+
+# -- latest versions and the clean order fact --------------------------------
+
+def _latest(spark: SparkSession, source_dir: str):
+    from starmart.operators.latest import latest_headers, latest_lines
+    src = Source(spark, source_dir)
+    return src, latest_headers(src.order_headers), latest_lines(src.order_lines)
+
+
+def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact over latest headers and lines, distinct offers and customers."""
+    from starmart.plans import dimensions as dims
+    src, heads, lines = _latest(spark, source_dir)
+    cust = dims.customer_rows(src.customers.distinct(), src.nations, src.regions)
+    return facts.sales_summary_rows(heads, lines, src.partsupp.distinct(), cust)
+
+
+def fct_sales_summary_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact measures over the latest version of each order and line, copies removed."""
+    return clean_sales(spark, source_dir)
+
+
+def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest-revenue customers of each region, ties kept."""
+    from starmart.plans import dimensions as dims
+    src = Source(spark, source_dir)
+    cust = dims.customer_rows(src.customers, src.nations, src.regions)
+    return kpis.top_customers(clean_sales(spark, source_dir), cust)
+
+
+def supplier_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time delivery rate of each supplier."""
+    from starmart.plans import orders
+    return orders.supplier_on_time(_latest(spark, source_dir)[2])
+
+
+def ship_mode_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transit days per ship mode and ship year."""
+    from starmart.plans import orders
+    return orders.ship_mode_lead_time(_latest(spark, source_dir)[2])
+
+
+def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines received after their committed date, with days late."""
+    from starmart.plans import orders
+    return orders.late_shipments(_latest(spark, source_dir)[2])
+
+
+def return_rate_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of returned lines per part type."""
+    from starmart.plans import orders
+    src, _, lines = _latest(spark, source_dir)
+    return orders.return_rate_by_type(lines, src.parts)
+
+
+def supplier_share_of_part(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier concentration per part."""
+    from starmart.plans import orders
+    return orders.supplier_share_of_part(_latest(spark, source_dir)[2])
+
+
+def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume, cost of units, on-time delivery and returns per supplier."""
+    from starmart.plans import orders
+    src, _, lines = _latest(spark, source_dir)
+    return orders.supplier_scorecard(lines, src.partsupp)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order, order count and billed total per customer."""
+    from starmart.plans import orders
+    return orders.customer_lifetime_value(_latest(spark, source_dir)[1])
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per ordering customer."""
+    from starmart.plans import orders
+    return orders.customer_rfm(_latest(spark, source_dir)[1])
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer retention by first-order month."""
+    from starmart.plans import orders
+    return orders.cohort_retention(_latest(spark, source_dir)[1])
+
+
+def running_revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running billed total of each customer across its orders in date order."""
+    from starmart.plans import orders
+    return orders.running_revenue_by_customer(_latest(spark, source_dir)[1])
+
+
+def order_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distribution of order totals per order year."""
+    from starmart.plans import orders
+    return orders.order_size_distribution(_latest(spark, source_dir)[1])
+
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per order month."""
+    from starmart.plans import orders
+    return orders.approx_distinct_customers(Source(spark, source_dir).order_headers)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate percentiles of order totals per order year."""
+    from starmart.plans import orders
+    return orders.approx_order_value_quantiles(_latest(spark, source_dir)[1])
+
+
+def approx_top_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parts on at least 1% of a ship year's lines."""
+    from starmart.plans import orders
+    return orders.approx_top_parts(_latest(spark, source_dir)[2])
+
+
+def stratified_order_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A 1% sample of orders within each order priority."""
+    from starmart.plans import orders
+    return orders.stratified_order_sample(_latest(spark, source_dir)[1])
+
+
+def part_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of parts bought together in at least two orders."""
+    from starmart.plans import orders
+    return orders.part_pair_affinity(_latest(spark, source_dir)[2])
+
+
+def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months of last year's demand covered by offered stock, per part."""
+    from starmart.plans import orders
+    src, _, lines = _latest(spark, source_dir)
+    return orders.stock_cover(src.partsupp, lines)
+
+
+def supplier_cost_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of supply cost across the offers of each part."""
+    from starmart.plans import orders
+    return orders.supplier_cost_variance(Source(spark, source_dir).partsupp)
+
+
+def part_profitability_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit of every sold part, ranked within its part type."""
+    from starmart.plans import orders
+    src, _, lines = _latest(spark, source_dir)
+    return orders.part_profitability_rank(lines, src.partsupp, src.parts)
+
+
+def line_header_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose billed total disagrees with their lines' charges."""
+    from starmart.plans import orders
+    _, heads, lines = _latest(spark, source_dir)
+    return orders.line_header_reconciliation(heads, lines)

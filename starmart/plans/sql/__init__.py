@@ -12,20 +12,30 @@ from __future__ import annotations
 from importlib.resources import files
 
 
+SHARED = ("marts_cte", "latest_cte")
+
+
 def sql_text(name: str) -> str:
-    """The SQL of job ``name``, with the shared mart definitions in front when it uses them."""
-    body = files(__name__).joinpath(f"{name}.sql").read_text()
-    if body.lstrip().lower().startswith("-- uses marts"):
-        cte = files(__name__).joinpath("marts_cte.sql").read_text().strip()
-        body = body.split("\n", 1)[1].lstrip()
-        assert body.lower().startswith("select") or body.lower().startswith("with"), name
-        if body.lower().startswith("with"):
-            body = body[4:]
-            return f"{cte},\n{body}"
-        return f"{cte}\n{body}"
-    return body
+    """The SQL of job ``name``, with the shared definitions it names in front.
+
+    A first line ``-- uses latest_cte, marts_cte`` puts those files' common
+    table expressions before the query, in that order.
+    """
+    body = files(__name__).joinpath(f"{name}.sql").read_text().lstrip()
+    first, _, rest = body.partition("\n")
+    if not first.lower().startswith("-- uses"):
+        return body
+    ctes = []
+    for shared in first[len("-- uses"):].split(","):
+        text = files(__name__).joinpath(f"{shared.strip()}.sql").read_text().strip()
+        ctes.append(text[len("with"):].strip() if text.lower().startswith("with") else text)
+    rest = rest.lstrip()
+    if rest.lower().startswith("with"):
+        ctes.append(rest[len("with"):].strip())
+        return "with " + ",\n".join(ctes)
+    return "with " + ",\n".join(ctes) + "\n" + rest
 
 
 def available() -> list[str]:
     return sorted(p.name[:-4] for p in files(__name__).iterdir()
-                  if p.name.endswith(".sql") and p.name != "marts_cte.sql")
+                  if p.name.endswith(".sql") and p.name[:-4] not in SHARED)

@@ -1,4 +1,4 @@
--- uses marts
+-- uses marts_cte
 with members as (
     select distinct sk_customer_key, nk_customer_key, market_segment, region from dim_customer
 ),

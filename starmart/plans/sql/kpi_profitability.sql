@@ -1,4 +1,4 @@
--- uses marts
+-- uses marts_cte
 with per_group as (
     select d.region, cast(year(f.order_date) as integer) as order_year,
            sum(f.revenue) as revenue, sum(f.cogs) as cogs, sum(f.gross_profit) as gross_profit

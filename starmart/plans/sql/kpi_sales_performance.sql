@@ -1,4 +1,4 @@
--- uses marts
+-- uses marts_cte
 select grain, period_start, count(distinct dd_order_key) as orders,
        cast(sum(total_order_qty) as decimal(28,0)) as units,
        cast(sum(revenue) as decimal(22,2)) as revenue

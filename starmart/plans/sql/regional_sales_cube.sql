@@ -1,4 +1,4 @@
--- uses marts
+-- uses marts_cte
 with base as (
     select d.region, d.cust_country as nation, cast(year(f.order_date) as integer) as order_year,
            f.dd_order_key, f.revenue

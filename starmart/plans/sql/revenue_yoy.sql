@@ -1,4 +1,4 @@
--- uses marts
+-- uses marts_cte
 with m as (
     select date_trunc('month', order_date)::date as month_start,
            cast(sum(revenue) as decimal(22,2)) as revenue

@@ -1,4 +1,4 @@
--- uses marts
+-- uses marts_cte
 with w as (
     select date_trunc('week', order_date)::date as week_start,
            count(distinct dd_order_key) as orders,
