@@ -39,7 +39,7 @@ def wall_clock(ts: datetime | str, tz: str = WAREHOUSE_TIME_ZONE) -> Column:
 def utc_date(col: str | Column) -> Column:
     """The UTC calendar date of a ``timestamp`` column."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_date(F.convert_timezone(F.lit("UTC"), c))
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), c))
 
 
 def daily_runs(start: datetime | str, days: int) -> list[datetime]:
@@ -50,3 +50,9 @@ def daily_runs(start: datetime | str, days: int) -> list[datetime]:
 
 def as_date(d: date | str) -> date:
     return date.fromisoformat(d) if isinstance(d, str) else d
+
+
+def wall_clock_of(col: str | Column, tz: str = WAREHOUSE_TIME_ZONE) -> Column:
+    """A ``timestamp`` column's instants as ``timestamp_ntz`` wall-clock times in zone ``tz``."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.convert_timezone(None, F.lit(tz), c)

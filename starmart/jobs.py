@@ -270,3 +270,268 @@ def line_header_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     from starmart.plans import orders
     _, heads, lines = _latest(spark, source_dir)
     return orders.line_header_reconciliation(heads, lines)
+
+
+# -- change feeds and history -----------------------------------------------
+
+def customer_state_as_of(spark: SparkSession, source_dir: str, at: str = "2025-04-01T00:00:00Z") -> DataFrame:
+    """The customer master as it stood at an instant, from the base table and its change feed."""
+    from starmart.operators.changefeed import state_at
+    from starmart.plans.history import CUSTOMER_PAYLOAD
+    src = Source(spark, source_dir)
+    return state_at(src.customers, src.customer_edits, ["c_custkey"], CUSTOMER_PAYLOAD, at, keep=["c_comment"])
+
+
+def supplier_state_as_of(spark: SparkSession, source_dir: str, at: str = "2025-04-01T00:00:00Z") -> DataFrame:
+    """The supplier master as it stood at an instant, from the base table and its change feed."""
+    from starmart.operators.changefeed import state_at
+    from starmart.plans.history import SUPPLIER_PAYLOAD
+    src = Source(spark, source_dir)
+    return state_at(src.suppliers, src.supplier_edits, ["s_suppkey"], SUPPLIER_PAYLOAD, at, keep=["s_comment"])
+
+
+def _history(spark: SparkSession, source_dir: str, dim: str, warehouse_dir=None, span: int = 106) -> DataFrame:
+    from starmart.plans import catchup
+    wh_dir = warehouse_dir or fresh_root(spark)
+    catchup.catch_up(spark, source_dir, wh_dir, dims=(dim,), span=span)
+    spec = catchup.SPECS[dim]
+    from starmart.operators.scd2 import HISTORY_COLUMNS
+    return Warehouse(spark, wh_dir).read("snapshots", catchup.snapshot_name(spec),
+                                         columns=[*spec.columns, *HISTORY_COLUMNS])
+
+
+def snapshot_customer(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Type-2 history of the customer dimension over the daily runs of the change feed."""
+    return _history(spark, source_dir, "customer", warehouse_dir)
+
+
+def snapshot_supplier(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Type-2 history of the supplier dimension over the daily runs of the change feed."""
+    return _history(spark, source_dir, "supplier", warehouse_dir)
+
+
+def snapshot_product(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Type-2 history of the product dimension over the daily runs of the change feeds."""
+    return _history(spark, source_dir, "product", warehouse_dir)
+
+
+def refresh_catchup(spark: SparkSession, source_dir: str, warehouse_dir=None, span: int = 15) -> DataFrame:
+    """Replay the daily history runs in order and report the history sizes after each run."""
+    from starmart.plans import catchup
+    return catchup.catch_up(spark, source_dir, warehouse_dir or fresh_root(spark), span=span)
+
+
+def scd2_changes(spark: SparkSession, source_dir: str, first_run: str = "2024-12-16T00:00:00Z",
+                 incoming_at: str = "2025-04-01T00:00:00Z") -> DataFrame:
+    """Classify customer keys as new, changed, unchanged or absent between the first run's
+    open versions and a dimension built from the change feed at a later instant."""
+    from starmart.operators import scd2
+    from starmart.operators.changefeed import state_at
+    from starmart.plans import dimensions as dims
+    from starmart.plans.history import CUSTOMER, CUSTOMER_PAYLOAD
+    src = Source(spark, source_dir)
+
+    def dim_at(ts):
+        st = state_at(src.customers, src.customer_edits, ["c_custkey"], CUSTOMER_PAYLOAD, ts, keep=["c_comment"])
+        return dims.dim_customer(st, src.nations, src.regions, ts)
+
+    history = scd2.initial(dim_at(first_run), CUSTOMER.key, first_run)
+    open_versions = history.where(F.col("valid_to").isNull())
+    return scd2.changes(open_versions, dim_at(incoming_at), CUSTOMER.key, CUSTOMER.tracked, "nk_customer_key")
+
+
+def history_as_of(spark: SparkSession, source_dir: str, at: str = "2025-02-01T12:00:00Z",
+                  warehouse_dir=None) -> DataFrame:
+    """The customer dimension as its type-2 history shows it at an instant."""
+    from starmart.operators import scd2
+    h = snapshot_customer(spark, source_dir, warehouse_dir)
+    return scd2.as_of(h, at).select(
+        "sk_customer_key", "nk_customer_key", "cust_name", "cust_address", "cust_country", "region", "cust_phone",
+        "market_segment", "account_balance", "valid_from")
+
+
+def snapshot_archive(spark: SparkSession, source_dir: str, cutoff: str = "2025-02-01T00:00:00Z",
+                     warehouse_dir=None) -> DataFrame:
+    """Move closed customer versions that ended by a cutoff into the archive; return them."""
+    from starmart.operators import scd2
+    wh_dir = warehouse_dir or fresh_root(spark)
+    wh = Warehouse(spark, wh_dir)
+    h = snapshot_customer(spark, source_dir, wh_dir)
+    archived, live = scd2.split_archive(h, cutoff)
+    # The live history is written as a new version; the archive only ever grows.
+    previous = wh.read("archive", "dim_customer_snapshot") if wh.exists("archive", "dim_customer_snapshot") else None
+    wh.write(archived if previous is None else previous.unionByName(archived).distinct(), "archive",
+             "dim_customer_snapshot")
+    wh.write(live, "snapshots", "dim_customer_snapshot")
+    return wh.read("archive", "dim_customer_snapshot").select("sk_customer_key", "valid_from", "valid_to")
+
+
+# -- loads -------------------------------------------------------------------
+
+def staging_load(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Full reload of the eight source tables into staging, one report row per table."""
+    from starmart.plans.loads import load_staging
+    from starmart.sources.raw import SOURCE_TABLES
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    return load_staging(wh, Source(spark, source_dir), SOURCE_TABLES)
+
+
+def source_clone(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Writable copies of the eleven raw tables in the source layer."""
+    from starmart.plans.loads import clone_sources
+    from starmart.sources.raw import RAW_TABLES
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    return clone_sources(wh, Source(spark, source_dir), RAW_TABLES)
+
+
+# The customer that the manual history test inserts.
+TEST_CUSTOMER = (900000000001, "TESTING NAME", "TESTING ADDRESS", 1, "12-345-678-9101", "500000.00", "RETAIL",
+                 "TESTING COMMENT")
+
+
+def source_insert(spark: SparkSession, source_dir: str, rows=None, warehouse_dir=None) -> DataFrame:
+    """Append customer rows to the source customer table, written as a new version."""
+    from decimal import Decimal
+    from starmart.plans.loads import insert_rows
+    rows = rows or [TEST_CUSTOMER]
+    rows = [tuple(Decimal(v) if i == 5 and v is not None else v for i, v in enumerate(r)) for r in rows]
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    base = wh.read("source", "customers") if wh.exists("source", "customers") else Source(spark, source_dir).customers
+    return wh.replace(insert_rows(base, rows), "source", "customers")
+
+
+def source_update(spark: SparkSession, source_dir: str, where=None, assignments=None, warehouse_dir=None) -> DataFrame:
+    """Set columns on source customer rows matching a predicate, written as a new version."""
+    from starmart.plans.loads import update_rows
+    where = where if where is not None else F.col("c_custkey") == 1001
+    assignments = assignments or {"c_name": F.lit("TESTING UPDATE NAME")}
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    base = wh.read("source", "customers") if wh.exists("source", "customers") else Source(spark, source_dir).customers
+    return wh.replace(update_rows(base, where, assignments), "source", "customers")
+
+
+def raw_archive(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Archive raw order loads by table and load date; rows per table and date."""
+    from starmart.plans.loads import archive_raw
+    src = Source(spark, source_dir)
+    root = warehouse_dir or fresh_root(spark)
+    return archive_raw(spark, f"{root}/archive/raw", {
+        "order_headers": (src.order_headers, "o_loaded_at"),
+        "order_lines": (src.order_lines, "l_loaded_at"),
+    })
+
+
+def mart_materialize(spark: SparkSession, source_dir: str, run_ts=None, warehouse_dir=None) -> DataFrame:
+    """Write the six marts to the final layer (facts by order year); rows per table and year."""
+    from starmart.plans.refresh import materialize
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    _, counts = materialize(wh, marts_for(spark, source_dir, run_ts))
+    return counts
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str, run_ts=None, warehouse_dir=None) -> DataFrame:
+    """The whole daily job; rows per written table and layer."""
+    from starmart.plans.refresh import refresh
+    return refresh(spark, source_dir, warehouse_dir or fresh_root(spark), run_ts or now_utc())
+
+
+# -- checks ------------------------------------------------------------------
+
+def _written_marts(spark, source_dir, run_ts, warehouse_dir):
+    from starmart.plans.refresh import materialize
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    written, _ = materialize(wh, marts_for(spark, source_dir, run_ts))
+    return wh, written
+
+
+def dq_report(spark: SparkSession, source_dir: str, run_ts=None, warehouse_dir=None) -> DataFrame:
+    """Run the 34 checks on the written marts; store and return the report."""
+    from starmart.plans.checks import run_checks
+    wh, written = _written_marts(spark, source_dir, run_ts, warehouse_dir)
+    return wh.replace(run_checks(written), "audit", "dq_report")
+
+
+def dq_negative_discount(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+    """Fact rows with a negative discount amount, tagged with their fact."""
+    from starmart.plans.checks import negative_discounts
+    m = marts_for(spark, source_dir, run_ts)
+    return negative_discounts(m.fct_sales_summary, m.fct_order_lineitem)
+
+
+def dq_constraints(spark: SparkSession, source_dir: str, run_ts=None, warehouse_dir=None) -> DataFrame:
+    """Key constraints proved by the latest check run, attached to the mart tables' metadata."""
+    from starmart.plans.checks import run_checks, validated_constraints
+    wh, written = _written_marts(spark, source_dir, run_ts, warehouse_dir)
+    report = wh.replace(run_checks(written), "audit", "dq_report")
+    constraints = wh.replace(validated_constraints(report), "audit", "dq_constraints")
+    by_table: dict[str, list] = {}
+    for r in constraints.collect():
+        by_table.setdefault(r.table_name, []).append(
+            {"column": r.column_name, "type": r.constraint_type, "references": r.referenced})
+    for table, items in by_table.items():
+        wh.set_properties("final", table, {"constraints": items})
+    return constraints
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count, nulls and exact distinct values of every column of every raw table."""
+    from functools import reduce
+    from starmart.plans.raw_quality import profile
+    from starmart.sources.raw import RAW_TABLES
+    src = Source(spark, source_dir)
+    return reduce(DataFrame.unionByName, [profile(t, src.table(t)) for t in RAW_TABLES])
+
+
+def source_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated rows and conflicting versions per raw table against its natural key."""
+    from functools import reduce
+    from starmart.plans.raw_quality import duplicates
+    from starmart.sources.raw import NATURAL_KEYS, RAW_TABLES
+    src = Source(spark, source_dir)
+    return reduce(DataFrame.unionByName, [duplicates(t, src.table(t), NATURAL_KEYS[t]) for t in RAW_TABLES])
+
+
+def source_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows whose reference to another raw table finds no parent, per relation."""
+    from functools import reduce
+    from starmart.plans.raw_quality import RELATIONS, orphans
+    src = Source(spark, source_dir)
+    return reduce(DataFrame.unionByName, [orphans(src.table(c), cc, src.table(p), pc) for c, cc, p, pc in RELATIONS])
+
+
+def accepted_values_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values outside each coded column's allowed set in the raw tables."""
+    from functools import reduce
+    from starmart.plans.raw_quality import RAW_ACCEPTED, bad_values
+    src = Source(spark, source_dir)
+    return reduce(DataFrame.unionByName, [bad_values(t, src.table(t), c, v) for t, c, v in RAW_ACCEPTED])
+
+
+def fact_drop_report(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+    """Why each order missing from the order fact was dropped."""
+    from starmart.plans.raw_quality import fact_drop_reasons
+    m = marts_for(spark, source_dir, run_ts)
+    s = m.staged
+    return fact_drop_reasons(s.order_headers, s.order_lines, s.partsupp, m.dim_customer, m.fct_sales_summary)
+
+
+def source_validation(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Validate raw order lines: failing rows with reasons go to quarantine, the rest to staging."""
+    from starmart.plans.raw_quality import validate_lines
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    quarantine, passing = validate_lines(Source(spark, source_dir).order_lines)
+    wh.write(passing, "staging", "order_lines_validated")
+    return wh.replace(quarantine, "quarantine", "order_lines")
+
+
+def mart_sql(spark: SparkSession, source_dir: str, query: str | None = None, run_ts=None) -> DataFrame:
+    """Run analyst SQL over the marts registered as temporary views under their names.
+
+    Without a query, lists each mart with its row count.
+    """
+    m = marts_for(spark, source_dir, run_ts)
+    for name, df in m.all().items():
+        df.createOrReplaceTempView(name)
+    if query is None:
+        query = " union all ".join(f"select '{n}' as table_name, count(*) as row_count from {n}" for n in m.all())
+    return spark.sql(query)
