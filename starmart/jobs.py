@@ -535,3 +535,85 @@ def mart_sql(spark: SparkSession, source_dir: str, query: str | None = None, run
     if query is None:
         query = " union all ".join(f"select '{n}' as table_name, count(*) as row_count from {n}" for n in m.all())
     return spark.sql(query)
+
+
+# -- incremental loads and streams --------------------------------------------
+
+def order_header_upsert(spark: SparkSession, source_dir: str, warehouse_dir=None, span_days: int = 365) -> DataFrame:
+    """Merge order headers, batch by batch after the stored watermark, into the latest version per order."""
+    from datetime import timedelta
+    from starmart.operators.latest import HEADER_KEY, HEADER_ORDER
+    from starmart.operators.upsert import incremental_upsert
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    return incremental_upsert(wh, Source(spark, source_dir).order_headers, "staging", "order_headers_latest",
+                              HEADER_KEY, HEADER_ORDER, "o_loaded_at", timedelta(days=span_days))
+
+
+def order_line_upsert(spark: SparkSession, source_dir: str, warehouse_dir=None, span_days: int = 365) -> DataFrame:
+    """Merge order lines, batch by batch after the stored watermark, into the latest version per line."""
+    from datetime import timedelta
+    from starmart.operators.latest import LINE_KEY, LINE_ORDER
+    from starmart.operators.upsert import incremental_upsert
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    return incremental_upsert(wh, Source(spark, source_dir).order_lines, "staging", "order_lines_latest",
+                              LINE_KEY, LINE_ORDER, "l_loaded_at", timedelta(days=span_days))
+
+
+def incremental_sales_summary(spark: SparkSession, source_dir: str, warehouse_dir=None,
+                              span_days: int = 365) -> DataFrame:
+    """Keep the deduplicated order fact current by recomputing only the orders each batch touches."""
+    from datetime import timedelta
+    from starmart.plans.incremental import refresh_sales
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    return refresh_sales(wh, Source(spark, source_dir), timedelta(days=span_days))
+
+
+def _stream_setup(spark, warehouse_dir, name):
+    root = warehouse_dir or fresh_root(spark)
+    return Warehouse(spark, root), f"{root}/_streams/{name}"
+
+
+def stream_line_ingest(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Ingest order line file drops as a stream into the latest version of each line."""
+    from starmart.streaming.ingest import ingest_lines
+    wh, ckpt = _stream_setup(spark, warehouse_dir, "line_ingest")
+    cols = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount",
+            "l_tax", "l_shipdate", "l_loaded_at"]
+    return ingest_lines(spark, source_dir, wh, ckpt, cols).select(*cols)
+
+
+def stream_header_ingest(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Ingest order header file drops as a stream into the latest version of each order."""
+    from starmart.streaming.ingest import ingest_headers
+    wh, ckpt = _stream_setup(spark, warehouse_dir, "header_ingest")
+    cols = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_loaded_at"]
+    return ingest_headers(spark, source_dir, wh, ckpt, cols).select(*cols)
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Daily shipped lines and net revenue per ship mode, kept current from the line stream."""
+    from starmart.streaming.ingest import daily_revenue_stream
+    wh, ckpt = _stream_setup(spark, warehouse_dir, "daily_revenue")
+    return daily_revenue_stream(spark, source_dir, wh, ckpt)
+
+
+def stream_order_status(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Live count of orders per current status from the header stream."""
+    from starmart.streaming.ingest import order_status_stream
+    wh, ckpt = _stream_setup(spark, warehouse_dir, "order_status")
+    return order_status_stream(spark, source_dir, wh, ckpt)
+
+
+def offer_cost_current(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Current stock and supply cost of every offer, kept from the offer change stream."""
+    from starmart.streaming.ingest import offer_cost_stream
+    wh, ckpt = _stream_setup(spark, warehouse_dir, "offer_cost")
+    return offer_cost_stream(spark, source_dir, Source(spark, source_dir).partsupp, wh, ckpt)
+
+
+def customer_history_event_time(spark: SparkSession, source_dir: str, warehouse_dir=None,
+                                first_valid: str = "2024-12-16T00:00:00Z") -> DataFrame:
+    """Event-time type-2 customer history kept from the customer change stream."""
+    from starmart.streaming.ingest import customer_history_stream
+    wh, ckpt = _stream_setup(spark, warehouse_dir, "customer_history")
+    return customer_history_stream(spark, source_dir, Source(spark, source_dir).customers, wh, ckpt, first_valid)
