@@ -617,3 +617,29 @@ def customer_history_event_time(spark: SparkSession, source_dir: str, warehouse_
     from starmart.streaming.ingest import customer_history_stream
     wh, ckpt = _stream_setup(spark, warehouse_dir, "customer_history")
     return customer_history_stream(spark, source_dir, Source(spark, source_dir).customers, wh, ckpt, first_valid)
+
+
+# -- learned analyses --------------------------------------------------------
+
+def customer_clusters(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Behavioural clusters of customers from recency, frequency and spend."""
+    from starmart.plans.models import customer_clusters as clusters
+    src, heads, _ = _latest(spark, source_dir)
+    return clusters(heads, src.customers, k)
+
+
+def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that a line is received late, predicted at shipping for held-out orders."""
+    from starmart.plans.models import late_delivery
+    _, heads, lines = _latest(spark, source_dir)
+    return late_delivery(lines, heads)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
+    """Monthly units per part for the next three months from the line history."""
+    from starmart.plans.models import demand_forecast as forecast
+    from starmart.operators.latest import latest_lines
+    src = Source(spark, source_dir)
+    parts = src.parts.select("p_partkey").distinct()
+    lines = latest_lines(src.order_lines).join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+    return forecast(lines, horizon)
