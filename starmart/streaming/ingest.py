@@ -27,9 +27,10 @@ from starmart.sources.layers import Warehouse
 
 def drops(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """A streaming read of a table's file drops in ``folder``."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
+    pattern = f"{{{table}.parquet,{table}-*.parquet}}"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
+            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
 

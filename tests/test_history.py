@@ -56,3 +56,40 @@ def test_rerun_of_a_run_changes_nothing(spark, sf001):
     h1 = scd2.apply(None, dim, "sk_customer_key", hist.CUSTOMER.tracked, ts).cache()
     h2 = scd2.apply(h1, dim, "sk_customer_key", hist.CUSTOMER.tracked, ts)
     assert sorted(rows_of_spark(h1), key=repr) == sorted(rows_of_spark(h2), key=repr)
+
+
+def test_manual_history_scenario(spark, sf0001):
+    """Insert, rename, untracked change, null phone, delete and restore over seven daily runs."""
+    src = Source(spark, sf0001)
+    base = src.customers.distinct()
+    nat = src.nations.select("n_nationkey").first()[0]
+    # A made-up customer inserted by run 2.
+    new_row = spark.createDataFrame(
+        [(900000000001, "TESTING NAME", "TESTING ADDRESS", nat, "12-345-678-9101", None, "RETAIL", "TESTING COMMENT")],
+        base.schema)
+    keys = [r.c_custkey for r in base.join(src.nations, F.col("c_nationkey") == F.col("n_nationkey"))
+            .select("c_custkey").distinct().orderBy("c_custkey").limit(3).collect()]
+    k1, k2, k3 = keys
+    original = base.where(F.col("c_custkey") == k1).first().c_name
+    steps = [
+        base,
+        base.unionByName(new_row).withColumn("c_name", F.when(F.col("c_custkey") == k1, "TESTING UPDATE NAME")
+                                             .otherwise(F.col("c_name"))),
+    ]
+    steps.append(steps[1])
+    steps.append(steps[1].withColumn("c_acctbal", F.when(F.col("c_custkey") == k2, F.lit(1).cast("decimal(12,2)"))
+                                     .otherwise(F.col("c_acctbal"))))
+    steps.append(steps[3].withColumn("c_phone", F.when(F.col("c_custkey") == k3, F.lit(None)).otherwise(F.col("c_phone"))))
+    steps.append(steps[4].where(F.col("c_custkey") != k2))
+    steps.append(steps[5].withColumn("c_name", F.when(F.col("c_custkey") == k1, F.lit(original))
+                                     .otherwise(F.col("c_name"))))
+    n = dims.dim_customer(base, src.nations, src.regions, FIRST).count()
+    expected = [(n, n), (n + 2, n + 1), (n + 2, n + 1), (n + 2, n + 1), (n + 3, n + 1), (n + 3, n + 1), (n + 4, n + 1)]
+    h = None
+    for ts, source, (versions, open_) in zip(hist.run_times(FIRST, 7), steps, expected):
+        dim = dims.dim_customer(source, src.nations, src.regions, ts)
+        h = scd2.apply(h, dim, "sk_customer_key", hist.CUSTOMER.tracked, ts).checkpoint()
+        assert (h.count(), h.where(F.col("valid_to").isNull()).count()) == (versions, open_)
+    # The untracked balance change kept the stored balance of the open version.
+    old_bal = base.where(F.col("c_custkey") == k2).first().c_acctbal
+    assert h.where((F.col("nk_customer_key") == k2) & F.col("valid_to").isNull()).first().account_balance == old_bal
