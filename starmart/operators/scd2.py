@@ -45,10 +45,12 @@ def one_row_per_key(incoming: DataFrame, key: str) -> DataFrame:
 
 
 def initial(incoming: DataFrame, key: str, run_ts: datetime | str) -> DataFrame:
-    """First run: every row opens a version valid from ``run_ts``."""
+    """First run: every incoming row opens a version valid from ``run_ts``.
+
+    Copies in the dimension stay copies in the history.
+    """
     ts = instant(run_ts)
-    rows = one_row_per_key(incoming, key)
-    return rows.withColumns({
+    return incoming.withColumns({
         "scd_id": _version_id(key, ts),
         "scd_updated_at": ts,
         "valid_from": ts,
@@ -78,32 +80,37 @@ def apply(history: DataFrame | None, incoming: DataFrame, key: str, tracked: Seq
           run_ts: datetime | str) -> DataFrame:
     """One run: close changed versions at ``run_ts`` and open versions for new and changed keys.
 
-    Only open versions take part in the join; closed versions pass through.
-    Rerunning a run on its own result changes nothing.
+    The decision is made per key, on one representative of its open version
+    and one of its incoming rows (copies of a row are identical); a changed
+    key closes all its open copies and opens all its incoming rows.  Only open
+    versions take part in the join; closed versions pass through.  Rerunning
+    a run on its own result changes nothing.
     """
     if history is None:
         return initial(incoming, key, run_ts)
     ts = instant(run_ts)
     cols = incoming.columns
-    rows = one_row_per_key(incoming, key)
     is_open = F.col("valid_to").isNull()
-    closed = history.where(~is_open)
-    open_v = history.where(is_open)
-    j = open_v.alias("h").join(rows.alias("i"), F.col(f"h.{key}") == F.col(f"i.{key}"), "full_outer")
+    closed = history.where(~is_open).select(*cols, *HISTORY_COLUMNS)
+    open_v = history.where(is_open).select(*cols, *HISTORY_COLUMNS)
+    h = one_row_per_key(open_v.select(key, *tracked), key).alias("h")
+    i = one_row_per_key(incoming.select(key, *tracked), key).alias("i")
     has_h, has_i = F.col(f"h.{key}").isNotNull(), F.col(f"i.{key}").isNotNull()
-    changed = has_h & has_i & _differs(tracked, "h", "i")
-    kept = j.where(has_h).select(
-        *[F.col(f"h.{c}").alias(c) for c in cols],
-        F.col("h.scd_id").alias("scd_id"), F.col("h.scd_updated_at").alias("scd_updated_at"),
-        F.col("h.valid_from").alias("valid_from"),
-        F.when(changed, ts).otherwise(F.lit(None).cast("timestamp")).alias("valid_to"),
+    decision = h.join(i, F.col(f"h.{key}") == F.col(f"i.{key}"), "full_outer").select(
+        F.coalesce(F.col(f"h.{key}"), F.col(f"i.{key}")).alias("_key"),
+        (has_h & has_i & _differs(tracked, "h", "i")).alias("_changed"),
+        (has_i & ~has_h).alias("_new"),
+    ).where(F.col("_changed") | F.col("_new"))
+    moving = decision.select("_key", "_changed")
+    kept = open_v.join(moving, F.col(key) == F.col("_key"), "left").select(
+        *cols, "scd_id", "scd_updated_at", "valid_from",
+        F.when(F.col("_changed"), ts).otherwise(F.lit(None).cast("timestamp")).alias("valid_to"),
     )
-    opened = j.where(has_i & (~has_h | changed)).select(
-        *[F.col(f"i.{c}").alias(c) for c in cols],
-        _version_id(f"i.{key}", ts).alias("scd_id"), ts.alias("scd_updated_at"), ts.alias("valid_from"),
+    opened = incoming.join(decision.select("_key"), F.col(key) == F.col("_key"), "left_semi").select(
+        *cols, _version_id(key, ts).alias("scd_id"), ts.alias("scd_updated_at"), ts.alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
     )
-    return closed.select(*cols, *HISTORY_COLUMNS).unionByName(kept).unionByName(opened)
+    return closed.unionByName(kept).unionByName(opened)
 
 
 def replay(states: DataFrame, key: str, tracked: Sequence[str], run_ts_col: str = "run_ts",
