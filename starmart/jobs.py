@@ -539,33 +539,33 @@ def mart_sql(spark: SparkSession, source_dir: str, query: str | None = None, run
 
 # -- incremental loads and streams --------------------------------------------
 
-def order_header_upsert(spark: SparkSession, source_dir: str, warehouse_dir=None, span_days: int = 365) -> DataFrame:
+def order_header_upsert(spark: SparkSession, source_dir: str, warehouse_dir=None, span_days: int | None = None) -> DataFrame:
     """Merge order headers, batch by batch after the stored watermark, into the latest version per order."""
     from datetime import timedelta
     from starmart.operators.latest import HEADER_KEY, HEADER_ORDER
     from starmart.operators.upsert import incremental_upsert
     wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
     return incremental_upsert(wh, Source(spark, source_dir).order_headers, "staging", "order_headers_latest",
-                              HEADER_KEY, HEADER_ORDER, "o_loaded_at", timedelta(days=span_days))
+                              HEADER_KEY, HEADER_ORDER, "o_loaded_at", timedelta(days=span_days) if span_days else None)
 
 
-def order_line_upsert(spark: SparkSession, source_dir: str, warehouse_dir=None, span_days: int = 365) -> DataFrame:
+def order_line_upsert(spark: SparkSession, source_dir: str, warehouse_dir=None, span_days: int | None = None) -> DataFrame:
     """Merge order lines, batch by batch after the stored watermark, into the latest version per line."""
     from datetime import timedelta
     from starmart.operators.latest import LINE_KEY, LINE_ORDER
     from starmart.operators.upsert import incremental_upsert
     wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
     return incremental_upsert(wh, Source(spark, source_dir).order_lines, "staging", "order_lines_latest",
-                              LINE_KEY, LINE_ORDER, "l_loaded_at", timedelta(days=span_days))
+                              LINE_KEY, LINE_ORDER, "l_loaded_at", timedelta(days=span_days) if span_days else None)
 
 
 def incremental_sales_summary(spark: SparkSession, source_dir: str, warehouse_dir=None,
-                              span_days: int = 365) -> DataFrame:
+                              span_days: int | None = None) -> DataFrame:
     """Keep the deduplicated order fact current by recomputing only the orders each batch touches."""
     from datetime import timedelta
     from starmart.plans.incremental import refresh_sales
     wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
-    return refresh_sales(wh, Source(spark, source_dir), timedelta(days=span_days))
+    return refresh_sales(wh, Source(spark, source_dir), timedelta(days=span_days) if span_days else None)
 
 
 def _stream_setup(spark, warehouse_dir, name):
@@ -643,3 +643,83 @@ def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> D
     parts = src.parts.select("p_partkey").distinct()
     lines = latest_lines(src.order_lines).join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
     return forecast(lines, horizon)
+
+
+# -- single operators of the warehouse ----------------------------------------
+
+def staging_truncate(spark: SparkSession, source_dir: str, table: str = "customers", warehouse_dir=None) -> DataFrame:
+    """Load a staging table, then empty it keeping its schema (as a new, empty version)."""
+    from starmart.plans.loads import load_staging, truncate
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    load_staging(wh, Source(spark, source_dir), [table])
+    return truncate(wh, "staging", table)
+
+
+def staging_views(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
+    """Load staging and expose each staged table as a pass-through view; rows per view."""
+    from starmart.plans.loads import load_staging, register_views
+    from starmart.sources.raw import SOURCE_TABLES
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    load_staging(wh, Source(spark, source_dir), SOURCE_TABLES)
+    names = register_views(wh, "staging", SOURCE_TABLES, prefix="stg_")
+    return spark.sql(" union all ".join(f"select '{v}' as view_name, count(*) as row_count from {v}" for v in names))
+
+
+def scd2_initial(spark: SparkSession, source_dir: str, run_ts: str = "2024-12-16T00:00:00Z") -> DataFrame:
+    """First history run of the customer dimension: every row opens a version."""
+    from starmart.operators import scd2
+    from starmart.plans.history import CUSTOMER
+    return scd2.initial(marts_for(spark, source_dir, run_ts).dim_customer, CUSTOMER.key, run_ts)
+
+
+def scd2_apply(spark: SparkSession, source_dir: str, first_run: str = "2024-12-16T00:00:00Z",
+               next_run: str = "2025-04-01T00:00:00Z") -> DataFrame:
+    """A second history run of the customer dimension, with the master as the change feed left it."""
+    from starmart.operators import scd2
+    from starmart.operators.changefeed import state_at
+    from starmart.plans import dimensions as dims
+    from starmart.plans.history import CUSTOMER, CUSTOMER_PAYLOAD
+    src = Source(spark, source_dir)
+    first = scd2.initial(dims.dim_customer(src.customers, src.nations, src.regions, first_run), CUSTOMER.key,
+                         first_run)
+    state = state_at(src.customers, src.customer_edits, ["c_custkey"], CUSTOMER_PAYLOAD, next_run, keep=["c_comment"])
+    incoming = dims.dim_customer(state, src.nations, src.regions, next_run)
+    return scd2.apply(first, incoming, CUSTOMER.key, CUSTOMER.tracked, next_run)
+
+
+def _violations(spark, source_dir, run_ts, fn):
+    m = marts_for(spark, source_dir, run_ts)
+    return fn(m)
+
+
+def dq_not_null(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+    """Order-fact rows whose customer key is null."""
+    from starmart.operators import quality as q
+    return _violations(spark, source_dir, run_ts, lambda m: q.not_null(m.fct_sales_summary, "sk_customer_key"))
+
+
+def dq_unique(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+    """Customer surrogate keys that occur more than once in the customer dimension."""
+    from starmart.operators import quality as q
+    return _violations(spark, source_dir, run_ts, lambda m: q.unique(m.dim_customer, "sk_customer_key"))
+
+
+def dq_primary_key(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+    """Null or repeated line-fact keys."""
+    from starmart.operators import quality as q
+    return _violations(spark, source_dir, run_ts, lambda m: q.primary_key(m.fct_order_lineitem, ["sk_order_lineitem"]))
+
+
+def dq_foreign_key(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+    """Product rows whose supplier key has no row in the supplier dimension."""
+    from starmart.operators import quality as q
+    return _violations(spark, source_dir, run_ts, lambda m: q.foreign_key(
+        m.dim_product, "sk_supplier_key", m.dim_supplier, "sk_supplier_key"))
+
+
+def dq_accepted_values(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+    """Ship modes of the line fact outside the allowed list, with their counts."""
+    from starmart.operators import quality as q
+    from starmart.plans.orders import SHIP_MODES
+    return _violations(spark, source_dir, run_ts, lambda m: q.accepted_values(
+        m.fct_order_lineitem, "ship_mode", SHIP_MODES))

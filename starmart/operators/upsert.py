@@ -26,10 +26,12 @@ def merge_latest(stored: DataFrame | None, arriving: DataFrame, keys: Sequence[s
 
 
 def watermark_batches(source: DataFrame, loaded_at: str, after: datetime | None,
-                      span: timedelta) -> list[tuple[datetime, datetime]]:
+                      span: timedelta | None = None) -> list[tuple[datetime, datetime]]:
     """Load-time windows ``(lo, hi]`` covering the rows after the watermark.
 
-    Only the minimum and maximum load time are brought to the driver.
+    Without ``span`` everything after the watermark is one batch, as a daily
+    run would take it.  Only the minimum and maximum load time are brought to
+    the driver.
     """
     rows = source if after is None else source.where(F.col(loaded_at) > instant(after))
     lo, hi = rows.agg(F.min(loaded_at), F.max(loaded_at)).first()
@@ -37,6 +39,8 @@ def watermark_batches(source: DataFrame, loaded_at: str, after: datetime | None,
         return []
     lo, hi = to_utc(lo), to_utc(hi)
     start = after if after is not None else lo - timedelta(microseconds=1)
+    if span is None:
+        return [(start, hi)]
     out = []
     while start < hi:
         end = min(start + span, hi)
@@ -50,7 +54,7 @@ def in_window(df: DataFrame, loaded_at: str, lo: datetime, hi: datetime) -> Data
 
 
 def incremental_upsert(wh: Warehouse, source: DataFrame, layer: str, name: str, keys: Sequence[str],
-                       order: Sequence[str], loaded_at: str, span: timedelta = timedelta(days=365)) -> DataFrame:
+                       order: Sequence[str], loaded_at: str, span: timedelta | None = None) -> DataFrame:
     """Process the rows after the stored watermark in load-time batches.
 
     After each batch the merged table is written as a new version and then the

@@ -29,7 +29,7 @@ def _read(wh: Warehouse, layer: str, name: str):
     return wh.read(layer, name) if wh.exists(layer, name) else None
 
 
-def refresh_sales(wh: Warehouse, src: Source, span: timedelta = timedelta(days=365)) -> DataFrame:
+def refresh_sales(wh: Warehouse, src: Source, span: timedelta | None = None) -> DataFrame:
     """Apply every batch after the stored watermark; return the fact table."""
     marker = "incremental_sales_watermark"
     state = wh.read_marker(marker)

@@ -99,3 +99,19 @@ def archive_raw(spark: SparkSession, archive_dir: str, tables: dict[str, tuple[D
         parts.append(dated.groupBy("load_date").agg(F.count("*").alias("row_count")).select(
             F.lit(name).alias("table_name"), "load_date", "row_count"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def truncate(wh: Warehouse, layer: str, name: str) -> DataFrame:
+    """Empty a table keeping its schema: the new current version has no rows."""
+    current = wh.read(layer, name)
+    wh.write(current.where(F.lit(False)), layer, name)
+    return wh.read(layer, name, columns=current.columns)
+
+
+def register_views(wh: Warehouse, layer: str, tables: Iterable[str], prefix: str = "") -> list[str]:
+    """Register the current version of each table as a temporary view ``<prefix><name>``."""
+    names = []
+    for t in tables:
+        wh.read(layer, t).createOrReplaceTempView(f"{prefix}{t}")
+        names.append(f"{prefix}{t}")
+    return names
