@@ -126,6 +126,15 @@ class Warehouse:
         v = self.versions(layer, name)
         return f"{self.table_dir(layer, name)}/v{v[-1]:08d}" if v else None
 
+    def current_version(self, layer: str, name: str) -> int | None:
+        v = self.versions(layer, name)
+        return v[-1] if v else None
+
+    def read_version(self, layer: str, name: str, version: int, columns: list[str] | None = None) -> DataFrame:
+        """A committed version of ``layer.name``; versions are immutable once written."""
+        df = self.spark.read.parquet(f"{self.table_dir(layer, name)}/v{version:08d}")
+        return df.select(*columns) if columns else df
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
 

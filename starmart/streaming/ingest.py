@@ -47,6 +47,33 @@ def _stored(wh: Warehouse, layer: str, name: str):
     return wh.read(layer, name) if wh.exists(layer, name) else None
 
 
+def pinned_inputs(wh: Warehouse, stream: str, epoch: int, tables: Sequence[tuple[str, str]]):
+    """The versions a micro-batch reads, fixed on its first attempt.
+
+    Returns ``None`` when the epoch already finished, else one DataFrame (or
+    ``None`` when the table does not exist yet) per ``(layer, name)``.  A
+    replayed epoch reads exactly the versions its first attempt read, so a
+    failure between its writes cannot make the replay see its own output.
+    """
+    marker = wh.read_marker(f"{stream}_epoch") or {}
+    if marker.get("done", -1) >= epoch:
+        return None
+    if marker.get("epoch") == epoch:
+        pins = marker["pins"]
+    else:
+        pins = {f"{layer}.{name}": wh.current_version(layer, name) for layer, name in tables}
+        wh.write_marker(f"{stream}_epoch", {"epoch": epoch, "pins": pins, "done": marker.get("done", -1)})
+    out = []
+    for layer, name in tables:
+        v = pins[f"{layer}.{name}"]
+        out.append(None if v is None else wh.read_version(layer, name, v))
+    return out
+
+
+def finish_epoch(wh: Warehouse, stream: str, epoch: int) -> None:
+    wh.write_marker(f"{stream}_epoch", {"epoch": epoch, "pins": {}, "done": epoch})
+
+
 def latest_version_sink(wh: Warehouse, layer: str, name: str, keys: Sequence[str], order: Sequence[str],
                         columns: Sequence[str] | None = None):
     """A micro-batch handler that upserts rows into ``layer.name`` keeping the latest version per key."""
@@ -90,8 +117,12 @@ def daily_revenue_stream(spark, folder, wh, checkpoint, files_per_batch=1) -> Da
             "l_discount", "l_tax", "l_shipdate", "l_shipmode", "l_loaded_at"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        pinned = pinned_inputs(wh, "daily_revenue", epoch, [("staging", "revenue_lines_latest"),
+                                                              ("final", "daily_revenue")])
+        if pinned is None:
+            return
+        before, daily = pinned
         rows = batch.select(*cols)
-        before = _stored(wh, "staging", "revenue_lines_latest")
         merged = merge_latest(before, rows, LINE_KEY, LINE_ORDER)
         wh.write(merged, "staging", "revenue_lines_latest")
         latest = wh.read("staging", "revenue_lines_latest")
@@ -101,42 +132,52 @@ def daily_revenue_stream(spark, folder, wh, checkpoint, files_per_batch=1) -> Da
             dates = dates.unionByName(replaced.select("l_shipdate"))
         dates = dates.distinct()
         fresh = daily_revenue(latest.join(dates, "l_shipdate", "left_semi"))
-        daily = _stored(wh, "final", "daily_revenue")
         kept = None if daily is None else daily.join(dates, "l_shipdate", "left_anti")
         wh.write(fresh if kept is None else kept.unionByName(fresh), "final", "daily_revenue")
+        finish_epoch(wh, "daily_revenue", epoch)
 
     run_until_caught_up(drops(spark, folder, "order_lines", files_per_batch), handle, checkpoint, "daily_revenue")
     return wh.read("final", "daily_revenue", columns=["l_shipdate", "ship_mode", "lines", "net_revenue"])
 
 
-def order_status_stream(spark, folder, wh, checkpoint, files_per_batch=1) -> DataFrame:
-    """Orders per current status, moved between statuses as header updates arrive.
+STATUS_COLUMNS = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_loaded_at"]
 
-    Per micro-batch the orders it touches leave their old status (-1) and
-    enter their new one (+1); the counts table absorbs these deltas.
-    """
-    cols = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_loaded_at"]
 
+def order_status_handler(wh: Warehouse):
+    """Micro-batch handler keeping ``final.orders_by_status`` from header rows.
+
+    The orders a batch touches leave their old status (-1) and enter their new
+    one (+1); the counts table absorbs these deltas.  Inputs are pinned per
+    epoch, so a replay after a failure between the two writes counts once.
+    """
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*cols)
-        before = _stored(wh, "staging", "status_headers_latest")
+        pinned = pinned_inputs(wh, "order_status", epoch, [("staging", "status_headers_latest"),
+                                                             ("final", "orders_by_status")])
+        if pinned is None:
+            return
+        before, counts = pinned
+        rows = batch.select(*STATUS_COLUMNS)
         merged = merge_latest(before, rows, HEADER_KEY, HEADER_ORDER)
         wh.write(merged, "staging", "status_headers_latest")
         after = wh.read("staging", "status_headers_latest")
         keys = rows.select(*HEADER_KEY).distinct()
-        plus = after.join(keys, list(HEADER_KEY), "left_semi").select("o_orderstatus", F.lit(1).alias("d"))
-        deltas = plus
+        deltas = after.join(keys, list(HEADER_KEY), "left_semi").select("o_orderstatus", F.lit(1).alias("d"))
         if before is not None:
             minus = before.join(keys, list(HEADER_KEY), "left_semi").select("o_orderstatus", F.lit(-1).alias("d"))
-            deltas = plus.unionByName(minus)
-        counts = _stored(wh, "final", "orders_by_status")
+            deltas = deltas.unionByName(minus)
         if counts is not None:
             deltas = deltas.unionByName(counts.select("o_orderstatus", F.col("orders").alias("d")))
         new_counts = deltas.groupBy("o_orderstatus").agg(F.sum("d").cast("bigint").alias("orders")).where(
             F.col("orders") != 0)
         wh.write(new_counts, "final", "orders_by_status")
+        finish_epoch(wh, "order_status", epoch)
+    return handle
+
 
-    run_until_caught_up(drops(spark, folder, "order_headers", files_per_batch), handle, checkpoint, "order_status")
+def order_status_stream(spark, folder, wh, checkpoint, files_per_batch=1) -> DataFrame:
+    """Orders per current status, moved between statuses as header updates arrive."""
+    run_until_caught_up(drops(spark, folder, "order_headers", files_per_batch), order_status_handler(wh),
+                        checkpoint, "order_status")
     return wh.read("final", "orders_by_status", columns=["o_orderstatus", "orders"])
 
 

@@ -142,3 +142,25 @@ def test_archive_rerun_adds_nothing(spark, sf001):
     assert n1 > 0
     jobs.snapshot_archive(spark, sf001, warehouse_dir=root)
     assert Warehouse(spark, root).read("archive", "dim_customer_snapshot").count() == n1
+
+
+def test_status_counts_survive_a_replay_after_a_partial_write(spark, sf001):
+    from starmart.operators.latest import HEADER_KEY, HEADER_ORDER
+    from starmart.operators.upsert import merge_latest
+    heads = Source(spark, sf001).order_headers.select(*ingest.STATUS_COLUMNS)
+    first = heads.where(F.col("o_orderkey") % 2 == 0)
+    second = heads.where(F.col("o_orderkey") % 2 == 1).unionByName(heads.limit(50))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    handle = ingest.order_status_handler(wh)
+    handle(first, 0)
+    handle(first, 0)  # a finished epoch replayed: skipped
+    # Epoch 1 fails after its first write: inputs pinned, latest table already merged.
+    ingest.pinned_inputs(wh, "order_status", 1, [("staging", "status_headers_latest"),
+                                                  ("final", "orders_by_status")])
+    wh.write(merge_latest(wh.read("staging", "status_headers_latest"), second, HEADER_KEY, HEADER_ORDER),
+             "staging", "status_headers_latest")
+    handle(second, 1)  # the replay
+    got = {r.o_orderstatus: r.orders for r in wh.read("final", "orders_by_status").collect()}
+    want = {r.o_orderstatus: r["count"] for r in latest_headers(Source(spark, sf001).order_headers)
+            .groupBy("o_orderstatus").count().collect()}
+    assert got == want
