@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.timeutil import utc_date
+from starmart.plans.parallel import run_all
 from starmart.sources.layers import Warehouse
 from starmart.sources.raw import Source
 
@@ -34,11 +35,10 @@ def load_staging(wh: Warehouse, src: Source, tables: Sequence[str], on_error: st
     ``failed`` with the rows that copy still holds.  With ``on_error="raise"``
     the first failure stops the load.
     """
-    rows = []
-    for name in tables:
+    def load_one(name: str) -> tuple:
         try:
             source_rows = _copy(wh, src.table(name), "staging", name)
-            rows.append((name, source_rows, wh.read("staging", name).count(), "loaded"))
+            return (name, source_rows, wh.read("staging", name).count(), "loaded")
         except Exception:
             if on_error == "raise":
                 raise
@@ -46,7 +46,10 @@ def load_staging(wh: Warehouse, src: Source, tables: Sequence[str], on_error: st
                 source_rows = src.table(name).count()
             except Exception:
                 source_rows = None
-            rows.append((name, source_rows, _count_current(wh, "staging", name), "failed"))
+            return (name, source_rows, _count_current(wh, "staging", name), "failed")
+
+    # Tables load independently, as concurrent Spark jobs.
+    rows = run_all([lambda n=n: load_one(n) for n in tables])
     return wh.spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 
@@ -56,7 +59,7 @@ def staged(wh: Warehouse, tables: Iterable[str]) -> dict[str, DataFrame]:
 
 def clone_sources(wh: Warehouse, src: Source, tables: Sequence[str]) -> DataFrame:
     """Copy raw tables into the writable ``source`` layer; one row per table with the copy's rows."""
-    rows = [(name, _copy(wh, src.table(name), "source", name)) for name in tables]
+    rows = run_all([lambda n=n: (n, _copy(wh, src.table(n), "source", n)) for n in tables])
     return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

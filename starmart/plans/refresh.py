@@ -20,6 +20,7 @@ from starmart.plans import checks, facts
 from starmart.plans import history as hist
 from starmart.plans.loads import load_staging
 from starmart.plans.marts import PARTITIONED_MARTS, Marts, StagedTables
+from starmart.plans.parallel import run_all
 from starmart.sources.layers import Warehouse
 from starmart.sources.raw import SOURCE_TABLES, Source
 
@@ -32,35 +33,38 @@ def materialize(wh: Warehouse, marts: Marts) -> tuple[dict[str, DataFrame], Data
     Returns the marts read back and one row per (table, order year) with the
     rows written; dimensions report a null year.
     """
-    written, counts = {}, []
     built = marts.all()
-    for name in MART_ORDER:
+
+    def write_one(name: str):
         df = built[name]
         if name in PARTITIONED_MARTS:
             wh.write(facts.with_order_year(df), "final", name, partition_by=["order_year"])
             back = wh.read("final", name)
-            counts.append(back.groupBy(F.col("order_year").cast("int").alias("order_year"))
-                          .agg(F.count("*").alias("row_count"))
-                          .select(F.lit(name).alias("table_name"), "order_year", "row_count"))
-            written[name] = back.select(*df.columns)
-        else:
-            written[name] = wh.replace(df, "final", name)
-            counts.append(written[name].agg(F.count("*").alias("row_count")).select(
-                F.lit(name).alias("table_name"), F.lit(None).cast("int").alias("order_year"), "row_count"))
-    return written, reduce(DataFrame.unionByName, counts)
+            count = (back.groupBy(F.col("order_year").cast("int").alias("order_year"))
+                     .agg(F.count("*").alias("row_count"))
+                     .select(F.lit(name).alias("table_name"), "order_year", "row_count"))
+            return back.select(*df.columns), count
+        back = wh.replace(df, "final", name)
+        return back, back.agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(None).cast("int").alias("order_year"), "row_count")
+
+    # The six writes are independent jobs and run concurrently.
+    results = run_all([lambda n=n: write_one(n) for n in MART_ORDER])
+    written = {n: r[0] for n, r in zip(MART_ORDER, results)}
+    return written, reduce(DataFrame.unionByName, [r[1] for r in results])
 
 
 def update_history(wh: Warehouse, dims: dict[str, DataFrame], run_ts: datetime | str) -> dict[str, DataFrame]:
     """Apply one history run with the freshly built dimensions; returns the histories read back."""
-    out = {}
-    for spec in (hist.CUSTOMER, hist.SUPPLIER, hist.PRODUCT):
+    def one(spec: hist.HistorySpec):
         name = f"{spec.name}_snapshot"
         before = wh.read("snapshots", name) if wh.exists("snapshots", name) else None
         incoming = dims[spec.name].select(*spec.columns)
         after = scd2.apply(before, incoming, spec.key, spec.tracked, run_ts)
         wh.write(after.select(*spec.columns, *scd2.HISTORY_COLUMNS), "snapshots", name)
-        out[name] = wh.read("snapshots", name)
-    return out
+        return name, wh.read("snapshots", name)
+
+    return dict(run_all([lambda s=s: one(s) for s in (hist.CUSTOMER, hist.SUPPLIER, hist.PRODUCT)]))
 
 
 def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str, run_ts: datetime | str) -> DataFrame:
