@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import changefeed as cf
 from starmart.plans import history as hist
+from starmart.plans.parallel import run_all
 from starmart.sources.layers import Warehouse, ensure_checkpoint_dir
 from starmart.sources.raw import Source
 
@@ -52,14 +53,16 @@ def catch_up(spark: SparkSession, source_dir: str, warehouse_dir: str, dims=("cu
     first = done + 1
     while first < runs:
         last = min(first + span - 1, runs - 1)
-        parts = []
-        for d in dims:
+        def one(d: str, first: int = first, last: int = last) -> DataFrame:
             spec = SPECS[d]
             name = snapshot_name(spec)
             before = wh.read("snapshots", name) if wh.exists("snapshots", name) else None
             after = hist.apply_runs(states[d], spec, before, first, last)
             wh.write(after, "snapshots", name)
-            parts.append(hist.counts_after_runs(wh.read("snapshots", name), first_run, first, last, d))
+            return hist.counts_after_runs(wh.read("snapshots", name), spec.key, first_run, first, last, d)
+
+        # The dimensions' histories are independent: their spans run as concurrent jobs.
+        parts = run_all([lambda d=d: one(d) for d in dims])
         span_report = reduce(lambda a, b: a.join(b, "run"), parts)
         previous = wh.read("audit", REPORT) if wh.exists("audit", REPORT) else None
         report = span_report if previous is None else previous.where(F.col("run") < first).unionByName(span_report)

@@ -149,7 +149,7 @@ def apply_runs(states: DataFrame, spec: HistorySpec, history: DataFrame | None,
     return new_history.select(*spec.columns, *scd2.HISTORY_COLUMNS)
 
 
-def counts_after_runs(history: DataFrame, first_run, first: int, last: int, prefix: str) -> DataFrame:
+def counts_after_runs(history: DataFrame, key: str, first_run, first: int, last: int, prefix: str) -> DataFrame:
     """Versions and open versions after each run ``first..last`` of a history.
 
     Every key seen has exactly one open version after any run, so open counts
@@ -157,7 +157,7 @@ def counts_after_runs(history: DataFrame, first_run, first: int, last: int, pref
     versions started by then.
     """
     run_of = cf.run_index(F.col("valid_from") - F.expr("INTERVAL 1 MICROSECOND"), first_run)
-    started = history.select(F.col(scd2_key(history)).alias("_k"), run_of.alias("run"))
+    started = history.select(F.col(key).alias("_k"), run_of.alias("run"))
     first_seen = started.groupBy("_k").agg(F.min("run").alias("run"))
     per_run = started.groupBy("run").agg(F.count("*").alias("v")).join(
         first_seen.groupBy("run").agg(F.count("*").alias("o")), "run", "full_outer")
@@ -170,9 +170,3 @@ def counts_after_runs(history: DataFrame, first_run, first: int, last: int, pref
     return cum.where(F.col("run").between(first, last)).select(
         "run", F.col("v").cast("bigint").alias(f"{prefix}_versions"), F.col("o").cast("bigint").alias(f"{prefix}_open"))
 
-
-def scd2_key(history: DataFrame) -> str:
-    for k in ("sk_customer_key", "sk_supplier_key", "sk_part_key"):
-        if k in history.columns:
-            return k
-    raise ValueError("not a dimension history")

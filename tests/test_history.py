@@ -93,3 +93,21 @@ def test_manual_history_scenario(spark, sf0001):
     # The untracked balance change kept the stored balance of the open version.
     old_bal = base.where(F.col("c_custkey") == k2).first().c_acctbal
     assert h.where((F.col("nk_customer_key") == k2) & F.col("valid_to").isNull()).first().account_balance == old_bal
+
+
+def test_catchup_report_matches_final_histories(spark, sf0001):
+    import tempfile
+
+    from starmart import jobs
+    report = jobs.refresh_catchup(spark, sf0001, warehouse_dir=tempfile.mkdtemp(prefix="wh-"), span=40)
+    rows = report.orderBy("run_ts").collect()
+    assert len(rows) == hist.RUNS
+    for a, b in zip(rows, rows[1:]):
+        for c in ("customer_versions", "supplier_versions", "product_versions", "customer_open"):
+            assert b[c] >= a[c]
+    last = rows[-1]
+    for dim, fn in (("customer", jobs.snapshot_customer), ("supplier", jobs.snapshot_supplier),
+                    ("product", jobs.snapshot_product)):
+        h = fn(spark, sf0001)
+        assert last[f"{dim}_versions"] == h.count()
+        assert last[f"{dim}_open"] == h.where(F.col("valid_to").isNull()).count()
