@@ -42,7 +42,7 @@ def count_before(df: DataFrame, value: str | Column, groups: Sequence[str] = (),
     counts = keyed.where(F.col("_v").isNotNull()).groupBy(*groups, "_v").agg(F.count("*").alias("_n"))
     ranged = _ranged(counts, groups, partitions)
     slice_totals = ranged.groupBy(*groups, "_pid").agg(F.sum("_n").alias("_slice"))
-    # Offsets of each slice within its group: bounded by partitions x groups.
+    # Offsets of each slice within its group: at most partitions x groups rows.
     offsets = slice_totals.withColumn(
         "_offset",
         F.sum("_slice").over(Window.partitionBy(*groups).orderBy("_pid")
@@ -73,17 +73,16 @@ def nearest_rank_values(df: DataFrame, value: str, probs: Sequence[float], group
     sorted ascending (positions from 1; at least position 1).  Returns one row
     per group with columns ``p_<index>`` in the order of ``probs``, plus ``n``.
     """
-    if not groups:
-        df, groups = df.withColumn("_all", F.lit(0)), ["_all"]
     groups = list(groups)
     ranked = count_before(df.select(*groups, value), value, groups, partitions=partitions)
     distinct_vals = ranked.select(*groups, value, "_before", "_ties").distinct()
-    # One row per group: far fewer groups than values.
-    with_n = distinct_vals.join(group_sizes(df, groups, value), groups)
+    if groups:
+        with_n = distinct_vals.join(group_sizes(df, groups, value), groups)
+    else:
+        with_n = distinct_vals.withColumn("_size", F.lit(df.where(F.col(value).isNotNull()).count()))
     picks = []
     for i, p in enumerate(probs):
         pos = F.greatest(F.ceil(F.lit(p) * F.col("_size")), F.lit(1))
         hit = (F.col("_before") < pos) & (pos <= F.col("_before") + F.col("_ties"))
         picks.append(F.max(F.when(hit, F.col(value))).alias(f"p_{i}"))
-    out = with_n.groupBy(*groups).agg(F.first("_size").alias("n"), *picks)
-    return out.drop("_all") if groups == ["_all"] else out
+    return with_n.groupBy(*groups).agg(F.first("_size").alias("n"), *picks)

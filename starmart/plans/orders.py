@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import money
-from starmart.operators.ranking import count_before, group_sizes, nearest_rank_values
+from starmart.operators.ranking import count_before, nearest_rank_values
 from starmart.operators.running import running_totals
 
 # Allowed ship modes, as the warehouse's accepted-values check lists them.
@@ -146,13 +146,13 @@ def customer_rfm(headers: DataFrame, as_of: date | str = "2001-07-01") -> DataFr
         F.datediff(F.lit(as_of).cast("date"), F.max("o_orderdate")).cast("int").alias("recency_days"),
         F.count("*").alias("frequency"),
         F.sum("o_totalprice").cast("decimal(22,2)").alias("monetary"),
-    ).withColumn("_all", F.lit(0))
-    n = group_sizes(per, ["_all"])
-    r = count_before(per, "recency_days", ["_all"], descending=True).withColumnRenamed("_before", "_rb").drop(
-        "_ties")
-    f = count_before(r, "frequency", ["_all"]).withColumnRenamed("_before", "_fb").drop("_ties")
-    m = count_before(f, "monetary", ["_all"]).withColumnRenamed("_before", "_mb").drop("_ties")
-    return m.join(n, "_all").select(
+    )
+    # One number: the count of ordering customers, taken as a literal.
+    n = per.count()
+    r = count_before(per, "recency_days", descending=True).withColumnRenamed("_before", "_rb").drop("_ties")
+    f = count_before(r, "frequency").withColumnRenamed("_before", "_fb").drop("_ties")
+    m = count_before(f, "monetary").withColumnRenamed("_before", "_mb").drop("_ties").withColumn("_size", F.lit(n))
+    return m.select(
         "o_custkey", "recency_days", "frequency", "monetary",
         _score("_rb").alias("r_score"), _score("_fb").alias("f_score"), _score("_mb").alias("m_score"),
     )
@@ -279,7 +279,8 @@ def part_pair_affinity(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     bounded; the pair counts are a combinable aggregate.
     """
     op = lines.select("l_orderkey", "l_partkey").distinct()
-    total_orders = lines.select("l_orderkey").distinct().agg(F.count("*").alias("n")).withColumn("_k", F.lit(1))
+    # One number: the count of distinct orders, taken as a literal.
+    total_orders = lines.select("l_orderkey").distinct().count()
     a, b = op.alias("a"), op.alias("b")
     pairs = (
         a.join(b, (F.col("a.l_orderkey") == F.col("b.l_orderkey")) & (F.col("a.l_partkey") < F.col("b.l_partkey")))
@@ -287,8 +288,8 @@ def part_pair_affinity(lines: DataFrame, min_orders: int = 2) -> DataFrame:
         .agg(F.count("*").alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
-    return pairs.withColumn("_k", F.lit(1)).join(F.broadcast(total_orders), "_k").select(
-        "part_a", "part_b", "orders", money.ratio(F.col("orders"), F.col("n")).alias("support"))
+    return pairs.select("part_a", "part_b", "orders",
+                        money.ratio(F.col("orders"), F.lit(total_orders)).alias("support"))
 
 
 def stock_cover(partsupp: DataFrame, lines: DataFrame, start: str = "2000-01-01",

@@ -73,16 +73,22 @@ def duplicates(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 
 def orphans(child: DataFrame, child_cols, parent: DataFrame, parent_cols) -> DataFrame:
-    """One row: child rows, rows with a null key and non-null keys without a parent."""
+    """One row: child rows, rows with a null key and non-null keys without a parent.
+
+    The child keys meet the distinct parent keys in one left join (no row is
+    repeated, as parent keys are distinct) and one aggregate counts all three.
+    """
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in child_cols])
-    pk = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)]).distinct()
+    pk = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)]).distinct().withColumn(
+        "_found", F.lit(True))
     cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_p{i}") for i, c in enumerate(child_cols)])
-    keyed = child.select(*child_cols)
-    missing = keyed.where(~any_null).join(pk, cond, "left_anti").agg(F.count("*").alias("orphan_rows"))
-    totals = keyed.agg(F.count("*").alias("child_rows"), F.count_if(any_null).alias("null_rows"))
-    return totals.withColumn("_k", F.lit(1)).join(missing.withColumn("_k", F.lit(1)), "_k").select(
-        F.lit(relation_name(child_cols, parent_cols)).alias("relation"),
-        F.col("child_rows").cast("bigint"), F.col("null_rows").cast("bigint"), F.col("orphan_rows").cast("bigint"))
+    joined = child.select(*child_cols).join(pk, cond, "left")
+    return joined.agg(
+        F.count("*").cast("bigint").alias("child_rows"),
+        F.count_if(any_null).cast("bigint").alias("null_rows"),
+        F.count_if(~any_null & F.col("_found").isNull()).cast("bigint").alias("orphan_rows"),
+    ).select(F.lit(relation_name(child_cols, parent_cols)).alias("relation"), "child_rows", "null_rows",
+             "orphan_rows")
 
 
 def bad_values(name: str, df: DataFrame, col: str, values) -> DataFrame:
