@@ -111,3 +111,21 @@ def test_catchup_report_matches_final_histories(spark, sf0001):
         h = fn(spark, sf0001)
         assert last[f"{dim}_versions"] == h.count()
         assert last[f"{dim}_open"] == h.where(F.col("valid_to").isNull()).count()
+
+
+def test_product_replay_equals_sequential(spark, sf001):
+    src = Source(spark, sf001)
+    h = None
+    for ts in hist.run_times(FIRST, RUNS):
+        offers = state_at(src.partsupp, src.partsupp_edits, ["ps_partkey", "ps_suppkey"], hist.OFFER_PAYLOAD, ts,
+                          keep=["ps_comment"])
+        supp = state_at(src.suppliers, src.supplier_edits, ["s_suppkey"], hist.SUPPLIER_PAYLOAD, ts,
+                        keep=["s_comment"])
+        sdim = dims.dim_supplier(supp, src.nations, src.regions, ts)
+        pdim = dims.dim_product(src.parts.distinct(), offers, sdim, ts).select(*hist.PRODUCT.columns)
+        h = scd2.apply(h, pdim, hist.PRODUCT.key, hist.PRODUCT.tracked, ts).checkpoint()
+    states = hist.product_states(src.parts, src.partsupp, src.partsupp_edits, src.suppliers, src.supplier_edits,
+                                 src.nations, src.regions, FIRST, RUNS)
+    one_pass = hist.apply_runs(states, hist.PRODUCT, None, 0, RUNS - 1)
+    cols = [*hist.PRODUCT.columns, *scd2.HISTORY_COLUMNS]
+    assert sorted(rows_of_spark(one_pass.select(*cols)), key=repr) == sorted(rows_of_spark(h.select(*cols)), key=repr)
