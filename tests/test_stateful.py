@@ -164,3 +164,40 @@ def test_status_counts_survive_a_replay_after_a_partial_write(spark, sf001):
     want = {r.o_orderstatus: r["count"] for r in latest_headers(Source(spark, sf001).order_headers)
             .groupBy("o_orderstatus").count().collect()}
     assert got == want
+
+
+def test_event_time_history_against_a_python_replay(spark, sf0001):
+    """Replay the change feed key by key in plain Python and compare versions."""
+    from datetime import datetime, timezone
+
+    tracked = ["c_name", "c_address", "c_nationkey", "c_phone", "c_mktsegment"]
+    start = datetime(2024, 12, 16, tzinfo=timezone.utc)
+    base = {r.c_custkey: tuple(r[c] for c in tracked) for r in Source(spark, sf0001).customers.distinct().collect()}
+    events = {}
+    for r in Source(spark, sf0001).customer_edits.distinct().collect():
+        events.setdefault(r.c_custkey, {})
+        slot = events[r.c_custkey].get(r.changed_at)
+        if slot is None or r.edit_id > slot[0]:
+            events[r.c_custkey][r.changed_at] = (r.edit_id, r.op, tuple(r[c] for c in tracked))
+    expected = set()
+    for key in set(base) | set(events):
+        seq = ([(start, "I", base[key])] if key in base else []) + [
+            (t, op, vals) for t, (_, op, vals) in sorted(events.get(key, {}).items())]
+        current, opened = None, []
+        for t, op, vals in seq:
+            if op == "D":
+                if current is not None:
+                    opened[-1][2] = t
+                current = None
+            elif current is None or current != vals:
+                if current is not None:
+                    opened[-1][2] = t
+                opened.append([t, vals, None])
+                current = vals
+        for t, vals, end in opened:
+            expected.add((key, *vals, t, end))
+    got = ingest.event_time_versions(Source(spark, sf0001).customers, Source(spark, sf0001).customer_edits.distinct(),
+                                     "2024-12-16T00:00:00Z")
+    norm = lambda v: v.astimezone(timezone.utc) if isinstance(v, datetime) else v
+    got_set = {tuple(norm(v) for v in r) for r in got.collect()}
+    assert got_set == {tuple(norm(v) for v in e) for e in expected}
