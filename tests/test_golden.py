@@ -28,7 +28,9 @@ def _schema(spark, sf0001, name):
 
 @pytest.fixture(scope="module")
 def marts(spark, sf0001):
-    s = lambda n: _schema(spark, sf0001, n)
+    def s(name):
+        return _schema(spark, sf0001, name)
+
     mk = spark.createDataFrame
     regions = mk([(0, "REGION ZERO", "c")], s("regions"))
     nations = mk([(0, "NATION ZERO", 0, "c")], s("nations"))
@@ -37,7 +39,9 @@ def marts(spark, sf0001):
                     (2, "Supplier#2", "a2", 0, "p2", D("2.00"), "c")], s("suppliers"))
     parts = mk([(10, "part ten", "Maker#1", "Brand#11", "SMALL PLATED TIN", 5, "BOX", D("100.00"), "c")], s("parts"))
     partsupp = mk([(10, 1, 100, D("40.00"), "c"), (10, 2, 200, D("45.50"), "c")], s("partsupp"))
-    o = lambda k, c, tp, d: (k, c, "F", D(tp), d, "1-URGENT", "Clerk#1", 0, "c", LOADED)
+    def o(k, c, tp, d):
+        return (k, c, "F", D(tp), d, "1-URGENT", "Clerk#1", 0, "c", LOADED)
+
     headers = mk([
         o(100, 1, "296.45", date(1995, 3, 15)), o(101, 1, "90.00", date(1995, 3, 15)),
         o(102, 1, "10.00", date(1995, 3, 15)), o(103, 1, "50.00", date(2001, 2, 1)),
