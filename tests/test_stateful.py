@@ -201,3 +201,14 @@ def test_event_time_history_against_a_python_replay(spark, sf0001):
     norm = lambda v: v.astimezone(timezone.utc) if isinstance(v, datetime) else v
     got_set = {tuple(norm(v) for v in r) for r in got.collect()}
     assert got_set == {tuple(norm(v) for v in e) for e in expected}
+
+
+def test_rearchiving_replaces_dates(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="wh-")
+    first = {(r.table_name, r.load_date): r.row_count for r in jobs.raw_archive(spark, sf0001, warehouse_dir=root).collect()}
+    jobs.raw_archive(spark, sf0001, warehouse_dir=root)
+    for table in ("order_headers", "order_lines"):
+        back = spark.read.parquet(f"{root}/archive/raw/{table}")
+        assert back.count() == Source(spark, sf0001).table(table).count()
+        per_date = {r.load_date: r["count"] for r in back.groupBy("load_date").count().collect()}
+        assert per_date == {d: n for (t, d), n in first.items() if t == table}
