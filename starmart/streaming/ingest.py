@@ -43,6 +43,13 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     q.awaitTermination()
 
 
+def run_continuously(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str,
+                     every: str = "1 minute"):
+    """Start ``handler`` on new files every ``every``; returns the running query (stop it with ``.stop()``)."""
+    return (stream.writeStream.queryName(name).foreachBatch(handler)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
 def _stored(wh: Warehouse, layer: str, name: str):
     return wh.read(layer, name) if wh.exists(layer, name) else None
 
