@@ -71,18 +71,22 @@ class FileSystem:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small file atomically: write a temporary name, then rename."""
+    def write_new_text(self, path: str, text: str) -> bool:
+        """Write a small file under a new name: a temporary file renamed into place.
+
+        Nothing is overwritten or deleted; returns ``False`` if ``path``
+        already exists.
+        """
         fs, p = self._path(path)
+        if fs.exists(p):
+            return False
         tmp = self._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-        out = fs.create(tmp, True)
+        out = fs.create(tmp, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if fs.exists(p):
-            fs.delete(p, False)
-        fs.rename(tmp, p)
+        return bool(fs.rename(tmp, p))
 
     def read_text(self, path: str) -> str | None:
         fs, p = self._path(path)
@@ -152,7 +156,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         if properties:
-            self.fs.write_text(f"{path}/_properties.json", json.dumps(properties, sort_keys=True))
+            self._append_record(f"{path}/_properties", properties)
         return path
 
     def read(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -168,22 +172,35 @@ class Warehouse:
         self.write(df, layer, name, partition_by)
         return self.read(layer, name, columns=df.columns)
 
+    def _append_record(self, folder: str, value: dict) -> None:
+        """Add a numbered JSON record to ``folder``; the highest number is the current one."""
+        while True:
+            taken = [int(n[1:9]) for n in self.fs.list_names(folder) if re.match(r"^r\d{8}\.json$", n)]
+            nxt = (max(taken) + 1) if taken else 1
+            if self.fs.write_new_text(f"{folder}/r{nxt:08d}.json", json.dumps(value, sort_keys=True, default=str)):
+                return
+
+    def _latest_record(self, folder: str) -> dict | None:
+        names = [n for n in self.fs.list_names(folder) if re.match(r"^r\d{8}\.json$", n)]
+        if not names:
+            return None
+        text = self.fs.read_text(f"{folder}/{max(names)}")
+        return json.loads(text) if text else None
+
     def set_properties(self, layer: str, name: str, properties: dict) -> None:
         """Attach metadata (such as verified constraints) to the current version."""
         path = self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name}")
-        self.fs.write_text(f"{path}/_properties.json", json.dumps(properties, sort_keys=True))
+        self._append_record(f"{path}/_properties", properties)
 
     def properties(self, layer: str, name: str) -> dict:
         path = self.current_path(layer, name)
-        text = self.fs.read_text(f"{path}/_properties.json") if path else None
-        return json.loads(text) if text else {}
+        return (self._latest_record(f"{path}/_properties") if path else None) or {}
 
     def write_marker(self, name: str, value: dict) -> None:
-        """Store small job state (a watermark, the last completed run)."""
-        self.fs.write_text(f"{self.root}/_state/{name}.json", json.dumps(value, sort_keys=True, default=str))
+        """Store small job state (a watermark, the last completed run) as a new record."""
+        self._append_record(f"{self.root}/_state/{name}", value)
 
     def read_marker(self, name: str) -> dict | None:
-        text = self.fs.read_text(f"{self.root}/_state/{name}.json")
-        return json.loads(text) if text else None
+        return self._latest_record(f"{self.root}/_state/{name}")
