@@ -129,3 +129,19 @@ def test_product_replay_equals_sequential(spark, sf001):
     one_pass = hist.apply_runs(states, hist.PRODUCT, None, 0, RUNS - 1)
     cols = [*hist.PRODUCT.columns, *scd2.HISTORY_COLUMNS]
     assert sorted(rows_of_spark(one_pass.select(*cols)), key=repr) == sorted(rows_of_spark(h.select(*cols)), key=repr)
+
+
+def test_catchup_resumes_after_a_stop(spark, sf0001):
+    import tempfile
+
+    from starmart.plans import catchup
+    from starmart.sources.layers import Warehouse
+    root = tempfile.mkdtemp(prefix="wh-")
+    # The first attempt stops after run 49; the restart continues from run 50.
+    catchup.catch_up(spark, sf0001, root, dims=("customer",), runs=50, span=20)
+    assert Warehouse(spark, root).read_marker("history_progress_customer")["last_run"] == 49
+    resumed = catchup.catch_up(spark, sf0001, root, dims=("customer",), span=20)
+    fresh = catchup.catch_up(spark, sf0001, tempfile.mkdtemp(prefix="wh-"), dims=("customer",), span=106)
+    assert sorted(resumed.collect()) == sorted(fresh.collect())
+    h1 = Warehouse(spark, root).read("snapshots", "dim_customer_snapshot")
+    assert h1.count() == fresh.orderBy(F.desc("run_ts")).first().customer_versions
