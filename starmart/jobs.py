@@ -723,3 +723,16 @@ def dq_accepted_values(spark: SparkSession, source_dir: str, run_ts=None) -> Dat
     from starmart.plans.orders import SHIP_MODES
     return _violations(spark, source_dir, run_ts, lambda m: q.accepted_values(
         m.fct_order_lineitem, "ship_mode", SHIP_MODES))
+
+
+def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open and partly filled orders per order month, with billed value and shipped lines."""
+    from starmart.plans import orders
+    _, heads, lines = _latest(spark, source_dir)
+    return orders.order_backlog(heads, lines)
+
+
+def discount_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units and net revenue per whole-percent discount band and ship year."""
+    from starmart.plans import orders
+    return orders.discount_bands(_latest(spark, source_dir)[2])

@@ -350,3 +350,35 @@ def line_header_reconciliation(headers: DataFrame, lines: DataFrame, tolerance:
         .where(F.abs("difference") > F.lit(tolerance).cast("decimal(4,2)"))
         .select("o_orderkey", "o_totalprice", "line_total", "difference")
     )
+
+
+def order_backlog(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Open and partly filled orders (status ``O`` or ``P``) per order month.
+
+    Counts the orders, their billed total, and their lines with the lines
+    already shipped by the latest ship date seen in the line history.
+    """
+    open_orders = headers.where(F.col("o_orderstatus").isin("O", "P") & F.col("o_orderdate").isNotNull()).select(
+        "o_orderkey", F.trunc("o_orderdate", "month").alias("order_month"), "o_orderstatus", "o_totalprice")
+    # One value: the latest ship date in the history, taken as a literal.
+    as_of = lines.agg(F.max("l_shipdate")).first()[0]
+    per_order = lines.groupBy("l_orderkey").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.col("l_shipdate") <= F.lit(as_of)).alias("n_shipped") if as_of else F.lit(0).alias("n_shipped"))
+    return (
+        open_orders.join(per_order, F.col("o_orderkey") == F.col("l_orderkey"), "left")
+        .groupBy("order_month", "o_orderstatus")
+        .agg(F.count("*").alias("orders"), F.sum("o_totalprice").cast("decimal(22,2)").alias("billed"),
+             F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("lines"),
+             F.coalesce(F.sum("n_shipped"), F.lit(0)).cast("bigint").alias("lines_shipped"))
+    )
+
+
+def discount_bands(lines: DataFrame) -> DataFrame:
+    """Lines, units and net revenue per discount band (whole percent) and ship year."""
+    band = F.floor(F.col("l_discount") * 100).cast("int")
+    return lines.groupBy(F.year("l_shipdate").cast("int").alias("ship_year"), band.alias("discount_pct")).agg(
+        F.count("*").alias("lines"),
+        F.sum("l_quantity").cast("decimal(22,2)").alias("units"),
+        F.sum(money.discounted("l_extendedprice", "l_discount")).cast("decimal(28,4)").alias("net_revenue"),
+    )

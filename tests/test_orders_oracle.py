@@ -13,7 +13,7 @@ EXACT_JOBS = [
     "late_shipments", "return_rate_by_type", "supplier_share_of_part", "supplier_scorecard",
     "customer_lifetime_value", "customer_rfm", "cohort_retention", "running_revenue_by_customer",
     "order_size_distribution", "stock_cover", "supplier_cost_variance", "part_profitability_rank",
-    "line_header_reconciliation", "part_pair_affinity",
+    "line_header_reconciliation", "part_pair_affinity", "order_backlog", "discount_bands",
 ]
 
 
