@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.timeutil import instant
+from starmart.functions.timeutil import instant, utc_date
 from starmart.operators.latest import HEADER_KEY, HEADER_ORDER, LINE_KEY, LINE_ORDER, latest_by
 from starmart.operators.upsert import merge_latest
 from starmart.plans.orders import clean_mode
@@ -226,6 +226,11 @@ def event_time_versions(base: DataFrame, events: DataFrame, first_valid: str) ->
     arrival; of changes sharing a key and instant only the greatest
     ``edit_id`` counts.  An insert or update opens a version when no version
     is current or a tracked value differs; a delete ends the current version.
+
+    A key's changes are cut into day blocks so that a key with a large share
+    of all changes is spread over many tasks: each row looks back within its
+    block, and the first row of a block takes the state left by the key's
+    previous block (a window over the key's blocks, one row per day).
     """
     key = "c_custkey"
     seed = base.select(key, *CUSTOMER_TRACKED).distinct().select(
@@ -233,19 +238,34 @@ def event_time_versions(base: DataFrame, events: DataFrame, first_valid: str) ->
         *CUSTOMER_TRACKED)
     ev = events.select(key, "op", "changed_at", "edit_id", *CUSTOMER_TRACKED)
     ev = latest_by(seed.unionByName(ev), [key, "changed_at"], ["edit_id"])
-    w = Window.partitionBy(key).orderBy("changed_at")
     live = F.col("op") != "D"
-    state = F.when(live, F.struct(*[F.col(c) for c in CUSTOMER_TRACKED]))
-    s = ev.withColumn("_after", state).withColumn("_before", F.lag("_after").over(w))
+    ev = ev.withColumn("_after", F.when(live, F.struct(*[F.col(c) for c in CUSTOMER_TRACKED]))).withColumn(
+        "_block", utc_date("changed_at"))
+    in_block = Window.partitionBy(key, "_block").orderBy("changed_at")
+    by_block = Window.partitionBy(key).orderBy("_block")
+    # The state each block leaves behind, then the state before each block.
+    block_end = ev.groupBy(key, "_block").agg(
+        F.max(F.struct("changed_at", F.struct("_after").alias("s"))).alias("_last"))
+    carry = block_end.select(key, "_block", F.lag(F.col("_last.s._after")).over(by_block).alias("_carry"))
+    s = ev.withColumn("_pos", F.row_number().over(in_block)).withColumn(
+        "_prev", F.lag("_after").over(in_block)).join(carry, [key, "_block"])
+    s = s.withColumn("_before", F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev")))
     # Tracked values may be null: compare them null-safely.
     differs = F.lit(False)
     for c in CUSTOMER_TRACKED:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_before.{c}"))
     opens = live & (F.col("_before").isNull() | differs)
     ends = ~live & F.col("_before").isNotNull()
-    bounds = s.where(opens | ends).withColumn("_next", F.lead("changed_at").over(w))
-    return bounds.where(opens).select(key, *CUSTOMER_TRACKED, F.col("changed_at").alias("valid_from"),
-                                      F.col("_next").alias("valid_to"))
+    bounds = s.where(opens | ends).select(key, "_block", "changed_at", opens.alias("_opens"), *CUSTOMER_TRACKED)
+    # A version ends at the next boundary: in its block, or the first boundary of a later block.
+    first_of_block = bounds.groupBy(key, "_block").agg(F.min("changed_at").alias("_first"))
+    next_block = first_of_block.select(
+        key, "_block", F.first("_first", ignorenulls=True).over(
+            by_block.rowsBetween(1, Window.unboundedFollowing)).alias("_next_block"))
+    out = bounds.withColumn("_next", F.lead("changed_at").over(in_block)).join(next_block, [key, "_block"])
+    return out.where(F.col("_opens")).select(
+        key, *CUSTOMER_TRACKED, F.col("changed_at").alias("valid_from"),
+        F.coalesce(F.col("_next"), F.col("_next_block")).alias("valid_to"))
 
 
 def customer_history_stream(spark, folder, base: DataFrame, wh, checkpoint, first_valid: str,
