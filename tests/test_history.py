@@ -145,3 +145,21 @@ def test_catchup_resumes_after_a_stop(spark, sf0001):
     assert sorted(resumed.collect()) == sorted(fresh.collect())
     h1 = Warehouse(spark, root).read("snapshots", "dim_customer_snapshot")
     assert h1.count() == fresh.orderBy(F.desc("run_ts")).first().customer_versions
+
+
+def test_history_as_of_shows_the_last_run_before_the_instant(spark, sf001):
+    from starmart import jobs
+    at = "2025-02-01T12:00:00Z"
+    view = jobs.history_as_of(spark, sf001, at)
+    assert view.groupBy("sk_customer_key").count().where("count > 1").count() == 0
+    src = Source(spark, sf001)
+    last_run = "2025-02-01T00:00:00Z"
+    state = state_at(src.customers, src.customer_edits, ["c_custkey"], hist.CUSTOMER_PAYLOAD, last_run,
+                     keep=["c_comment"])
+    dim = dims.dim_customer(state, src.nations, src.regions, last_run)
+    tracked = list(hist.CUSTOMER.tracked)
+    got = {r.sk_customer_key: tuple(r[c] for c in tracked) for r in view.collect()}
+    want = {r.sk_customer_key: tuple(r[c] for c in tracked) for r in dim.collect()}
+    # Every key in that run's dimension shows its tracked values; keys that left keep their last version.
+    assert all(got[k] == v for k, v in want.items())
+    assert set(want) <= set(got)
