@@ -736,3 +736,95 @@ def discount_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, units and net revenue per whole-percent discount band and ship year."""
     from starmart.plans import orders
     return orders.discount_bands(_latest(spark, source_dir)[2])
+
+
+# -- building blocks of the marts ---------------------------------------------
+
+def source_scan(spark: SparkSession, source_dir: str, table: str = "order_lines") -> DataFrame:
+    """A full scan of one raw table by its logical name."""
+    from starmart.sources.raw import read_source
+    return read_source(spark, source_dir, table)
+
+
+def staging_full_refresh(spark: SparkSession, source_dir: str, table: str = "order_lines",
+                         warehouse_dir=None) -> DataFrame:
+    """Replace one staging table with a verbatim copy of its source and return the staged copy."""
+    from starmart.plans.loads import load_staging
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    load_staging(wh, Source(spark, source_dir), [table], on_error="raise")
+    return wh.read("staging", table)
+
+
+def join_customer_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers flattened with their nation and region names."""
+    from starmart.plans.dimensions import with_geography
+    src = Source(spark, source_dir)
+    return with_geography(src.customers, src.nations, src.regions, "c_nationkey")
+
+
+def join_supplier_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers flattened with their nation and region names."""
+    from starmart.plans.dimensions import with_geography
+    src = Source(spark, source_dir)
+    return with_geography(src.suppliers, src.nations, src.regions, "s_nationkey")
+
+
+def join_part_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every part with each of its offers (one row per part and offer)."""
+    src = Source(spark, source_dir)
+    return src.parts.join(src.partsupp, F.col("p_partkey") == F.col("ps_partkey"))
+
+
+def join_supply_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with the supply cost of the offer of their own part and supplier."""
+    src = Source(spark, source_dir)
+    offers = src.partsupp.select("ps_partkey", "ps_suppkey", "ps_supplycost")
+    return src.order_lines.join(offers, (F.col("l_partkey") == F.col("ps_partkey"))
+                                & (F.col("l_suppkey") == F.col("ps_suppkey")))
+
+
+def join_order_header(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with the billed total and date of their order header."""
+    src = Source(spark, source_dir)
+    heads = src.order_headers.select("o_orderkey", "o_totalprice", "o_orderdate", "o_orderstatus")
+    return src.order_lines.join(heads, F.col("l_orderkey") == F.col("o_orderkey"))
+
+
+def join_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order headers dated inside the calendar (the order fact's date conformance)."""
+    from starmart.functions.calendar import within_calendar
+    return within_calendar(Source(spark, source_dir).order_headers, ["o_orderdate"])
+
+
+def join_date_roles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose ship, commit and receipt dates all fall inside the calendar."""
+    from starmart.functions.calendar import within_calendar
+    return within_calendar(Source(spark, source_dir).order_lines, ["l_shipdate", "l_commitdate", "l_receiptdate"])
+
+
+def join_product_by_part(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+    """Collapsed order lines matched to every offer of their part (the fan-out join)."""
+    from starmart.plans.facts import collapse_lines
+    m = marts_for(spark, source_dir, run_ts)
+    prod = m.offers.select("nk_part_key", "sk_part_key", "sk_supplier_key")
+    return collapse_lines(m.staged.order_lines).join(prod, F.col("l_partkey") == F.col("nk_part_key"))
+
+
+def order_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order key and billed total: units, discount, tax, cost of goods, profit and margin."""
+    src = Source(spark, source_dir)
+    return facts.order_rollup(src.order_headers, src.order_lines, src.partsupp)
+
+
+def line_collapse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines grouped on their eleven descriptive columns with summed discount, tax and charge."""
+    return facts.collapse_lines(Source(spark, source_dir).order_lines)
+
+
+def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hashed keys of every offer: part, supplier and the pair."""
+    from starmart.functions.keys import surrogate_key
+    ps = Source(spark, source_dir).partsupp
+    return ps.select("ps_partkey", "ps_suppkey", surrogate_key("ps_partkey").alias("part_key"),
+                     surrogate_key("ps_suppkey").alias("supplier_key"),
+                     surrogate_key("ps_partkey", "ps_suppkey").alias("offer_key"))
