@@ -828,3 +828,15 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return ps.select("ps_partkey", "ps_suppkey", surrogate_key("ps_partkey").alias("part_key"),
                      surrogate_key("ps_suppkey").alias("supplier_key"),
                      surrogate_key("ps_partkey", "ps_suppkey").alias("offer_key"))
+
+
+def customer_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers overdue against their own mean gap between orders."""
+    from starmart.plans import orders
+    return orders.customer_churn(_latest(spark, source_dir)[1])
+
+
+def supplier_transit_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly median transit days per supplier, to spot suppliers whose deliveries slip."""
+    from starmart.plans import orders
+    return orders.supplier_transit_trend(_latest(spark, source_dir)[2])

@@ -382,3 +382,32 @@ def discount_bands(lines: DataFrame) -> DataFrame:
         F.sum("l_quantity").cast("decimal(22,2)").alias("units"),
         F.sum(money.discounted("l_extendedprice", "l_discount")).cast("decimal(28,4)").alias("net_revenue"),
     )
+
+
+def customer_churn(headers: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Customers whose last order is older than ``factor`` times their usual gap between orders.
+
+    The usual gap is the mean gap between consecutive orders,
+    ``(last - first) / (orders - 1)``, so it needs no ordering of a customer's
+    orders; "now" is the latest order date of the history.  Customers with a
+    single dated order have no gap and are not scored.
+    """
+    dated = headers.where(F.col("o_orderdate").isNotNull())
+    # One value: the latest order date, taken as a literal.
+    now = dated.agg(F.max("o_orderdate")).first()[0]
+    per = dated.groupBy("o_custkey").agg(
+        F.count("*").alias("orders"), F.min("o_orderdate").alias("first_order"),
+        F.max("o_orderdate").alias("last_order")).where(F.col("orders") >= 2)
+    gap = F.datediff("last_order", "first_order").cast("double") / (F.col("orders") - 1).cast("double")
+    since = F.datediff(F.lit(now), F.col("last_order")).cast("int")
+    return per.select("o_custkey", "orders", "first_order", "last_order", gap.alias("mean_gap_days"),
+                      since.alias("days_since_last"), (since > F.lit(factor) * gap).alias("at_risk"))
+
+
+def supplier_transit_trend(lines: DataFrame) -> DataFrame:
+    """Per supplier and ship month: lines and the exact nearest-rank median of transit days."""
+    t = lines.select("l_suppkey", F.trunc("l_shipdate", "month").alias("ship_month"),
+                     F.datediff("l_receiptdate", "l_shipdate").alias("transit_days"))
+    med = nearest_rank_values(t, "transit_days", [0.5], ["l_suppkey", "ship_month"])
+    return med.select("l_suppkey", "ship_month", F.col("n").cast("bigint").alias("lines"),
+                      F.col("p_0").cast("int").alias("median_days"))

@@ -14,6 +14,7 @@ EXACT_JOBS = [
     "customer_lifetime_value", "customer_rfm", "cohort_retention", "running_revenue_by_customer",
     "order_size_distribution", "stock_cover", "supplier_cost_variance", "part_profitability_rank",
     "line_header_reconciliation", "part_pair_affinity", "order_backlog", "discount_bands",
+    "customer_churn", "supplier_transit_trend",
 ]
 
 
