@@ -840,3 +840,16 @@ def supplier_transit_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly median transit days per supplier, to spot suppliers whose deliveries slip."""
     from starmart.plans import orders
     return orders.supplier_transit_trend(_latest(spark, source_dir)[2])
+
+
+def offer_price_history(spark: SparkSession, source_dir: str, first_valid: str = "2024-12-16T00:00:00Z"
+                        ) -> DataFrame:
+    """Event-time history of each offer's supply cost from the offer change feed.
+
+    A version opens when an offer appears or its cost changes (stock moves
+    alone do not count) and ends at the next change of cost or at a delete.
+    """
+    from starmart.streaming.ingest import event_time_versions
+    src = Source(spark, source_dir)
+    return event_time_versions(src.partsupp, src.partsupp_edits.distinct(), first_valid,
+                               keys=("ps_partkey", "ps_suppkey"), tracked=("ps_supplycost",))

@@ -219,7 +219,9 @@ def offer_cost_stream(spark, folder, base: DataFrame, wh, checkpoint, files_per_
 CUSTOMER_TRACKED = ["c_name", "c_address", "c_nationkey", "c_phone", "c_mktsegment"]
 
 
-def event_time_versions(base: DataFrame, events: DataFrame, first_valid: str) -> DataFrame:
+def event_time_versions(base: DataFrame, events: DataFrame, first_valid: str,
+                        keys: Sequence[str] = ("c_custkey",), tracked: Sequence[str] = tuple(CUSTOMER_TRACKED)
+                        ) -> DataFrame:
     """Versions of each customer in event time from the base rows and the (deduplicated) change log.
 
     Changes are applied per key in ``changed_at`` order whatever their
@@ -232,39 +234,39 @@ def event_time_versions(base: DataFrame, events: DataFrame, first_valid: str) ->
     block, and the first row of a block takes the state left by the key's
     previous block (a window over the key's blocks, one row per day).
     """
-    key = "c_custkey"
-    seed = base.select(key, *CUSTOMER_TRACKED).distinct().select(
-        key, F.lit("I").alias("op"), instant(first_valid).alias("changed_at"), F.lit(-1).cast("long").alias("edit_id"),
-        *CUSTOMER_TRACKED)
-    ev = events.select(key, "op", "changed_at", "edit_id", *CUSTOMER_TRACKED)
-    ev = latest_by(seed.unionByName(ev), [key, "changed_at"], ["edit_id"])
+    keys, tracked = list(keys), list(tracked)
+    seed = base.select(*keys, *tracked).distinct().select(
+        *keys, F.lit("I").alias("op"), instant(first_valid).alias("changed_at"),
+        F.lit(-1).cast("long").alias("edit_id"), *tracked)
+    ev = events.select(*keys, "op", "changed_at", "edit_id", *tracked)
+    ev = latest_by(seed.unionByName(ev), [*keys, "changed_at"], ["edit_id"])
     live = F.col("op") != "D"
-    ev = ev.withColumn("_after", F.when(live, F.struct(*[F.col(c) for c in CUSTOMER_TRACKED]))).withColumn(
+    ev = ev.withColumn("_after", F.when(live, F.struct(*[F.col(c) for c in tracked]))).withColumn(
         "_block", utc_date("changed_at"))
-    in_block = Window.partitionBy(key, "_block").orderBy("changed_at")
-    by_block = Window.partitionBy(key).orderBy("_block")
+    in_block = Window.partitionBy(*keys, "_block").orderBy("changed_at")
+    by_block = Window.partitionBy(*keys).orderBy("_block")
     # The state each block leaves behind, then the state before each block.
-    block_end = ev.groupBy(key, "_block").agg(
+    block_end = ev.groupBy(*keys, "_block").agg(
         F.max(F.struct("changed_at", F.struct("_after").alias("s"))).alias("_last"))
-    carry = block_end.select(key, "_block", F.lag(F.col("_last.s._after")).over(by_block).alias("_carry"))
+    carry = block_end.select(*keys, "_block", F.lag(F.col("_last.s._after")).over(by_block).alias("_carry"))
     s = ev.withColumn("_pos", F.row_number().over(in_block)).withColumn(
-        "_prev", F.lag("_after").over(in_block)).join(carry, [key, "_block"])
+        "_prev", F.lag("_after").over(in_block)).join(carry, [*keys, "_block"])
     s = s.withColumn("_before", F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev")))
     # Tracked values may be null: compare them null-safely.
     differs = F.lit(False)
-    for c in CUSTOMER_TRACKED:
+    for c in tracked:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_before.{c}"))
     opens = live & (F.col("_before").isNull() | differs)
     ends = ~live & F.col("_before").isNotNull()
-    bounds = s.where(opens | ends).select(key, "_block", "changed_at", opens.alias("_opens"), *CUSTOMER_TRACKED)
+    bounds = s.where(opens | ends).select(*keys, "_block", "changed_at", opens.alias("_opens"), *tracked)
     # A version ends at the next boundary: in its block, or the first boundary of a later block.
-    first_of_block = bounds.groupBy(key, "_block").agg(F.min("changed_at").alias("_first"))
+    first_of_block = bounds.groupBy(*keys, "_block").agg(F.min("changed_at").alias("_first"))
     next_block = first_of_block.select(
-        key, "_block", F.first("_first", ignorenulls=True).over(
+        *keys, "_block", F.first("_first", ignorenulls=True).over(
             by_block.rowsBetween(1, Window.unboundedFollowing)).alias("_next_block"))
-    out = bounds.withColumn("_next", F.lead("changed_at").over(in_block)).join(next_block, [key, "_block"])
+    out = bounds.withColumn("_next", F.lead("changed_at").over(in_block)).join(next_block, [*keys, "_block"])
     return out.where(F.col("_opens")).select(
-        key, *CUSTOMER_TRACKED, F.col("changed_at").alias("valid_from"),
+        *keys, *tracked, F.col("changed_at").alias("valid_from"),
         F.coalesce(F.col("_next"), F.col("_next_block")).alias("valid_to"))
 
 

@@ -212,3 +212,40 @@ def test_rearchiving_replaces_dates(spark, sf0001):
         assert back.count() == Source(spark, sf0001).table(table).count()
         per_date = {r.load_date: r["count"] for r in back.groupBy("load_date").count().collect()}
         assert per_date == {d: n for (t, d), n in first.items() if t == table}
+
+
+def test_offer_price_history_against_a_python_replay(spark, sf0001):
+    """Replay the offer feed in plain Python: versions change on cost only."""
+    from datetime import datetime, timezone
+
+    start = datetime(2024, 12, 16, tzinfo=timezone.utc)
+    src = Source(spark, sf0001)
+    base = {(r.ps_partkey, r.ps_suppkey): (r.ps_supplycost,) for r in src.partsupp.distinct().collect()}
+    events = {}
+    for r in src.partsupp_edits.distinct().collect():
+        k = (r.ps_partkey, r.ps_suppkey)
+        slot = events.setdefault(k, {}).get(r.changed_at)
+        if slot is None or r.edit_id > slot[0]:
+            events[k][r.changed_at] = (r.edit_id, r.op, (r.ps_supplycost,))
+    expected = set()
+    for k in set(base) | set(events):
+        seq = ([(start, "I", base[k])] if k in base else []) + [
+            (t, op, v) for t, (_, op, v) in sorted(events.get(k, {}).items())]
+        current, opened = None, []
+        for t, op, v in seq:
+            if op == "D":
+                if current is not None:
+                    opened[-1][2] = t
+                current = None
+            elif current is None or current != v:
+                if current is not None:
+                    opened[-1][2] = t
+                opened.append([t, v, None])
+                current = v
+        expected |= {(*k, *v, t, end) for t, v, end in opened}
+
+    def norm(v):
+        return v.astimezone(timezone.utc) if isinstance(v, datetime) else v
+
+    got = {tuple(norm(v) for v in r) for r in jobs.offer_price_history(spark, sf0001).collect()}
+    assert got == {tuple(norm(v) for v in e) for e in expected}
