@@ -2,10 +2,12 @@
 
 A window with no partition (or with a handful of huge partitions) sorts all
 rows in one task.  ``count_before`` instead works on the distinct values with
-their multiplicities: they are range-partitioned on ``(group, value)`` so that
-each task holds a contiguous slice of the sorted order, the slice totals give
-each task its offset, and a window per ``(group, task)`` finishes the count.
-Equal values always share a task, so ties get the same count.
+their multiplicities, cut into value slices: slice boundaries are quantiles of
+the distinct values (a bounded list computed once), each value's slice is
+found by binary search, the slice totals give each slice its offset within its
+group, and a window per ``(group, slice)`` finishes the count.  A slice is a
+function of the value alone, so equal values share a slice (ties get the same
+count) and recomputing a lost partition gives the same slices.
 """
 
 from __future__ import annotations
@@ -15,17 +17,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.layers import ensure_checkpoint_dir, default_root
 
 
-def _ranged(values: DataFrame, groups: Sequence[str], partitions: int | None) -> DataFrame:
+def _sliced(values: DataFrame, slices: int | None) -> DataFrame:
+    """Add ``_pid``, the value slice of ``_v`` (boundaries from approximate quantiles)."""
+    from pyspark.ml.feature import Bucketizer
+
     spark = values.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(spark, default_root(spark))
-    ranged = values.repartitionByRange(n, *groups, "_v").withColumn("_pid", F.spark_partition_id())
-    # Reliable checkpoint: the partition ids must not change between the two
-    # passes below, and lineage is cut at the shared checkpoint folder.
-    return ranged.checkpoint(eager=True)
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    d = values.select(F.col("_v").cast("double").alias("_d"))
+    cuts = d.approxQuantile("_d", [i / n for i in range(1, n)], 1.0 / (4 * n)) if n > 1 else []
+    # At most n - 1 boundaries: a bounded list on the driver.
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    keyed = values.withColumn("_d", F.col("_v").cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_d", outputCol="_b", handleInvalid="keep").transform(keyed)
+    return bucketed.withColumn("_pid", F.col("_b").cast("int")).drop("_d", "_b")
 
 
 def count_before(df: DataFrame, value: str | Column, groups: Sequence[str] = (), descending: bool = False,
@@ -40,7 +46,7 @@ def count_before(df: DataFrame, value: str | Column, groups: Sequence[str] = (),
     key = -v if descending else v
     keyed = df.withColumn("_v", key)
     counts = keyed.where(F.col("_v").isNotNull()).groupBy(*groups, "_v").agg(F.count("*").alias("_n"))
-    ranged = _ranged(counts, groups, partitions)
+    ranged = _sliced(counts, partitions)
     slice_totals = ranged.groupBy(*groups, "_pid").agg(F.sum("_n").alias("_slice"))
     # Offsets of each slice within its group: at most partitions x groups rows.
     offsets = slice_totals.withColumn(
