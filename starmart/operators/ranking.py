@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.layers import default_root, ensure_checkpoint_dir
+
 
 
 def _sliced(values: DataFrame, slices: int | None) -> DataFrame:
@@ -46,7 +48,10 @@ def count_before(df: DataFrame, value: str | Column, groups: Sequence[str] = (),
     key = -v if descending else v
     keyed = df.withColumn("_v", key)
     counts = keyed.where(F.col("_v").isNotNull()).groupBy(*groups, "_v").agg(F.count("*").alias("_n"))
-    ranged = _sliced(counts, partitions)
+    # The distinct values are read by the quantile pass and by the ranking:
+    # a reliable checkpoint in the shared folder computes them once.
+    ensure_checkpoint_dir(counts.sparkSession, default_root(counts.sparkSession))
+    ranged = _sliced(counts.checkpoint(eager=True), partitions)
     slice_totals = ranged.groupBy(*groups, "_pid").agg(F.sum("_n").alias("_slice"))
     # Offsets of each slice within its group: at most partitions x groups rows.
     offsets = slice_totals.withColumn(

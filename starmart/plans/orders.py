@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions import money
 from starmart.operators.ranking import count_before, nearest_rank_values
 from starmart.operators.running import running_totals
+from starmart.sources.layers import default_root, ensure_checkpoint_dir
 
 # Allowed ship modes, as the warehouse's accepted-values check lists them.
 SHIP_MODES = ("REG AIR", "MAIL", "RAIL", "SHIP", "TRUCK", "AIR", "FOB")
@@ -147,6 +148,9 @@ def customer_rfm(headers: DataFrame, as_of: date | str = "2001-07-01") -> DataFr
         F.count("*").alias("frequency"),
         F.sum("o_totalprice").cast("decimal(22,2)").alias("monetary"),
     )
+    # One row per customer feeds three rankings: cut its lineage once.
+    ensure_checkpoint_dir(per.sparkSession, default_root(per.sparkSession))
+    per = per.checkpoint(eager=True)
     # One number: the count of ordering customers, taken as a literal.
     n = per.count()
     r = count_before(per, "recency_days", descending=True).withColumnRenamed("_before", "_rb").drop("_ties")
