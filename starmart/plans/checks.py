@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import quality as q
@@ -43,7 +43,6 @@ ACCEPTED = [
     ("fct_order_lineitem", "ship_mode", SHIP_MODES),
 ]
 
-REPORT_SCHEMA = "check_name string, table_name string, column_name string, failures bigint"
 
 
 def negative_discounts(sales: DataFrame, lines: DataFrame) -> DataFrame:
@@ -57,48 +56,49 @@ def negative_discounts(sales: DataFrame, lines: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def _rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+def _row(check: str, table: str, column: str, failures) -> "F.Column":
+    return F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
+                    F.lit(column).alias("column_name"), failures.cast("bigint").alias("failures"))
 
 
 def run_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """Run all checks on the marts and return one report row per check.
 
-    The per-table aggregates are small (one row each), so the parts of the
-    report are built as DataFrames and unioned; only the 34-row report is
-    ever collected by a caller.
+    Every row-level check of a table (not-null, accepted values, negative
+    discounts) is one aggregate pass over it; each key column is grouped once
+    for both its unique and primary-key checks; foreign keys are anti-joins.
+    The negative-discount counts of the two facts are summed at the end, so
+    the 34-row report never needs a join of one-row aggregates.
     """
     parts: list[DataFrame] = []
+    negative = {"fct_sales_summary": "total_discount_value", "fct_order_lineitem": "discount_price"}
     for table, cols in NOT_NULL.items():
-        counts = tables[table].agg(*[v.alias(c) for c, v in q.null_counts(tables[table], cols).items()])
-        parts.append(counts.select(F.explode(F.array(*[
-            F.struct(F.lit("not_null").alias("check_name"), F.lit(table).alias("table_name"),
-                     F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("failures"))
-            for c in cols])).alias("r")).select("r.*"))
+        df = tables[table]
+        aggs = {f"nn_{c}": F.count_if(F.col(c).isNull()) for c in cols}
+        rows = [_row("not_null", table, c, F.col(f"nn_{c}")) for c in cols]
+        for t, col, values in ACCEPTED:
+            if t == table:
+                bad = F.when(F.col(col).isNotNull() & ~F.col(col).isin(list(values)), F.col(col))
+                aggs[f"av_{col}"] = F.count_distinct(bad)
+                rows.append(_row("accepted_values", table, col, F.col(f"av_{col}")))
+        if table in negative:
+            aggs["neg"] = F.count_if(F.col(negative[table]) < 0)
+            rows.append(_row("negative_discount", "facts", "discount", F.col("neg")))
+        one = df.agg(*[v.alias(k) for k, v in aggs.items()])
+        parts.append(one.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     for table, col in PRIMARY_KEY.items():
         kf = q.key_failures(tables[table], col)
-        rows = [F.struct(F.lit("primary_key").alias("check_name"), F.lit(table).alias("table_name"),
-                         F.lit(col).alias("column_name"),
-                         (F.col("nulls") + F.col("repeated")).cast("bigint").alias("failures"))]
+        rows = [_row("primary_key", table, col, F.col("nulls") + F.col("repeated"))]
         if UNIQUE.get(table) == col:
-            rows.append(F.struct(F.lit("unique").alias("check_name"), F.lit(table).alias("table_name"),
-                                 F.lit(col).alias("column_name"), F.col("repeated").cast("bigint").alias("failures")))
+            rows.append(_row("unique", table, col, F.col("repeated")))
         parts.append(kf.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     for child, col, parent, pcol in FOREIGN_KEYS:
         orphans = q.foreign_key(tables[child].select(col), col, tables[parent], pcol)
         parts.append(orphans.agg(F.count("*").cast("bigint").alias("failures")).select(
             F.lit("foreign_key").alias("check_name"), F.lit(child).alias("table_name"),
             F.lit(col).alias("column_name"), "failures"))
-    for table, col, values in ACCEPTED:
-        bad = tables[table].where(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
-        parts.append(bad.agg(F.count_distinct(col).cast("bigint").alias("failures")).select(
-            F.lit("accepted_values").alias("check_name"), F.lit(table).alias("table_name"),
-            F.lit(col).alias("column_name"), "failures"))
-    neg = negative_discounts(tables["fct_sales_summary"], tables["fct_order_lineitem"])
-    parts.append(neg.agg(F.count("*").cast("bigint").alias("failures")).select(
-        F.lit("negative_discount").alias("check_name"), F.lit("facts").alias("table_name"),
-        F.lit("discount").alias("column_name"), "failures"))
-    report = reduce(DataFrame.unionByName, parts)
+    report = reduce(DataFrame.unionByName, parts).groupBy("check_name", "table_name", "column_name").agg(
+        F.sum("failures").cast("bigint").alias("failures"))
     return report.withColumn("passed", F.col("failures") == 0)
 
 

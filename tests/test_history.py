@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import scd2
