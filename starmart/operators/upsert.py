@@ -69,4 +69,5 @@ def incremental_upsert(wh: Warehouse, source: DataFrame, layer: str, name: str,
         merged = merge_latest(stored, in_window(source, loaded_at, lo, hi), keys, order)
         wh.write(merged, layer, name)
         wh.write_marker(marker, {"watermark": hi.isoformat()})
+    wh.release_superseded(layer, name)
     return wh.read(layer, name, columns=source.columns)

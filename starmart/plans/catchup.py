@@ -69,6 +69,7 @@ def catch_up(spark: SparkSession, source_dir: str, warehouse_dir: str, dims=("cu
         wh.write(report, "audit", REPORT)
         wh.write_marker(marker, {"last_run": last})
         first = last + 1
+    wh.release_all_superseded()
     report = wh.read("audit", REPORT)
     cols = [c for d in dims for c in (f"{d}_versions", f"{d}_open")]
     return report.select(cf.run_instant(F.col("run"), first_run).alias("run_ts"), *cols)

@@ -58,4 +58,5 @@ def refresh_sales(wh: Warehouse, src: Source, span: timedelta | None = None) ->
             touched, F.col("dd_order_key") == F.col("k"), "left_anti")
         wh.write(recomputed if kept is None else kept.unionByName(recomputed), "final", "fct_sales_summary_incremental")
         wh.write_marker(marker, {"watermark": hi.isoformat()})
+    wh.release_all_superseded()
     return wh.read("final", "fct_sales_summary_incremental", columns=FACT_COLUMNS)

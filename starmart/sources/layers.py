@@ -65,6 +65,10 @@ class FileSystem:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
+    def remove_tree(self, path: str) -> bool:
+        fs, p = self._path(path)
+        return bool(fs.delete(p, True)) if fs.exists(p) else False
+
     def list_names(self, path: str) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):
@@ -112,6 +116,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
+        # Versions written through this object, per table: the only ones it may remove.
+        self._written: dict[tuple[str, str], list[str]] = {}
 
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -155,6 +161,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._written.setdefault((layer, name), []).append(path)
         if properties:
             self._append_record(f"{path}/_properties", properties)
         return path
@@ -187,6 +194,24 @@ class Warehouse:
         text = self.fs.read_text(f"{folder}/{max(names)}")
         return json.loads(text) if text else None
 
+    def release_superseded(self, layer: str, name: str) -> int:
+        """Remove the versions of ``layer.name`` that this object wrote and that are no longer current.
+
+        Versions written by other runs are never touched.  Call it once the
+        run no longer reads its intermediate versions; returns how many were
+        removed.
+        """
+        current = self.current_path(layer, name)
+        removed = 0
+        for path in self._written.get((layer, name), []):
+            if path != current and self.fs.remove_tree(path):
+                removed += 1
+        self._written[(layer, name)] = [p for p in self._written.get((layer, name), []) if p == current]
+        return removed
+
+    def release_all_superseded(self) -> int:
+        return sum(self.release_superseded(layer, name) for layer, name in list(self._written))
+
     def set_properties(self, layer: str, name: str, properties: dict) -> None:
         """Attach metadata (such as verified constraints) to the current version."""
         path = self.current_path(layer, name)

@@ -41,6 +41,10 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     q = (stream.writeStream.queryName(name).foreachBatch(handler)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    wh = getattr(handler, "warehouse", None)
+    if wh is not None:
+        # Every micro-batch of this run has finished: its superseded versions can go.
+        wh.release_all_superseded()
 
 
 def run_continuously(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str,
@@ -87,6 +91,7 @@ def latest_version_sink(wh: Warehouse, layer: str, name: str, keys: Sequence[str
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.select(*columns) if columns else batch
         wh.write(merge_latest(_stored(wh, layer, name), rows, keys, order), layer, name)
+    handle.warehouse = wh
     return handle
 
 
@@ -143,6 +148,7 @@ def daily_revenue_stream(spark, folder, wh, checkpoint, files_per_batch=1) -> Da
         wh.write(fresh if kept is None else kept.unionByName(fresh), "final", "daily_revenue")
         finish_epoch(wh, "daily_revenue", epoch)
 
+    handle.warehouse = wh
     run_until_caught_up(drops(spark, folder, "order_lines", files_per_batch), handle, checkpoint, "daily_revenue")
     return wh.read("final", "daily_revenue", columns=["l_shipdate", "ship_mode", "lines", "net_revenue"])
 
@@ -178,6 +184,7 @@ def order_status_handler(wh: Warehouse):
             F.col("orders") != 0)
         wh.write(new_counts, "final", "orders_by_status")
         finish_epoch(wh, "order_status", epoch)
+    handle.warehouse = wh
     return handle
 
 
@@ -211,6 +218,7 @@ def offer_cost_stream(spark, folder, base: DataFrame, wh, checkpoint, files_per_
         state = wh.read("staging", "offer_state").select(*state_cols)
         wh.write(latest_by(state.unionByName(events), keys, order), "staging", "offer_state")
 
+    handle.warehouse = wh
     run_until_caught_up(drops(spark, folder, "partsupp_edits", files_per_batch), handle, checkpoint, "offer_cost")
     return wh.read("staging", "offer_state").where(~F.col("deleted")).select(
         *keys, "ps_availqty", "ps_supplycost", F.col("changed_at").alias("last_changed_at"))
@@ -300,6 +308,7 @@ def customer_history_stream(spark, folder, base: DataFrame, wh, checkpoint, firs
         kept = history.join(touched, key, "left_anti")
         wh.write(kept.unionByName(fresh), "final", "customer_history_event_time")
 
+    handle.warehouse = wh
     run_until_caught_up(drops(spark, folder, "customer_edits", files_per_batch), handle, checkpoint,
                         "customer_history")
     return wh.read("final", "customer_history_event_time",
