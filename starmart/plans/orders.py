@@ -338,7 +338,9 @@ def part_profitability_rank(lines: DataFrame, partsupp: DataFrame, parts: DataFr
              .alias("cost"))
         .withColumn("profit", (F.col("net_revenue") - F.col("cost")).cast("decimal(29,4)"))
     )
-    ranked = count_before(per, "profit", ["part_type"], descending=True)
+    # One row per part feeds both the value counts and the join back: cut its lineage once.
+    ensure_checkpoint_dir(per.sparkSession, default_root(per.sparkSession))
+    ranked = count_before(per.checkpoint(eager=True), "profit", ["part_type"], descending=True)
     return ranked.select("part_type", "p_partkey", "net_revenue", "cost", "profit",
                          (F.col("_before") + 1).cast("int").alias("rank_no"))
 
