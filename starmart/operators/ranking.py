@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from starmart.sources.layers import default_root, ensure_checkpoint_dir
 
 
-
 def _sliced(values: DataFrame, slices: int | None) -> DataFrame:
     """Add ``_pid``, the value slice of ``_v`` (boundaries from approximate quantiles)."""
     from pyspark.ml.feature import Bucketizer
@@ -42,7 +41,8 @@ def count_before(df: DataFrame, value: str | Column, groups: Sequence[str] = (),
     and ``_ties``: rows of the group with the same value.
 
     The order is ascending, or descending with ``descending=True``; null values
-    get null counts.
+    get null counts.  ``partitions`` is the number of value slices (default:
+    the session's shuffle partitions).
     """
     v = F.col(value) if isinstance(value, str) else value
     key = -v if descending else v
