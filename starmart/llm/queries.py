@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import mixing, sharding
 from starmart.llm.common import read_table, stored, word_count
+from starmart.llm.near_copies import near_copy_groups
 
 
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,3 +27,8 @@ def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return (mixed.select("row.doc_id", "size", "source_size", "target", "taken",
                          F.try_element_at("positions", F.lit(1)).alias("position"))
             .orderBy("position", "doc_id"))
+
+
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return near_copy_groups(read_table(spark, source_dir, "documents"), width=3, percent=90)
