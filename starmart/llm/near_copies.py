@@ -8,14 +8,13 @@ returns groups, not pairs:
    its word.  One differing shingle changes one word at most, so alike
    documents have equal words; with the fewest-shingled words left out there
    is still one.  Documents meet on equal words, within a band of sizes.
-2. Where documents meet, one leads and the others are compared with it alone.
-   A link that this does not show joins two documents that differ from the
-   leader in the same shingle.  Those meet again on the rarest such shingles,
-   under a leader of lower rank, until nobody meets.
+2. Where many documents meet, one leads and the others are compared with it
+   alone.  A link that this does not show joins two documents that differ from
+   the leader in the same shingle.  Those meet again on the rarest such
+   shingles, under a leader of lower rank, until few or none meet.
 3. The links' connected components are the groups.
 
-So a group of any size costs a comparison per document and round, not one per
-pair, and no link between different texts is lost.
+So a group of any size costs a few comparisons per document, not one per pair, and no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -74,49 +73,85 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _compare(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """Whether each set is linked with its leader, and where the two differ."""
+    """Whether each set is linked with its leader, and which shingles it has more and less."""
     for rows in batches:
-        linked, differ = [], []
+        linked, more, less = [], [], []
         for a, b in zip(rows["own"], rows["led_by"]):
             a, b = np.frombuffer(a, _U), np.frombuffer(b, _U)
-            x = np.setxor1d(a, b, assume_unique=True)
-            union = (len(a) + len(b) + len(x)) // 2
-            linked.append(100 * (union - len(x)) >= percent * union)
-            differ.append(x.view(np.int64))
-        yield pd.DataFrame({"node": rows["node"], "leader": rows["leader"], "rank": rows["rank"], "linked": linked,
-                            "most": (rows["own"].str.len() // 8 * (100 - percent) // percent), "differ": differ})
+            more.append(np.setdiff1d(a, b, assume_unique=True).view(np.int64))
+            less.append(np.setdiff1d(b, a, assume_unique=True).view(np.int64))
+            linked.append(100 * (len(a) - len(more[-1])) >= percent * (len(b) + len(more[-1])))
+        yield pd.DataFrame({"node": rows["node"], "leader": rows["leader"], "rank": rows["rank"],
+                            "led": rows["led"], "size": rows["own"].str.len() // 8, "linked": linked, "more": more, "less": less})
+
+
+def _meet_again(compared: DataFrame, percent: int) -> DataFrame:
+    """Keys for the links that comparisons with the leaders leave open.
+
+    Say ``b`` and ``c`` are alike, ``b`` has no more shingles than ``c``, and
+    one of them isn't linked with their leader.  If either has more shingles
+    beyond the leader's than it can have beyond the other's, they share one of
+    these, and so one of the rarest.  Else ``b`` is small enough (``fits``)
+    for ``c`` (``room``), and they share one of the rarest shingles in which
+    they differ from the leader either way.
+    """
+    size, extra = F.col("size"), F.size("more")
+    undecided = (compared.groupBy("leader").agg(F.count("*").alias("n"), F.bool_and("linked").alias("all"))
+                 .where("n > 1 and not all"))
+    each = (compared.join(undecided, "leader", "left_semi")
+            .withColumn("fits", F.when(extra * (100 + percent) <= size * (100 - percent), size))
+            .withColumn("room", (100 * size - (100 + percent) * extra) / percent)
+            .select("leader", "node", "rank", "linked", "size", "fits", "room", F.explode(F.concat(
+                F.transform("more", lambda x: F.struct(x.alias("shingle"), F.lit(True).alias("extra"))),
+                F.transform("less", lambda x: F.struct(x.alias("shingle"), F.lit(False).alias("extra"))))).alias("d"))
+            .select("*", "d.shingle", "d.extra"))
+    holders = Window.partitionBy("leader", "shingle")
+    own = Window.partitionBy("leader", "node")
+    placed = (each.withColumn("holders", F.count("*").over(holders))
+              .withColumn("place", F.row_number().over(own.orderBy("holders", "shingle")))
+              .withColumn("extras", F.sum(F.col("extra").cast("int")).over(own.orderBy("holders", "shingle")))
+              .where("holders > 1"))
+    beyond = placed.where(F.col("extra") & (F.col("extras") <= size * (100 - percent) / 100 + 1))
+    either = (placed.where(F.col("place") <= size * (100 - percent) / percent + 1)
+              .withColumn("smallest", F.min("fits").over(holders)).withColumn("roomiest", F.max("room").over(holders))
+              .where("fits <= roomiest or room >= smallest"))
+    key = lambda kind: F.xxhash64("leader", "shingle", F.lit(kind)).alias("key")
+    met = beyond.select(key("beyond"), "node", "rank", "linked").union(either.select(key("either"), "node", "rank", "linked"))
+    on_key = Window.partitionBy("key")
+    return (met.withColumn("n", F.count("*").over(on_key)).withColumn("all", F.bool_and("linked").over(on_key))
+            .where("n > 1 and not all").select("key", "node", "rank"))
 
 
-def _links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Links (a, b) that connect whatever the sets that met connect.
 
     ``met`` has a row per key and set on it (key, node, rank); the rank is
-    fixed, and the set of highest rank leads.  Every later key holds only sets
-    below the leader it came from, so the rounds end.
+    fixed, and the set of highest rank leads.  Few sets on a key are compared
+    with each other and are then done.  What is few grows fourfold per round:
+    a key that stays full round after round would cost as many comparisons
+    under one leader after another, in far more rounds.
     """
-    found = None
+    found, few = None, 8
     while not met.isEmpty():
-        top = met.groupBy("key").agg(F.max(F.struct("rank", "node")).alias("top"))
-        pairs = (met.join(top, "key").select("node", "rank", F.col("top.node").alias("leader"))
-                 .where("node != leader").distinct())
+        on_key = Window.partitionBy("key")
+        met = (met.withColumn("crowd", F.count("*").over(on_key))
+               .withColumn("top", F.max(F.struct("rank", "node")).over(on_key)))
+        led = met.where(F.col("crowd") > few).select("node", "rank", F.col("top.node").alias("leader"), F.lit(True).alias("led"))
+        each = met.where(F.col("crowd") <= few)
+        other = each.select("key", F.col("node").alias("leader"))
+        paired = each.join(other, "key").where("node < leader").select("node", "rank", "leader", F.lit(False).alias("led"))
+        pairs = (led.where("node != leader").union(paired)
+                 .groupBy("node", "rank", "leader").agg(F.bool_or("led").alias("led")))
         sides = (pairs.join(sets.select("node", F.col("shingles").alias("own")), "node")
                  .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("led_by")), "leader"))
         compared = stored(sides.mapInPandas(
             lambda batches: _compare(batches, percent),
-            "node long, leader long, rank long, linked boolean, most long, differ array<long>"))
+            "node long, leader long, rank long, led boolean, size long, linked boolean, more array<long>, less array<long>")
+            .where("led or linked"))
         links = compared.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
         found = links if found is None else found.union(links)
-        # Sets under a leader that all are linked with it need no more.
-        undecided = compared.groupBy("leader").agg(F.count("*").alias("n"), F.bool_and("linked").alias("all")).where("n > 1 and not all")
-        each = (compared.join(undecided, "leader", "left_semi")
-                .select("leader", "node", "rank", "linked", "most", F.explode("differ").alias("shingle")))
-        shared = Window.partitionBy("leader", "shingle")
-        rarest = Window.partitionBy("leader", "node").orderBy("holders", "shingle")
-        met = stored(each.withColumn("holders", F.count("*").over(shared))
-                     .withColumn("open", ~F.bool_and("linked").over(shared))
-                     .withColumn("place", F.row_number().over(rarest))
-                     .where("place <= most + 1 and holders > 1 and open")
-                     .select(F.xxhash64("leader", "shingle").alias("key"), "node", "rank"))
+        met = stored(_meet_again(compared.where("led"), percent))
+        few *= 4
     return found
 
 
