@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import mixing, sharding
+from starmart.llm import exact_copies as exact
+from starmart.llm import language, leaks, main_text, mixing, secrets, sharding
 from starmart.llm.common import read_table, stored, word_count
 from starmart.llm.near_copies import near_copy_groups
 
@@ -32,3 +33,36 @@ def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_copy_groups(read_table(spark, source_dir, "documents"), width=3, percent=90)
+
+
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, which copy of its text stays and how many there are."""
+    return exact.exact_copies(read_table(spark, source_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones.
+
+    The other third (``held_out``) shows how well it does on new documents.
+    """
+    docs = read_table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.fit(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", "found.lang_pred", "found.score"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and where it begins."""
+    return leaks.find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    return secrets.find_secrets(read_table(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, source_dir, "pages")
+    return main_text.extract(pages, main_text.fit(pages))
