@@ -56,14 +56,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity
     without text or id.  Rows without an id or text contain nothing, rows that
     repeat an id count as one document.
     """
+    # The words are a column of their own, so that they are parted once and not for every shingle.
     items = stored(benchmark.where(F.col(item_key).isNotNull() & F.col(item_text).isNotNull())
-                   .select(F.col(item_key).alias("item_id"), shingles_of(words_of(F.col(item_text)), width).alias("item"))
-                   .where(F.size("item") > 0).withColumn("length", F.size("item")))
+                   .select(F.col(item_key).alias("item_id"), words_of(F.col(item_text)).alias("words"))
+                   .select("item_id", shingles_of(F.col("words"), width).alias("item"))
+                   .withColumn("length", F.size("item"))).where("length > 0")
     wanted = (items.select("length", F.posexplode("item").alias("place", "shingle")).distinct())
     texts = (docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
-             .select(F.col(key).alias("doc_id"), shingles_of(words_of(F.col(text)), width).alias("own")))
-    # Shared shingles, each with its place in the document.
-    shared = stored(texts.select("doc_id", F.posexplode("own").alias("at", "shingle"))
+             .select(F.col(key).alias("doc_id"), words_of(F.col(text)).alias("words"))
+             .select("doc_id", shingles_of(F.col("words"), width).alias("own")))
+    # Shared shingles, each with its place in the document.  (A plain explode would first filter on the
+    # array's size, and so make it twice.)
+    shared = stored(texts.select("doc_id", F.posexplode_outer("own").alias("at", "shingle"))
                     .join(wanted.select("shingle").distinct(), "shingle", "left_semi"))
     weights = (items.select("item_id", F.explode(F.array_distinct("item")).alias("shingle"))
                .groupBy("shingle").agg((1 / F.count("*")).alias("weight")))

@@ -84,7 +84,7 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     clauses = [(r.kind, k, t, len(clause)) for r in rules for k, clause in enumerate(trigram_query(r.pattern)) for t in sorted(clause)]
     trigrams = sorted({t for _, _, t, _ in clauses})
     low = docs.where("doc_id is not null").select("doc_id", F.lower("text").alias("low"))
-    postings = low.select("doc_id", F.explode(F.filter(F.array(*map(F.lit, trigrams)), lambda t: F.contains("low", t))).alias("trigram"))
+    postings = low.select("doc_id", F.explode_outer(F.filter(F.array(*map(F.lit, trigrams)), lambda t: F.contains("low", t))).alias("trigram"))
     asked = docs.sparkSession.createDataFrame(clauses, "kind string, clause int, trigram string, needed int")
     return (postings.distinct().join(F.broadcast(asked), "trigram").groupBy("doc_id", "kind", "clause", "needed").count()
             .where("count = needed").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
