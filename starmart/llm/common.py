@@ -16,14 +16,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that the cluster names, or one in the warehouse if it names none."""
+    return ensure_checkpoint_dir(spark, default_root(spark)).rstrip("/")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the session's checkpoint folder and read back.
 
     The rows are then fixed: later plans neither recompute them nor depend on
     the executors that made them.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark, default_root(spark))
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

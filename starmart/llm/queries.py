@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import exact_copies as exact
-from starmart.llm import language, leaks, main_text, mixing, secrets, sharding
+from starmart.llm import language, leaks, main_text, mixing, secrets, sharding, url_filter
 from starmart.llm.common import read_table, stored, word_count
 from starmart.llm.near_copies import near_copy_groups
 
@@ -66,3 +66,17 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, source_dir, "pages")
     return main_text.extract(pages, main_text.fit(pages))
+
+
+#: Verdicts for whole domains and parts of them.
+URL_RULES = (
+    url_filter.UrlRule("block", "net", "/"),
+    url_filter.UrlRule("allow", "example.net", "/en/"),
+    url_filter.UrlRule("block", "example.com", "/de/"),
+    url_filter.UrlRule("allow", "org", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to keep or block the address of every page."""
+    return url_filter.judge(read_table(spark, source_dir, "pages"), URL_RULES)
