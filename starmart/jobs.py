@@ -635,14 +635,12 @@ def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_delivery(lines, heads)
 
 
-def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
-    """Monthly units per part for the next three months from the line history."""
+def demand_forecast(spark: SparkSession, source_dir: str, start: str = "2001-01-01", horizon: int = 3) -> DataFrame:
+    """Monthly units of every part for three months from ``start``, from the line history before it."""
     from starmart.plans.models import demand_forecast as forecast
     from starmart.operators.latest import latest_lines
     src = Source(spark, source_dir)
-    parts = src.parts.select("p_partkey").distinct()
-    lines = latest_lines(src.order_lines).join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
-    return forecast(lines, horizon)
+    return forecast(latest_lines(src.order_lines), src.parts, start, horizon)
 
 
 # -- single operators of the warehouse ----------------------------------------

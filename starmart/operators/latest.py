@@ -1,7 +1,7 @@
 """Latest version per key.
 
 Rows of a key are ranked by a list of ordering columns, greatest first, and
-the top row wins.  The operator is a hash aggregate of ``max(struct(...))``:
+the top row wins.  The operator is an aggregate of ``max(struct(...))``:
 each task keeps one candidate per key before the shuffle (map-side combine),
 so neither a hot key nor many copies put all of a key's rows in one sort.
 Struct comparison puts null below any value, which gives "nulls last" for
@@ -32,6 +32,17 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     )
 
 
+def latest_values(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``latest_by`` for tables in which rows that tie on ``order`` are copies.
+
+    Each column is an aggregate of its own, so the columns that a query does
+    not use are neither read nor shuffled.
+    """
+    rank = F.struct(*order)
+    return (df.groupBy(*keys).agg(*[F.max_by(c, rank).alias(c) for c in df.columns if c not in keys])
+            .select(*df.columns))
+
+
 # Ranking rules of the staged order tables: latest arrival first, then the
 # tie-breaks that make the winner independent of file order.
 HEADER_KEY = ("o_orderkey",)
@@ -42,9 +53,9 @@ LINE_ORDER = ("l_loaded_at", "l_quantity", "l_extendedprice", "l_discount")
 
 def latest_headers(order_headers: DataFrame) -> DataFrame:
     """Latest version of each order header."""
-    return latest_by(order_headers, HEADER_KEY, HEADER_ORDER)
+    return latest_values(order_headers, HEADER_KEY, HEADER_ORDER)
 
 
 def latest_lines(order_lines: DataFrame) -> DataFrame:
     """Latest version of each order line; corrections replace earlier versions."""
-    return latest_by(order_lines, LINE_KEY, LINE_ORDER)
+    return latest_values(order_lines, LINE_KEY, LINE_ORDER)

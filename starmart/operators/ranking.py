@@ -28,6 +28,8 @@ def _sliced(values: DataFrame, slices: int | None) -> DataFrame:
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     d = values.select(F.col("_v").cast("double").alias("_d"))
     cuts = d.approxQuantile("_d", [i / n for i in range(1, n)], 1.0 / (4 * n)) if n > 1 else []
+    if not cuts:
+        return values.withColumn("_pid", F.lit(0))
     # At most n - 1 boundaries: a bounded list on the driver.
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     keyed = values.withColumn("_d", F.col("_v").cast("double"))
@@ -53,7 +55,7 @@ def count_before(df: DataFrame, value: str | Column, groups: Sequence[str] = (),
     ensure_checkpoint_dir(counts.sparkSession, default_root(counts.sparkSession))
     ranged = _sliced(counts.checkpoint(eager=True), partitions)
     slice_totals = ranged.groupBy(*groups, "_pid").agg(F.sum("_n").alias("_slice"))
-    # Offsets of each slice within its group: at most partitions x groups rows.
+    # Offsets of each slice within its group.
     offsets = slice_totals.withColumn(
         "_offset",
         F.sum("_slice").over(Window.partitionBy(*groups).orderBy("_pid")
@@ -62,7 +64,7 @@ def count_before(df: DataFrame, value: str | Column, groups: Sequence[str] = (),
     within = Window.partitionBy(*groups, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_n").over(within), F.lit(0)))
     ranks = (
-        local.join(F.broadcast(offsets), [*groups, "_pid"])
+        local.join(offsets, [*groups, "_pid"])
         .select(*groups, "_v", (F.col("_offset") + F.col("_local")).alias("_before"), F.col("_n").alias("_ties"))
     )
     return keyed.join(ranks, [*groups, "_v"], "left").drop("_v")

@@ -48,15 +48,23 @@ def catch_up(spark: SparkSession, source_dir: str, warehouse_dir: str, dims=("cu
     ensure_checkpoint_dir(spark, warehouse_dir)
     src = Source(spark, source_dir)
     marker = f"history_progress_{'_'.join(dims)}"
-    done = (wh.read_marker(marker) or {}).get("last_run", -1)
+    progress = wh.read_marker(marker) or {}
+    done = progress.get("last_run", -1)
     states = {d: s.checkpoint(eager=True) for d, s in all_states(src, first_run, runs).items() if d in dims}
     first = done + 1
     while first < runs:
         last = min(first + span - 1, runs - 1)
-        def one(d: str, first: int = first, last: int = last) -> DataFrame:
+        # The versions that the span starts from are fixed before it writes, so
+        # a restart after a stop between its writes starts from the same ones.
+        if "pins" not in progress:
+            progress = {"last_run": first - 1, "pins": {d: wh.current_version("snapshots", snapshot_name(SPECS[d])) for d in dims}}
+            wh.write_marker(marker, progress)
+        pins = progress["pins"]
+
+        def one(d: str, first: int = first, last: int = last, pins: dict = pins) -> DataFrame:
             spec = SPECS[d]
             name = snapshot_name(spec)
-            before = wh.read("snapshots", name) if wh.exists("snapshots", name) else None
+            before = None if pins[d] is None else wh.read_version("snapshots", name, pins[d])
             after = hist.apply_runs(states[d], spec, before, first, last)
             wh.write(after, "snapshots", name)
             return hist.counts_after_runs(wh.read("snapshots", name), spec.key, first_run, first, last, d)
@@ -67,7 +75,8 @@ def catch_up(spark: SparkSession, source_dir: str, warehouse_dir: str, dims=("cu
         previous = wh.read("audit", REPORT) if wh.exists("audit", REPORT) else None
         report = span_report if previous is None else previous.where(F.col("run") < first).unionByName(span_report)
         wh.write(report, "audit", REPORT)
-        wh.write_marker(marker, {"last_run": last})
+        progress = {"last_run": last}
+        wh.write_marker(marker, progress)
         first = last + 1
     wh.release_all_superseded()
     report = wh.read("audit", REPORT)

@@ -87,16 +87,14 @@ def archive_raw(spark: SparkSession, archive_dir: str, tables: dict[str, tuple[D
     table is written under ``<archive_dir>/<table>/load_date=<date>`` with
     dynamic partition overwrite, so archiving the same rows again rewrites
     their dates instead of adding copies.  Rows are clustered by load date
-    before the write so each date is written by one task.  Returns the rows
-    per table and load date, counted while they are written.
+    before the write, and large dates are split over several tasks.  Returns
+    the rows per table and load date.
     """
     parts = []
     for name, (df, loaded_at) in tables.items():
         path = f"{archive_dir.rstrip('/')}/{name}"
         dated = df.withColumn("load_date", utc_date(loaded_at))
-        obs = Observation(f"archive_{name}")
-        (dated.observe(obs, F.count(F.lit(1)).alias("rows"))
-         .repartition("load_date")
+        (dated.hint("rebalance", "load_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_date").parquet(path))
         parts.append(dated.groupBy("load_date").agg(F.count("*").alias("row_count")).select(

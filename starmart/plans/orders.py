@@ -208,23 +208,15 @@ def order_size_distribution(headers: DataFrame) -> DataFrame:
 
 # -- approximate and sampled -------------------------------------------------
 
-def approx_distinct_customers(headers: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers(headers: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct ordering customers per order month (copies included).
 
-    A HyperLogLog++ sketch per month; months whose estimate is small are
-    recounted exactly, so small counts are exact.
+    One HyperLogLog sketch of ``2 ** lg_k`` buckets per month, in one pass.
+    Small months are counted exactly, as the sketch keeps few values as they are.
     """
-    dated = headers.where(F.col("o_orderdate").isNotNull()).select(
-        F.trunc("o_orderdate", "month").alias("order_month"), "o_custkey")
-    est = dated.groupBy("order_month").agg(F.approx_count_distinct("o_custkey", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("order_month")
-    # At most one row per month: a bounded broadcast.
-    exact = (
-        dated.join(F.broadcast(small), "order_month", "left_semi")
-        .groupBy("order_month").agg(F.count_distinct("o_custkey").alias("exact"))
-    )
-    return est.join(exact, "order_month", "left").select(
-        "order_month", F.coalesce("exact", "est").cast("bigint").alias("customers"))
+    return (headers.where(F.col("o_orderdate").isNotNull())
+            .groupBy(F.trunc("o_orderdate", "month").alias("order_month"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("o_custkey", lg_k)).cast("bigint").alias("customers")))
 
 
 def approx_order_value_quantiles(headers: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -361,16 +353,14 @@ def line_header_reconciliation(headers: DataFrame, lines: DataFrame, tolerance:
 def order_backlog(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Open and partly filled orders (status ``O`` or ``P``) per order month.
 
-    Counts the orders, their billed total, and their lines with the lines
-    already shipped by the latest ship date seen in the line history.
+    Counts the orders, their billed total, and their lines with those already
+    shipped (line status ``F``).  The feeds write some statuses in lower case.
     """
-    open_orders = headers.where(F.col("o_orderstatus").isin("O", "P") & F.col("o_orderdate").isNotNull()).select(
-        "o_orderkey", F.trunc("o_orderdate", "month").alias("order_month"), "o_orderstatus", "o_totalprice")
-    # One value: the latest ship date in the history, taken as a literal.
-    as_of = lines.agg(F.max("l_shipdate")).first()[0]
+    status = F.upper("o_orderstatus")
+    open_orders = headers.where(status.isin("O", "P") & F.col("o_orderdate").isNotNull()).select(
+        "o_orderkey", F.trunc("o_orderdate", "month").alias("order_month"), status.alias("o_orderstatus"), "o_totalprice")
     per_order = lines.groupBy("l_orderkey").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.col("l_shipdate") <= F.lit(as_of)).alias("n_shipped") if as_of else F.lit(0).alias("n_shipped"))
+        F.count("*").alias("n_lines"), F.count_if(F.upper("l_linestatus") == "F").alias("n_shipped"))
     return (
         open_orders.join(per_order, F.col("o_orderkey") == F.col("l_orderkey"), "left")
         .groupBy("order_month", "o_orderstatus")
@@ -396,18 +386,19 @@ def customer_churn(headers: DataFrame, factor: float = 2.0) -> DataFrame:
     The usual gap is the mean gap between consecutive orders,
     ``(last - first) / (orders - 1)``, so it needs no ordering of a customer's
     orders; "now" is the latest order date of the history.  Customers with a
-    single dated order have no gap and are not scored.
+    single dated order have no gap and are left out, and so is the placeholder
+    date 1900-01-01.
     """
-    dated = headers.where(F.col("o_orderdate").isNotNull())
+    dated = headers.where(F.col("o_orderdate") > F.lit("1900-01-01").cast("date"))
     # One value: the latest order date, taken as a literal.
     now = dated.agg(F.max("o_orderdate")).first()[0]
     per = dated.groupBy("o_custkey").agg(
         F.count("*").alias("orders"), F.min("o_orderdate").alias("first_order"),
         F.max("o_orderdate").alias("last_order")).where(F.col("orders") >= 2)
     gap = F.datediff("last_order", "first_order").cast("double") / (F.col("orders") - 1).cast("double")
-    since = F.datediff(F.lit(now), F.col("last_order")).cast("int")
-    return per.select("o_custkey", "orders", "first_order", "last_order", gap.alias("mean_gap_days"),
-                      since.alias("days_since_last"), (since > F.lit(factor) * gap).alias("at_risk"))
+    since = F.datediff(F.lit(now).cast("date"), F.col("last_order")).cast("int")
+    return per.where(since > F.lit(factor) * gap).select(
+        "o_custkey", "orders", "first_order", "last_order", gap.alias("mean_gap_days"), since.alias("days_since_last"))
 
 
 def supplier_transit_trend(lines: DataFrame) -> DataFrame:

@@ -46,6 +46,8 @@ def profile(name: str, df: DataFrame) -> DataFrame:
     distinct count covers them all; the text form of each type is one-to-one,
     so distinct texts are distinct values.
     """
+    # Two instants in the hour that a clock change repeats read the same as text.
+    df = df.withColumns({c: F.unix_micros(c) for c, kind in df.dtypes if kind == "timestamp"})
     cols = df.columns
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols

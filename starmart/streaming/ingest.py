@@ -27,12 +27,12 @@ from starmart.sources.layers import Warehouse
 
 def drops(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """A streaming read of a table's file drops in ``folder``."""
-    pattern = f"{{{table}.parquet,{table}-*.parquet}}"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    # A drop is a file or, as Spark writes it, a folder of files.
+    pattern = f"{folder.rstrip('/')}/{{{table}.parquet,{table}-*.parquet}}"
+    schema = spark.read.parquet(pattern).schema
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(pattern))
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import scd2
@@ -162,3 +163,28 @@ def test_history_as_of_shows_the_last_run_before_the_instant(spark, sf001):
     # Every key in that run's dimension shows its tracked values; keys that left keep their last version.
     assert all(got[k] == v for k, v in want.items())
     assert set(want) <= set(got)
+
+
+@pytest.mark.parametrize("dim", ["customer", "supplier", "product"])
+def test_catchup_stopped_between_its_writes_applies_no_run_twice(spark, sf0001, monkeypatch, dim):
+    import tempfile
+
+    from starmart.plans import catchup
+    from starmart.sources.layers import Warehouse
+    root, name = tempfile.mkdtemp(prefix="wh-"), f"dim_{dim}_snapshot"
+    write = Warehouse.write
+
+    def stops_at_report(self, df, layer, *args, **kwargs):
+        if layer == "audit":
+            raise RuntimeError("stopped")
+        return write(self, df, layer, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "write", stops_at_report)
+    with pytest.raises(RuntimeError, match="stopped"):
+        catchup.catch_up(spark, sf0001, root, dims=(dim,), runs=30, span=30)
+    monkeypatch.undo()
+    catchup.catch_up(spark, sf0001, root, dims=(dim,), runs=30, span=30)
+    whole = tempfile.mkdtemp(prefix="wh-")
+    catchup.catch_up(spark, sf0001, whole, dims=(dim,), runs=30, span=30)
+    got, expected = (rows_of_spark(Warehouse(spark, r).read("snapshots", name)) for r in (root, whole))
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

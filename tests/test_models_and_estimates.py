@@ -91,9 +91,8 @@ def test_demand_forecast_matches_a_direct_least_squares_fit(spark, sf001):
     lines = latest_lines(Source(spark, sf001).order_lines)
     monthly = {r.m: float(r.u) for r in lines.where(F.col("l_partkey") == 1).groupBy(
         F.trunc("l_shipdate", "month").alias("m")).agg(F.sum("l_quantity").alias("u")).collect()}
-    last = lines.agg(F.max(F.trunc("l_shipdate", "month"))).first()[0]
     months = []
-    y, m = last.year, last.month
+    y, m = 2000, 12
     for _ in range(12):
         months.append((y, m))
         y, m = (y - 1, 12) if m == 1 else (y, m - 1)
@@ -102,3 +101,12 @@ def test_demand_forecast_matches_a_direct_least_squares_fit(spark, sf001):
     slope, intercept = np.polyfit(np.arange(12), ys, 1)
     for h, r in enumerate(fc, start=1):
         assert r.units_forecast == pytest.approx(max(0.0, intercept + slope * (11 + h)), rel=1e-9, abs=1e-9)
+
+
+def test_demand_forecast_covers_every_part_and_held_out_months(spark, sf001):
+    src = Source(spark, sf001)
+    fc = jobs.demand_forecast(spark, sf001, start="2000-10-01")
+    assert fc.count() == 3 * src.parts.select("p_partkey").distinct().count()
+    held_out = latest_lines(src.order_lines).where("l_shipdate between '2000-10-01' and '2000-12-31'")
+    sold = float(held_out.agg(F.sum("l_quantity")).first()[0])
+    assert fc.agg(F.sum("units_forecast")).first()[0] == pytest.approx(sold, rel=0.35)
