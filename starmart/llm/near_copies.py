@@ -176,10 +176,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for t in rows["text"]:
-                shingles = shingle_set(t, width)
-                if len(keys := sketch_words(shingles, percent)):
-                    yield pd.DataFrame({"key": keys, "node": _set_id(shingles)})
+            sets = [shingle_set(t, width) for t in rows["text"]]
+            keys = [sketch_words(s, percent) for s in sets]
+            nodes = np.repeat(np.array([_set_id(s) for s in sets], np.int64), [len(k) for k in keys])
+            yield pd.DataFrame({"key": np.concatenate(keys), "node": nodes})
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
