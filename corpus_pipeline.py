@@ -18,15 +18,14 @@ from starmart.llm.common import read_table, shared_folder, word_count
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep documents written in some language; a text without a letter is in none."""
-    model = language.fit(docs)
-    return (docs.withColumn("_found", language.language_of(F.col("text"), model))
-            .where(F.col("_found.lang_pred") != language.UNKNOWN).drop("_found"))
+    found = language.language_of(F.col("text"), language.fit(docs))
+    return docs.where(found["lang_pred"] != language.UNKNOWN)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = near_copies.near_copy_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies, and any without an id."""
+    copies = near_copies.near_copy_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def test_verdicts(spark):
     rows = [(1, "http://A.Example.NET/en/1?x=/de/", "allow", "example.net/en/"), (2, "https://example.net/de/", "block", "net/"),
             (3, "https://notnet/en/", "allow", None), (4, "https://www.cheappills.com/en/1", "block", None),
             (5, "https://my-free-bets.org#top", "block", None), (6, None, "allow", None), (7, "no address", "allow", None),
-            (8, "https://citylibrary.org/news", "allow", None), (8, "https://" + "x" * 3000, "allow", None), (None, "ftp://q.net/a://b.c/", "block", "net/")]
+            (8, "https://citylibrary.org/news", "allow", None), (8, "https://" + "q" * 3000, "allow", None), (None, "ftp://q.net/a://b.c/", "block", "net/")]
     pages = spark.createDataFrame([(i, u, "<title>Cheap pills, free bets</title>") for i, u, _, _ in rows],
                                   "page_id long, url string, html string").selectExpr("*", "1 as host", "2 as word")
     got = judge(pages, RULES).collect()
