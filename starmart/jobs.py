@@ -524,16 +524,23 @@ def source_validation(spark: SparkSession, source_dir: str, warehouse_dir=None)
     return wh.replace(quarantine, "quarantine", "order_lines")
 
 
-def mart_sql(spark: SparkSession, source_dir: str, query: str | None = None, run_ts=None) -> DataFrame:
-    """Run analyst SQL over the marts registered as temporary views under their names.
+def mart_sql(spark: SparkSession, source_dir: str, query: str | None = None, run_ts=None, warehouse_dir=None) -> DataFrame:
+    """Run analyst SQL over the finished marts, registered as temporary views under their names.
 
-    Without a query, lists each mart with its row count.
+    The marts are the stored tables of ``warehouse_dir``; where it has none
+    yet, they are built and stored first.  Without a query, lists each mart
+    with its row count.
     """
-    m = marts_for(spark, source_dir, run_ts)
-    for name, df in m.all().items():
+    from starmart.plans.refresh import MART_ORDER
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    if all(wh.exists("final", name) for name in MART_ORDER):
+        stored = {name: wh.read("final", name) for name in MART_ORDER}
+    else:
+        _, stored = _written_marts(spark, source_dir, run_ts, wh.root)
+    for name, df in stored.items():
         df.createOrReplaceTempView(name)
     if query is None:
-        query = " union all ".join(f"select '{n}' as table_name, count(*) as row_count from {n}" for n in m.all())
+        query = " union all ".join(f"select '{n}' as table_name, count(*) as row_count from {n}" for n in stored)
     return spark.sql(query)
 
 

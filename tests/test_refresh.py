@@ -58,3 +58,13 @@ def test_constraints_recorded_on_tables(spark, sf001):
     fks = [r for r in cons if r.constraint_type == "foreign_key"]
     assert all(r.referenced and "." in r.referenced for r in fks)
     assert all(r.referenced is None for r in cons if r.constraint_type != "foreign_key")
+
+
+def test_sql_over_stored_marts(spark, sf0001, tmp_path):
+    from starmart import jobs
+    root = str(tmp_path / "wh")
+    query = """select s.region, count(*) n from fct_sales_summary f join dim_customer s using (sk_customer_key)
+               group by 1 order by 1"""
+    first = jobs.mart_sql(spark, sf0001, query, warehouse_dir=root).collect()
+    # The second call reads what the first one stored, whatever the sources.
+    assert first and jobs.mart_sql(spark, "/nowhere", query, warehouse_dir=root).collect() == first
