@@ -86,7 +86,8 @@ def fit(docs: DataFrame, per_language: int = 1000, key: str = "doc_id", text: st
 
     They are the ones whose keys hash lowest, so they come from all over the
     table and are the same on every run.  Documents without a language, a key
-    or a letter teach nothing.
+    or a letter teach nothing.  The sample is small and passed over many times,
+    so it is kept in few partitions.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
@@ -97,11 +98,11 @@ def fit(docs: DataFrame, per_language: int = 1000, key: str = "doc_id", text: st
         for rows in batches:
             rows = rows[[bool(_LETTER.search(t or "")) for t in rows["text"]]]
             yield pd.DataFrame({"lang": rows["lang"], "family": rows["lang"].map(family_of),
-                                "grams": [trigram_frequencies(t) for t in rows["text"]]})
+                                "grams": pd.Series([trigram_frequencies(t) for t in rows["text"]], rows.index, object)})
 
-    rows = stored(docs.where("lang is not null").join(chosen, "key", "left_semi").select("lang", "text")
+    rows = stored(docs.where("lang is not null").join(F.broadcast(chosen), "key", "left_semi").select("lang", "text")
                   .mapInPandas(features, "lang string, family string, grams array<double>")
-                  .select("lang", "family", array_to_vector("grams").alias("features")))
+                  .select("lang", "family", array_to_vector("grams").alias("features")).repartition(8))
     members: dict[str, list[str]] = {}
     for (language,) in sorted(rows.select("lang").distinct().collect()):
         members.setdefault(family_of(language), []).append(language)
