@@ -109,7 +109,7 @@ def fit(pages: DataFrame, most_pages: int = 2000, key: str = "page_id", page: st
                         seen[tag or WORD, inside] += 1 if tag else len(text.split())
             yield pd.DataFrame([(k, i, n) for (k, i), n in seen.items()], columns=["kind", "inside", "n"])
 
-    counted = (marked.join(chosen, "key", "left_semi").mapInPandas(count, "kind string, inside boolean, n long")
+    counted = (marked.join(F.broadcast(chosen), "key", "left_semi").mapInPandas(count, "kind string, inside boolean, n long")
                .groupBy("kind").agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("within"), F.sum("n").alias("n"))
                .orderBy(F.desc("n"), "kind").limit(500).collect())
     odds = {r.kind: math.log((r.within + 0.5) / (r.n - r.within + 0.5)) for r in counted}
