@@ -26,12 +26,18 @@ def default_root(spark: SparkSession) -> str:
     """Shared folder for warehouse runs.
 
     ``spark.starmart.warehouse.dir`` if set, else ``starmart`` under the
-    session's ``spark.sql.warehouse.dir`` (shared storage on a cluster).
+    session's ``spark.sql.warehouse.dir``.  Spark puts that in the working
+    folder if nobody sets it; where the cluster's file system is another than
+    the local one, the user's home folder there is taken instead.
     """
     root = spark.conf.get(DEFAULT_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/starmart"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+    if warehouse.startswith("file:") and files.getScheme() != "file":
+        warehouse = str(files.getHomeDirectory())
+    return f"{warehouse}/starmart"
 
 
 def fresh_root(spark: SparkSession, prefix: str = "run") -> str:

@@ -31,10 +31,6 @@ NATURAL_KEYS = {
 }
 
 
-def table_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
-
-
 def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet",
                 **options: str) -> DataFrame:
     """Full scan of one raw table by its logical name.
