@@ -19,7 +19,7 @@ So a group of any size costs a few comparisons per document, not one per pair, a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -67,6 +67,12 @@ def sketch_words(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """1024 bits, each the parity of the shingles hashed to it; a differing shingle flips one at most."""
+    parity = np.bincount((shingles >> _U(54)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.int64)
+
+
 def _set_id(shingles: np.ndarray) -> int:
     """A 64-bit id of a set; null-like sets without shingles are 0."""
     return int(mixed(shingles).sum(dtype=_U).astype(np.int64)) if len(shingles) else 0
@@ -75,12 +81,15 @@ def _set_id(shingles: np.ndarray) -> int:
 def _compare(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     """Whether each set is linked with its leader, and which shingles it has more and less."""
     for rows in batches:
-        linked, more, less = [], [], []
-        for a, b in zip(rows["own"], rows["led_by"]):
+        linked, more, less, none = [], [], [], np.zeros(0, np.int64)
+        for a, b, led in zip(rows["own"], rows["led_by"], rows["led"]):
             a, b = np.frombuffer(a, _U), np.frombuffer(b, _U)
-            more.append(np.setdiff1d(a, b, assume_unique=True).view(np.int64))
-            less.append(np.setdiff1d(b, a, assume_unique=True).view(np.int64))
-            linked.append(100 * (len(a) - len(more[-1])) >= percent * (len(b) + len(more[-1])))
+            extra = np.setdiff1d(a, b, assume_unique=True)
+            linked.append(100 * (len(a) - len(extra)) >= percent * (len(b) + len(extra)))
+            more.append(extra.view(np.int64) if led else none)
+            # What a set lacks matters only to one that has little beyond its leader (see _meet_again).
+            near = 100 * (100 * len(a) - (100 + percent) * len(extra)) >= percent * percent * len(a)
+            less.append(np.setdiff1d(b, a, assume_unique=True).view(np.int64) if led and near else none)
         yield pd.DataFrame({"node": rows["node"], "leader": rows["leader"], "rank": rows["rank"],
                             "led": rows["led"], "size": rows["own"].str.len() // 8, "linked": linked, "more": more, "less": less})
 
@@ -122,7 +131,28 @@ def _meet_again(compared: DataFrame, percent: int) -> DataFrame:
             .where("n > 1 and not all").select("key", "node", "rank"))
 
 
-def _links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def _pairs(met: DataFrame, sketches: DataFrame, few: int, percent: int) -> DataFrame:
+    """The sets to compare: each with the leader where many meet, and with each other where few do.
+
+    Two of the latter whose parity bits differ in more places than linked sets
+    can differ in shingles are passed over.
+    """
+    on_key = Window.partitionBy("key")
+    met = (met.withColumn("crowd", F.count("*").over(on_key))
+           .withColumn("top", F.max(F.struct("rank", "node")).over(on_key)))
+    led = met.where(F.col("crowd") > few).select("node", "rank", F.col("top.node").alias("leader"), F.lit(True).alias("led"))
+    each = met.where(F.col("crowd") <= few)
+    paired = (each.join(each.select("key", F.col("node").alias("leader")), "key").where("node < leader")
+              .select("node", "rank", "leader").distinct()
+              .join(sketches.select("node", "size", "bits"), "node")
+              .join(sketches.select(F.col("node").alias("leader"), F.col("size").alias("size_2"), F.col("bits").alias("bits_2")), "leader"))
+    apart = F.aggregate(F.zip_with("bits", "bits_2", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
+    close = paired.where((100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_2")))
+    return (led.where("node != leader").union(close.select("node", "rank", "leader", F.lit(False).alias("led")))
+            .groupBy("node", "rank", "leader").agg(F.bool_or("led").alias("led")))
+
+
+def _links(met: DataFrame, sketches: DataFrame, gather: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """Links (a, b) that connect whatever the sets that met connect.
 
     ``met`` has a row per key and set on it (key, node, rank); the rank is
@@ -131,17 +161,11 @@ def _links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     a key that stays full round after round would cost as many comparisons
     under one leader after another, in far more rounds.
     """
-    found, few = None, 8
+    found, few, sets = None, 8, None
     while not met.isEmpty():
-        on_key = Window.partitionBy("key")
-        met = (met.withColumn("crowd", F.count("*").over(on_key))
-               .withColumn("top", F.max(F.struct("rank", "node")).over(on_key)))
-        led = met.where(F.col("crowd") > few).select("node", "rank", F.col("top.node").alias("leader"), F.lit(True).alias("led"))
-        each = met.where(F.col("crowd") <= few)
-        other = each.select("key", F.col("node").alias("leader"))
-        paired = each.join(other, "key").where("node < leader").select("node", "rank", "leader", F.lit(False).alias("led"))
-        pairs = (led.where("node != leader").union(paired)
-                 .groupBy("node", "rank", "leader").agg(F.bool_or("led").alias("led")))
+        pairs = stored(_pairs(met, sketches, few, percent))
+        if sets is None:  # later rounds compare only sets of the first
+            sets = gather(pairs.select("node").union(pairs.select("leader")).distinct())
         sides = (pairs.join(sets.select("node", F.col("shingles").alias("own")), "node")
                  .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("led_by")), "leader"))
         compared = stored(sides.mapInPandas(
@@ -172,7 +196,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
         for rows in batches:
             sets = [shingle_set(t, width) for t in rows["text"]]
             yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
-                                "node": [_set_id(s) for s in sets]})
+                                "node": [_set_id(s) for s in sets], "bits": [parity_bits(s) for s in sets]})
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -186,7 +210,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
             sets = [shingle_set(t, width) for t in rows["text"]]
             yield pd.DataFrame({"node": [_set_id(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
-    measured = stored(docs.mapInPandas(measure, "doc_id long, n_shingles long, node long"))
+    measured = stored(docs.mapInPandas(measure, "doc_id long, n_shingles long, node long, bits array<long>"))
     on_key = Window.partitionBy("key")
     met = stored(docs.select("text").mapInPandas(sketch, "key long, node long")
                  .withColumn("lowest", F.min("node").over(on_key)).withColumn("highest", F.max("node").over(on_key))
@@ -195,10 +219,15 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
     crowd = met.groupBy("key").agg(F.count("*").alias("crowd"))
     ranks = met.join(crowd, "key").groupBy("node").agg(F.sum("crowd").alias("rank"))
     firsts = measured.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    wanted = firsts.join(ranks, "node", "left_semi").select(F.col("first_id").alias("doc_id"))
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").select("text")
-                  .mapInPandas(gather, "node long, shingles binary").dropDuplicates(["node"]))
-    links = _links(met.join(ranks, "node").select("key", "node", "rank"), sets, percent)
+    sketches = stored(measured.join(ranks, "node", "left_semi").groupBy("node")
+                      .agg(F.any_value("n_shingles").alias("size"), F.any_value("bits").alias("bits")))
+
+    def gather_sets(nodes: DataFrame) -> DataFrame:
+        wanted = firsts.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id"))
+        return stored(docs.join(wanted, "doc_id", "left_semi").select("text")
+                      .mapInPandas(gather, "node long, shingles binary").dropDuplicates(["node"]))
+
+    links = _links(met.join(ranks, "node").select("key", "node", "rank"), sketches, gather_sets, percent)
     if links is None:
         groups = firsts.select("node", F.col("first_id").alias("component_id"))
     else:
