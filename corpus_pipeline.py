@@ -17,8 +17,14 @@ from starmart.llm.common import read_table, shared_folder, word_count
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep documents written in some language; a text without a letter is in none."""
-    found = language.language_of(F.col("text"), language.fit(docs))
+    """Keep documents written in some language; a text without a letter is in none.
+
+    Where no document names its language, there is none to tell, and every text with a letter stays.
+    """
+    model = language.fit(docs)
+    if not model.members:
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.language_of(F.col("text"), model)
     return docs.where(found["lang_pred"] != language.UNKNOWN)
 
 

@@ -85,11 +85,11 @@ def fit(docs: DataFrame, per_language: int = 1000, key: str = "doc_id", text: st
     """Learn from at most ``per_language`` documents of each language.
 
     They are the ones whose keys hash lowest, so they come from all over the
-    table and are the same on every run.  Documents without a language, a key
-    or a letter teach nothing.  The sample is small and passed over many times,
+    table and are the same on every run.  Documents without a language (``und``
+    names none), a key or a letter teach nothing.  The sample is small and passed over many times,
     so it is kept in few partitions.
     """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.nullif(F.col(lang), F.lit(UNKNOWN)).alias("lang"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
     chosen = (docs.where("key is not null and lang is not null").select("key", "lang")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("key"))
@@ -123,7 +123,10 @@ def _decide(grams: np.ndarray, machines: list[Machine], classes: list[str]) -> t
 
 
 def predict(text: str | None, model: LanguageModel) -> tuple[str, float]:
-    """The language of a text and a confidence from 0 to 1; ``und`` and 0 if it has no letter."""
+    """The language of a text and a confidence from 0 to 1.
+
+    They are ``und`` and 0 if it has no letter, or if the model knows no language.
+    """
     if not model.members or not _LETTER.search(text or ""):
         return UNKNOWN, 0.0
     grams = trigram_frequencies(text)
@@ -132,6 +135,14 @@ def predict(text: str | None, model: LanguageModel) -> tuple[str, float]:
     return language, float(sure * surer)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, and so is in some language."""
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(_LETTER.search(t or "")) for t in texts], dtype=bool)
+    return found(text)
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """``predict`` as a column: a struct of lang_pred and score."""
     @F.pandas_udf("lang_pred string, score double")

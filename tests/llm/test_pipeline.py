@@ -7,6 +7,14 @@ import corpus_pipeline
 VOCABULARY = [a + b + c for a in "abcdef" for b in "klmnop" for c in "uvwxyz"]
 
 
+def test_documents_without_languages_stay(spark):
+    rows = [(1, "some words", None), (2, "other words", "und"), (3, "12 34 !", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for labelled in (docs, docs.where("lang is null")):
+        kept = corpus_pipeline.identify_language(spark, labelled, "")
+        assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in labelled.collect()} - {3, 4}
+
+
 def test_stages(spark, tmp_path):
     words = lambda k, n: " ".join(random.Random(k).choices(VOCABULARY, k=n))
     item = "one two three four five six seven eight nine ten eleven twelve"
