@@ -33,3 +33,11 @@ def test_planted_items(spark):
     assert rows.limit(0).count() == 0
     empty = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), empty).count() == 0
+
+
+def test_own_part_of_items_with_a_common_template(spark):
+    template = " ".join(f"t{k}" for k in range(40))
+    own = {i: " ".join(f"i{i}w{k}" for k in range(44)) for i in range(60)}
+    benchmark = spark.createDataFrame([(i, f"{template} {text}") for i, text in own.items()], "item_id long, text string")
+    docs = spark.createDataFrame([*own.items(), (99, template)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(i, i) for i in own}
