@@ -27,30 +27,40 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 _BYTE = mixed(np.arange(1, 257, dtype=_U))
 _BYTE[65:91] = _BYTE[97:123]
-_POWERS = np.concatenate([np.ones(1, _U), np.full(2 * _PIECE, _STEP, _U)]).cumprod(dtype=_U)
-_BACK = np.concatenate([np.ones(1, _U), np.full(2 * _PIECE, pow(_STEP, -1, 1 << 64), _U)]).cumprod(dtype=_U)
+_POWERS = np.concatenate([np.ones(1, _U), np.full(_PIECE, _STEP, _U)]).cumprod(dtype=_U)
+_BACK = np.concatenate([np.ones(1, _U), np.full(_PIECE, pow(_STEP, -1, 1 << 64), _U)]).cumprod(dtype=_U)
 _PLACE = mixed(np.arange(1001, 1065, dtype=_U)) | _U(1)
 
 
-def _piece_hashes(data: np.ndarray) -> np.ndarray:
+def _piece_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The polynomial of each word in a piece, and where the words start and end."""
     space = np.concatenate([[True], _SPACE[data], [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
     start, end = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, _U), (_BYTE[data] * _POWERS[:len(data)]).cumsum(dtype=_U)])
-    return mixed((sums[end] - sums[start]) * _BACK[start])
+    return (sums[end] - sums[start]) * _BACK[start], start, end
 
 
 def word_hashes(text: str | None) -> np.ndarray:
     """The hash of each word of a text, in order."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    found, at = [], 0
-    while len(data) - at > 2 * _PIECE:
-        gaps = np.flatnonzero(_SPACE[data[at + _PIECE:at + 2 * _PIECE]])
-        if not len(gaps):  # a word longer than a piece: its parts count as words
-            gaps = [_PIECE - 1]
-        found.append(_piece_hashes(data[at:at + _PIECE + gaps[0] + 1]))
-        at += _PIECE + int(gaps[0]) + 1
-    return np.concatenate([*found, _piece_hashes(data[at:])])
+    found, cut, length = [], np.zeros(0, _U), 0  # the word that the last piece cut, as far as it was read
+    for at in range(0, len(data), _PIECE):
+        piece = data[at:at + _PIECE]
+        sums, start, end = _piece_sums(piece)
+        if length and len(start) and start[0] == 0:
+            sums[:1] = cut + sums[:1] * _U(pow(_STEP, length, 1 << 64))
+        else:
+            found.append(cut)
+            length = 0
+        cut = sums[:0]
+        if len(end) and end[-1] == len(piece):
+            length = int(end[-1] - start[-1]) + (length if len(sums) == 1 else 0)
+            sums, cut = sums[:-1], sums[-1:]
+        else:
+            length = 0
+        found.append(sums)
+    return mixed(np.concatenate([*found, cut]))
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:

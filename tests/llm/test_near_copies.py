@@ -53,6 +53,16 @@ def test_odd_rows(spark):
     assert near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_words_of_any_length_are_one_word():
+    long = "q7" * (3 << 19)
+    assert len(shingle_set(long + " a b c", 3)) == 2
+    for before in ("", "a ", "a " * 400_000, "a" * ((1 << 20) - 1) + " ", "a" * (1 << 20) + " "):
+        words = word_hashes(before + long + " end")
+        assert len(words) == len(before.split()) + 2
+        assert np.array_equal(words[-2:], word_hashes(long + " end"))
+    assert len({int(word_hashes(long + x)[0]) for x in ("", "a", "b")}) == 3
+
+
 def test_long_texts_hash_like_their_parts():
     words = [f"word{k}é" for k in range(400_000)]
     whole = word_hashes("  " + "\n".join(words) + " ")
