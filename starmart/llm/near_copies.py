@@ -212,7 +212,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
 
     measured = stored(docs.mapInPandas(measure, "doc_id long, n_shingles long, node long, bits array<long>"))
     on_key = Window.partitionBy("key")
-    met = stored(docs.select("text").mapInPandas(sketch, "key long, node long")
+    # Rows without an id link nothing, so their texts must not lead others.
+    met = stored(docs.where("doc_id is not null").select("text").mapInPandas(sketch, "key long, node long")
                  .withColumn("lowest", F.min("node").over(on_key)).withColumn("highest", F.max("node").over(on_key))
                  .where("lowest != highest").select("key", "node").distinct())
     # A set that meets many others on many words is central to its group and leads it.

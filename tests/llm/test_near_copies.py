@@ -53,6 +53,15 @@ def test_odd_rows(spark):
     assert near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_without_an_id_part_no_group(spark):
+    base = [f"w{k}" for k in range(60)]
+    near = [" ".join([*base[:k], "x", *base[k + 1:]]) for k in range(2, 58)]
+    rows = [(k, t) for k, t in enumerate(near)]
+    with_center = spark.createDataFrame([*rows, *[(None, " ".join(base))] * 3], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_copy_groups(with_center, 3, 85).where("doc_id is not null").collect()}
+    assert got == {i: c for i, (_, c) in _groups(rows, 3, 85).items()}
+
+
 def test_words_of_any_length_are_one_word():
     long = "q7" * (3 << 19)
     assert len(shingle_set(long + " a b c", 3)) == 2
