@@ -179,6 +179,18 @@ def _links(met: DataFrame, sketches: DataFrame, gather: Callable[[DataFrame], Da
     return found
 
 
+def _sketch(batches: Iterator[pd.DataFrame], width: int, percent: int) -> Iterator[pd.DataFrame]:
+    """The keys of each set among a task's texts, once however many copies of a text the task has."""
+    seen: set[int] = set()
+    for rows in batches:
+        sets = {_set_id(s): s for s in (shingle_set(t, width) for t in rows["text"])}
+        new = [n for n in sets if n not in seen]
+        seen.update(new)
+        keys = [sketch_words(sets[n], percent) for n in new]
+        yield pd.DataFrame({"key": np.concatenate([np.zeros(0, np.int64), *keys]),
+                            "node": np.repeat(np.array(new, np.int64), [len(k) for k in keys])})
+
+
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
@@ -198,13 +210,6 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
             yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                                 "node": [_set_id(s) for s in sets], "bits": [parity_bits(s) for s in sets]})
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            sets = [shingle_set(t, width) for t in rows["text"]]
-            keys = [sketch_words(s, percent) for s in sets]
-            nodes = np.repeat(np.array([_set_id(s) for s in sets], np.int64), [len(k) for k in keys])
-            yield pd.DataFrame({"key": np.concatenate(keys), "node": nodes})
-
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             sets = [shingle_set(t, width) for t in rows["text"]]
@@ -213,7 +218,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
     measured = stored(docs.mapInPandas(measure, "doc_id long, n_shingles long, node long, bits array<long>"))
     on_key = Window.partitionBy("key")
     # Rows without an id link nothing, so their texts must not lead others.
-    met = stored(docs.where("doc_id is not null").select("text").mapInPandas(sketch, "key long, node long")
+    met = stored(docs.where("doc_id is not null").select("text").mapInPandas(lambda batches: _sketch(batches, width, percent), "key long, node long")
                  .withColumn("lowest", F.min("node").over(on_key)).withColumn("highest", F.max("node").over(on_key))
                  .where("lowest != highest").select("key", "node").distinct())
     # A set that meets many others on many words is central to its group and leads it.

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from starmart.llm.near_copies import near_copy_groups
+from starmart.llm.near_copies import _sketch, near_copy_groups
 from starmart.llm.shingles import shingle_set, word_hashes
 
 
@@ -62,6 +63,12 @@ def test_texts_without_an_id_part_no_group(spark):
     assert got == {i: c for i, (_, c) in _groups(rows, 3, 85).items()}
 
 
+def test_copies_are_sketched_once():
+    text = " ".join(f"w{k}" for k in range(50))
+    one, many = (pd.concat(_sketch(iter([pd.DataFrame({"text": [text] * n})] * n), 3, 90)) for n in (1, 20))
+    assert len(one) == len(many) > 0 and set(one["node"]) == set(many["node"])
+
+
 def test_words_of_any_length_are_one_word():
     long = "q7" * (3 << 19)
     assert len(shingle_set(long + " a b c", 3)) == 2
