@@ -4,7 +4,9 @@ A page is a row of words and tags.  Words score for being content and tags
 against it; the contiguous stretch with the highest sum is the content, and one
 pass finds it.  How much a word and each tag count is learned from pages that
 mark their own content with ``<article>`` or ``<main>``.  Elements that are
-never content (menus, adverts, forms, comments) are left out wherever they are.
+never content (menus, forms) are left out wherever they are.  Those that only a
+class, id or role calls an advert, comments or the like are judged apart, at a
+tenth of the score: they are the content only where the rest has next to none.
 """
 
 from __future__ import annotations
@@ -29,13 +31,20 @@ _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 CONTENT = {"article", "main"}
 #: Elements that never hold content; a header within marked content holds its title and stays.
 ASIDE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
-#: Words in a class, id or role that tell the same of any element.
+#: Names in a class, id or role that speak against any element.
 ASIDE_HINTS = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "notices", "notification", "pagination", "popup", "promo", "promotion",
     "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
 }
+#: Words that may stand beside these in a name: ``site-footer`` is a footer, but ``has-sidebar`` is no sidebar.
+BESIDE_HINTS = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "inner", "item", "items", "left",
+    "links", "list", "main", "page", "posts", "primary", "right", "secondary", "section", "site", "top", "widget", "wrap", "wrapper",
+}
+#: What a score counts within an element with such a name.
+HINTED = 0.1
 #: Elements within a line of text; any other tag ends a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -46,25 +55,28 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 WORD = "word"
 
 
-def _is_aside(name: str, attributes: str, inside: int) -> bool:
-    if name in CONTENT or name in ("html", "body"):
-        return False
-    if name in ASIDE:
-        return not (name == "header" and inside)
-    hints = (" ".join(m.groups("")) for m in _HINT.finditer(attributes)) if attributes else ()
-    return any(w in ASIDE_HINTS for hint in hints for w in re.split(r"[^a-z]+", hint.lower()))
+def _is_aside(name: str, inside: int) -> bool:
+    return name in ASIDE and not (name == "header" and inside)
 
 
-def tokens(page: str | None) -> Iterator[tuple[str, str, bool]]:
-    """The page's texts and tags in order: (text, "", in content) or ("", tag name, in content).
+def _is_hinted(attributes: str) -> bool:
+    """Whether a whole name in a class, id or role is a hint, alone or with words that change nothing."""
+    for hint in _HINT.finditer(attributes):
+        for name in "".join(hint.groups("")).lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            if words & ASIDE_HINTS and words <= ASIDE_HINTS | BESIDE_HINTS:
+                return True
+    return False
 
-    Nothing within an element that never holds content is returned.
-    """
+
+def _leveled_tokens(page: str | None) -> Iterator[tuple[str, str, bool, int]]:
+    """As ``tokens``, with the number of hinted elements around each; the texts in these are returned too."""
     page = page or ""
     at, inside, aside, depth = 0, 0, "", 0
+    hinted: list[list] = []  # the name of each open hinted element, and how many of that name are open in it
     for m in _TOKEN.finditer(page):
         if m.start() > at and not aside:
-            yield page[at:m.start()], "", inside > 0
+            yield page[at:m.start()], "", inside > 0, len(hinted)
         at = m.end()
         name = (m[3] or m[6] or "").lower()
         if not name:
@@ -79,16 +91,36 @@ def tokens(page: str | None) -> Iterator[tuple[str, str, bool]]:
             aside = ""
             if not depth:
                 continue
+        if name in CONTENT or name in ("html", "body"):
+            hinted.clear()  # never closed, or all around the content
+        elif hinted and name == hinted[-1][0] and closing:
+            hinted[-1][1] -= 1
+            if not hinted[-1][1]:
+                hinted.pop()
+                continue
         if name in CONTENT:
             inside = max(0, inside + (-1 if closing else 1))
-            yield "", name, False
-        elif not closing and name not in VOID and _is_aside(name, attributes, inside):
+            yield "", name, False, 0
+        elif not closing and name not in VOID and _is_aside(name, inside):
             aside, depth = name, 1
-            yield "", "", inside > 0
+            yield "", "", inside > 0, len(hinted)
+        elif not closing and name not in VOID and name not in ("html", "body") and attributes and _is_hinted(attributes):
+            yield "", "", inside > 0, len(hinted)
+            hinted.append([name, 1])
         else:
-            yield "", name, inside > 0
+            if hinted and name == hinted[-1][0] and not closing and not attributes.endswith("/"):
+                hinted[-1][1] += 1
+            yield "", name, inside > 0, len(hinted)
     if at < len(page) and not aside:
-        yield page[at:], "", inside > 0
+        yield page[at:], "", inside > 0, len(hinted)
+
+
+def tokens(page: str | None) -> Iterator[tuple[str, str, bool]]:
+    """The page's texts and tags in order: (text, "", in content) or ("", tag name, in content).
+
+    Nothing within an element that is or seems no content is returned.
+    """
+    return ((text, tag, inside) for text, tag, inside, level in _leveled_tokens(page) if not level)
 
 
 def fit(pages: DataFrame, most_pages: int = 2000, key: str = "page_id", page: str = "html") -> dict[str, float]:
@@ -116,25 +148,45 @@ def fit(pages: DataFrame, most_pages: int = 2000, key: str = "page_id", page: st
     return {k: min(-0.01, x) for k, x in odds.items() if k != WORD} | {WORD: max(0.1, odds.get(WORD, 1.0))}
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """The words of the page's best stretch, one space between them; blocks never run together."""
-    parts: list[str] = []
-    best = total = 0.0
-    start, span = 0, (0, 0)
-    for text, tag, _ in tokens(page):
+class _Stretch:
+    """The best stretch of the tokens seen so far."""
+
+    def __init__(self, weights: dict[str, float]) -> None:
+        self.weights, self.parts = weights, []
+        self.best = self.total = 0.0
+        self.start, self.span = 0, (0, 0)
+
+    def begin(self) -> None:
+        self.parts.append(" ")
+        self.total, self.start = 0.0, len(self.parts)
+
+    def add(self, text: str, tag: str) -> None:
         if text:
             text = html.unescape(text)
-            parts.append(text)
-            total += weights[WORD] * len(text.split())
-            if total > best:
-                best, span = total, (start, len(parts))
+            self.parts.append(text)
+            self.total += self.weights[WORD] * len(text.split())
+            if self.total > self.best:
+                self.best, self.span = self.total, (self.start, len(self.parts))
         else:
             if tag not in INLINE:
-                parts.append(" ")
-            total += weights.get(tag, -1.0) if tag else 0.0
-            if total <= 0:
-                total, start = 0.0, len(parts)
-    return " ".join("".join(parts[slice(*span)]).split())
+                self.parts.append(" ")
+            self.total += self.weights.get(tag, -1.0) if tag else 0.0
+            if self.total <= 0:
+                self.begin()
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    """The words of the page's best stretch, one space between them; blocks never run together."""
+    levels, last = [_Stretch(weights)], 0
+    for text, tag, _, level in _leveled_tokens(page):
+        if level == len(levels):
+            levels.append(_Stretch(weights))
+        if level > last:  # another hinted element begins
+            levels[level].begin()
+        levels[level].add(text, tag)
+        last = level
+    _, best = max(enumerate(levels), key=lambda x: x[1].best * HINTED ** x[0])
+    return " ".join("".join(best.parts[slice(*best.span)]).split())
 
 
 def extract(pages: DataFrame, weights: dict[str, float], key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

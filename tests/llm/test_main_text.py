@@ -32,3 +32,13 @@ def test_unclosed_and_odd_markup():
     kept = "".join(t for t, _, _ in tokens("<div class=ad>never closed<article>a < b <p title=\"x>y\">c</p><p title='>d</article>e"))
     assert kept == "a < b cde"
     assert main_text("<p>" * 50_000 + "word " * 100_000, {"word": 1.0, "p": -0.01}).count("word") == 100_000
+
+
+def test_hints_do_not_delete_the_content():
+    weights = {"word": 1.0, "p": -0.1, "div": -1.0}
+    text = " ".join(f"word{k}" for k in range(200))
+    for names in ("page has-sidebar", "post comments-open", "entry share-enabled", "sidebar-right", "post comments"):
+        assert main_text(f"<body><div class='{names}'><div><p>{text}</p></div><div class=ad>Buy</div></div><p>About us</p>", weights) == text
+        assert text in main_text(f"<article><h1>Title</h1><div class='{names}'><p>{text}</p></div></article>", weights)
+    for names in ("comments", "site-footer", "x related-posts"):
+        assert main_text(f"<div><p>{text}</p></div><div class='{names}'><div>a</div>{'other ' * 300}</div>", weights) == text
