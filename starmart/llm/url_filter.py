@@ -17,19 +17,41 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled names to learn from: what block lists usually name, and what they leave alone.
-BLOCKED_NAMES = (
-    "casino win", "online casino bonus", "free bets", "sports bets odds", "poker slots jackpot", "win big lottery",
-    "cheap pills", "buy pills online", "discount viagra pharmacy", "weight loss pills", "adult video", "adult x",
-    "xxx cams", "hot sex dating", "porn tube", "spam farm", "link farm", "ads track", "click ads tracker", "popup ads",
-    "payday loans fast", "cheap replica watches", "free crack keygen", "warez torrent download", "earn money fast",
-)
-ALLOWED_NAMES = (
-    "city library", "university research", "science journal", "local news", "daily news report", "travel guide", "recipe book",
-    "health clinic", "music school", "open source project", "developer documentation", "history museum", "public radio",
-    "weather report", "garden club", "family law office", "book store", "photo blog", "blog", "football club",
-    "community forum", "art gallery", "bank", "encyclopedia", "help desk support",
-)
+#: Labelled names to learn from, by topic: what block lists usually name, and what they leave alone.
+BLOCKED_NAMES = tuple(name.strip() for topic in (
+    "online casino, casino bonus, royal casino, casino slots, slots jackpot, mega jackpot, jackpot party, poker room, online poker, poker stars",
+    "sports betting, betting tips, betting odds, best odds, bet online, live bet, football bets, sure bets, bingo bonus, roulette wheel",
+    "blackjack online, lucky slots, lucky spin, spin win, win prizes, lottery winner, lotto jackpot, gambling room, vegas gambling, free spins",
+    "online pharmacy, discount pharmacy, pharmacy pills, diet pills, pills online, buy viagra, generic viagra, cialis online, generic cialis, cheap meds",
+    "meds online, no prescription meds, buy steroids, steroids shop, weight loss pills, fat burner, miracle diet, male enhancement, enhancement pills, buy xanax",
+    "adult dating, adult cams, live cams, sex cams, sex chat, free sex, sex videos, porn videos, free porn, porn tube, xxx tube, xxx videos, hot xxx",
+    "hot girls, nude girls, naked girls, nude photos, escort girls, escort service, milf tube, hentai porn, erotic massage, erotic chat, hookup dating, adult toys",
+    "ad server, ads server, ad tracker, ads network, click tracker, click ads, pixel tracker, tracking pixel, track clicks, popup ads, pop ads, banner ads",
+    "banner exchange, traffic exchange, buy traffic, affiliate clicks, adware install, spyware install, toolbar install, malware host, trojan host, phishing kit",
+    "spam mail, spam links, spam bot, bulk mail, mass mail, link farm, link exchange, buy backlinks, cheap backlinks, buy followers, cheap followers, buy likes",
+    "payday loans, fast loans, instant loans, easy loans, bad credit loans, fast cash, instant cash, easy cash, cash advance, earn cash, easy money, fast money",
+    "earn money, get rich, rich quick, crypto doubler, bitcoin doubler, free bitcoin, forex signals, binary options, forex profit, instant profit",
+    "replica watches, cheap watches, replica handbags, cheap handbags, fake rolex, replica rolex, fake passport, fake diploma, buy diploma, buy essays",
+    "warez download, warez forum, crack download, crack serial, serial keygen, free keygen, keygen crack, nulled scripts, nulled themes, torrent movies",
+    "torrent download, pirate torrent, pirate movies, stolen cards, carding forum, hacked accounts, account hacks, cheat hacks, free gift cards, claim prizes",
+) for name in topic.split(","))
+ALLOWED_NAMES = tuple(name.strip() for topic in (
+    "city library, public library, library catalog, state university, university press, university hospital, city college, college sports, high school, school board",
+    "music school, language school, science journal, medical journal, law journal, science museum, history museum, art museum, art gallery, photo gallery",
+    "local news, world news, daily news, news radio, public radio, radio station, evening post, daily post, weather report, weather station, weather map",
+    "travel guide, city guide, travel blog, travel photos, hotel guide, city hotel, river hotel, train station, train travel, airport parking, bus travel",
+    "recipe book, family recipes, easy recipes, kitchen recipes, kitchen garden, garden club, garden center, garden tools, flower shop, coffee shop, book shop",
+    "book store, book club, book review, film review, film festival, music festival, music store, hardware store, online store, online shop, toy store",
+    "health clinic, dental clinic, family clinic, family doctor, health center, public health, city hospital, animal hospital, animal shelter, dog training",
+    "law office, family law, tax office, tax help, city council, state government, government data, open data, data center, data science, science center",
+    "open source, source code, code review, developer guide, developer forum, web developer, web design, web hosting, mail server, software center, software help",
+    "help desk, help center, support forum, community forum, community center, community church, church music, youth club, youth center, football club, tennis club",
+    "sports club, sports news, chess club, running club, hiking trails, bike trails, bike shop, car repair, car rental, auto repair, phone repair, home repair",
+    "home design, home insurance, car insurance, savings bank, credit union, bank, energy company, water company, building company, design studio, photo studio",
+    "yoga studio, film studio, personal blog, photo blog, tech blog, tech news, blog, wiki, encyclopedia, dictionary, history wiki, game wiki, board games",
+    "free software, free dictionary, free courses, online courses, language courses, online dictionary, math help, math games, school games, kids games, job center",
+    "job board, wedding photos, family photos, family history, local history, nature photos, nature park, national park, city park, city map, street map",
+) for name in topic.split(","))
 #: Longer pieces of a name are not looked up.
 LONGEST_WORD = 24
 

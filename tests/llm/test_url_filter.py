@@ -1,6 +1,6 @@
 """Address verdicts: rules, word cuts and odd addresses."""
 
-from starmart.llm.url_filter import UrlRule, best_cut, judge
+from starmart.llm.url_filter import ALLOWED_NAMES, BLOCKED_NAMES, UrlRule, best_cut, judge, word_weights
 
 RULES = (UrlRule("block", "net", "/"), UrlRule("allow", "example.net", "/en/"))
 
@@ -23,3 +23,16 @@ def test_verdicts(spark):
     assert sorted(map(str, ((r.page_id, r.verdict, r.rule) for r in got))) == sorted(map(str, ((i, v, r) for i, _, v, r in rows)))
     assert {(r.host, r.path) for r in got if r.page_id in (1, 6, 7)} == {("a.example.net", "/en/1"), ("", "")}
     assert judge(pages.limit(0), RULES).count() == 0
+
+
+def test_names_that_were_not_learned():
+    labelled = [(name, True) for name in BLOCKED_NAMES] + [(name, False) for name in ALLOWED_NAMES]
+    assert len({name for name, _ in labelled}) == len(labelled) > 250
+    right = {True: 0, False: 0}
+    for fold in range(5):
+        learned = [row for k, row in enumerate(labelled) if k % 5 != fold]
+        weights = word_weights(*(tuple(n for n, b in learned if b is blocked) for blocked in (True, False)))
+        for name, blocked in labelled[fold::5]:
+            words = best_cut(name.replace(" ", ""), dict.fromkeys(weights, 1), len(weights))
+            right[blocked] += (sum(weights.get(w, 0.0) for w in words) > 0) == blocked
+    assert right[True] >= 0.75 * len(BLOCKED_NAMES) and right[False] >= 0.9 * len(ALLOWED_NAMES), right
