@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import exact_copies as exact
-from starmart.llm import language, leaks, main_text, mixing, secrets, sharding, url_filter
+from starmart.llm import language, leaks, main_text, mixing, secrets, sharding, url_filter, vector_codes
 from starmart.llm.common import read_table, stored, word_count
 from starmart.llm.near_copies import near_copy_groups
 
@@ -80,3 +82,25 @@ URL_RULES = (
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether to keep or block the address of every page."""
     return url_filter.judge(read_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def vector_codes_of(vectors: DataFrame, salts: int = 32) -> DataFrame:
+    """Product codes of the vectors of a table, their errors, and the error of everything with the same label.
+
+    Labels are compared as they are; rows without one belong together.  One
+    label may be on any share of the rows, so they meet its total in ``salts`` parts.
+    """
+    kept = vector_codes.usable(vectors.select("vec_id", "embedding", "label"), "embedding", "vec_id")
+    books = vector_codes.learn_codebooks(kept)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = stored(kept.select("vec_id", "label", vector_codes.code_of(F.col("_whole"), books).alias("found"))
+                   .select("vec_id", F.coalesce(F.concat(F.lit("="), "label"), F.lit("")).alias("label"), "found.code", "found.error"))
+    totals = (coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    return (coded.withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(salts)).cast("int")).join(totals, ["label", "salt"])
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def encode_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An eight-byte code for every embedding, from codebooks learned on all of them."""
+    return vector_codes_of(read_table(spark, source_dir, "embeddings"))
