@@ -31,6 +31,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_tidily(df: DataFrame) -> DataFrame:
+    """``stored``, with the shuffle files that made ``df`` removed as soon as it is written.
+
+    For jobs of many steps, whose files would otherwise pile up until the
+    driver's next garbage collection.  Spark makes removed files again if a
+    lost executor's work needs them.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        return stored(df.select("*"))  # a new query, as the setting is read when a query is made
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
+
+
 def word_count(text: str | Column) -> Column:
     """Number of words of a text; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

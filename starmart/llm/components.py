@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import stored
+from starmart.llm.common import stored_tidily
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         least = around.groupBy("at").agg(F.min("next").alias("least")).select("at", F.least("at", "least").alias("least"))
         larger = around.where("next > at").join(least, "at").select(F.col("next").alias("at"), F.col("least").alias("next")).distinct()
         least = larger.groupBy("at").agg(F.min("next").alias("least"))
-        hung = stored(larger.join(least, "at").where("next != least").select(F.col("next"), F.col("least"))
+        hung = stored_tidily(larger.join(least, "at").where("next != least").select(F.col("next"), F.col("least"))
                       .union(least.select("at", "least")).toDF("node", "root").distinct())
         now = hung.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
         if now == seen:

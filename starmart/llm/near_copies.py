@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.common import stored
+from starmart.llm.common import stored_tidily as stored
 from starmart.llm.components import component_roots
 from starmart.llm.shingles import mixed, shingle_set
 
@@ -125,14 +125,19 @@ def _meet_again(compared: DataFrame, percent: int) -> DataFrame:
               .withColumn("smallest", F.min("fits").over(holders)).withColumn("roomiest", F.max("room").over(holders))
               .where("fits <= roomiest or room >= smallest"))
     key = lambda kind: F.xxhash64("leader", "shingle", F.lit(kind)).alias("key")
-    met = beyond.select(key("beyond"), "node", "rank", "linked").union(either.select(key("either"), "node", "rank", "linked"))
+    return beyond.select(key("beyond"), "node", "rank", "linked").union(either.select(key("either"), "node", "rank", "linked"))
+
+
+def _unsettled(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """The sets on keys where several groups meet, each with its ``group`` so far; within a group no link is missing."""
     on_key = Window.partitionBy("key")
-    return (met.withColumn("n", F.count("*").over(on_key)).withColumn("all", F.bool_and("linked").over(on_key))
-            .where("n > 1 and not all").select("key", "node", "rank"))
+    return (met.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+            .withColumn("lowest", F.min("group").over(on_key)).withColumn("highest", F.max("group").over(on_key))
+            .where("lowest != highest").select("key", "node", "rank", "group"))
 
 
 def _pairs(met: DataFrame, sketches: DataFrame, few: int, percent: int) -> DataFrame:
-    """The sets to compare: each with the leader where many meet, and with each other where few do.
+    """The sets to compare: each with the leader where many meet, and with those of other groups where few do.
 
     Two of the latter whose parity bits differ in more places than linked sets
     can differ in shingles are passed over.
@@ -142,7 +147,8 @@ def _pairs(met: DataFrame, sketches: DataFrame, few: int, percent: int) -> DataF
            .withColumn("top", F.max(F.struct("rank", "node")).over(on_key)))
     led = met.where(F.col("crowd") > few).select("node", "rank", F.col("top.node").alias("leader"), F.lit(True).alias("led"))
     each = met.where(F.col("crowd") <= few)
-    paired = (each.join(each.select("key", F.col("node").alias("leader")), "key").where("node < leader")
+    paired = (each.join(each.select("key", F.col("node").alias("leader"), F.col("group").alias("other")), "key")
+              .where("node < leader and group != other")
               .select("node", "rank", "leader").distinct()
               .join(sketches.select("node", "size", "bits"), "node")
               .join(sketches.select(F.col("node").alias("leader"), F.col("size").alias("size_2"), F.col("bits").alias("bits_2")), "leader"))
@@ -152,16 +158,18 @@ def _pairs(met: DataFrame, sketches: DataFrame, few: int, percent: int) -> DataF
             .groupBy("node", "rank", "leader").agg(F.bool_or("led").alias("led")))
 
 
-def _links(met: DataFrame, sketches: DataFrame, gather: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
-    """Links (a, b) that connect whatever the sets that met connect.
+def _groups(met: DataFrame, sketches: DataFrame, gather: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
+    """The groups of linked sets among those that met: node and root, as ``component_roots`` gives them.
 
     ``met`` has a row per key and set on it (key, node, rank); the rank is
     fixed, and the set of highest rank leads.  Few sets on a key are compared
-    with each other and are then done.  What is few grows fourfold per round:
-    a key that stays full round after round would cost as many comparisons
-    under one leader after another, in far more rounds.
+    with each other and are then done.  After each round a key whose sets are
+    all in one group is done too, and sets of one group are no longer compared.
+    What is few grows fourfold per round: a key that stays full round after
+    round would cost as many comparisons under one leader after another, in
+    far more rounds.
     """
-    found, few, sets = None, 8, None
+    few, roots, sets, met = 8, None, None, met.withColumn("group", F.col("node"))
     while not met.isEmpty():
         pairs = stored(_pairs(met, sketches, few, percent))
         if sets is None:  # later rounds compare only sets of the first
@@ -173,10 +181,10 @@ def _links(met: DataFrame, sketches: DataFrame, gather: Callable[[DataFrame], Da
             "node long, leader long, rank long, led boolean, size long, linked boolean, more array<long>, less array<long>")
             .where("led or linked"))
         links = compared.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        found = links if found is None else found.union(links)
-        met = stored(_meet_again(compared.where("led"), percent))
+        roots = component_roots(links if roots is None else links.union(roots))
         few *= 4
-    return found
+        met = stored(_unsettled(_meet_again(compared.where("led"), percent), roots))
+    return roots
 
 
 def _sketch(batches: Iterator[pd.DataFrame], width: int, percent: int) -> Iterator[pd.DataFrame]:
@@ -233,11 +241,11 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
         return stored(docs.join(wanted, "doc_id", "left_semi").select("text")
                       .mapInPandas(gather, "node long, shingles binary").dropDuplicates(["node"]))
 
-    links = _links(met.join(ranks, "node").select("key", "node", "rank"), sketches, gather_sets, percent)
-    if links is None:
+    roots = _groups(met.join(ranks, "node").select("key", "node", "rank"), sketches, gather_sets, percent)
+    if roots is None:
         groups = firsts.select("node", F.col("first_id").alias("component_id"))
     else:
-        rooted = firsts.join(component_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
         groups = rooted.join(least, "root").select("node", "component_id")
     alone = F.col("n_shingles") == 0
