@@ -148,14 +148,13 @@ def _pairs(met: DataFrame, sketches: DataFrame, few: int, percent: int) -> DataF
     led = met.where(F.col("crowd") > few).select("node", "rank", F.col("top.node").alias("leader"), F.lit(True).alias("led"))
     each = met.where(F.col("crowd") <= few)
     paired = (each.join(each.select("key", F.col("node").alias("leader"), F.col("group").alias("other")), "key")
-              .where("node < leader and group != other")
-              .select("node", "rank", "leader").distinct()
-              .join(sketches.select("node", "size", "bits"), "node")
-              .join(sketches.select(F.col("node").alias("leader"), F.col("size").alias("size_2"), F.col("bits").alias("bits_2")), "leader"))
+              .where("node < leader and group != other").select("node", "rank", "leader", F.lit(False).alias("led")))
+    pairs = (led.where("node != leader").union(paired).groupBy("node", "rank", "leader").agg(F.bool_or("led").alias("led"))
+             .join(sketches.select("node", "size", "bits"), "node")
+             .join(sketches.select(F.col("node").alias("leader"), F.col("size").alias("size_2"), F.col("bits").alias("bits_2")), "leader"))
     apart = F.aggregate(F.zip_with("bits", "bits_2", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
-    close = paired.where((100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_2")))
-    return (led.where("node != leader").union(close.select("node", "rank", "leader", F.lit(False).alias("led")))
-            .groupBy("node", "rank", "leader").agg(F.bool_or("led").alias("led")))
+    close = (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_2"))
+    return pairs.where(F.col("led") | close).select("node", "rank", "leader", "led")
 
 
 def _groups(met: DataFrame, sketches: DataFrame, gather: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
@@ -180,6 +179,8 @@ def _groups(met: DataFrame, sketches: DataFrame, gather: Callable[[DataFrame], D
             lambda batches: _compare(batches, percent),
             "node long, leader long, rank long, led boolean, size long, linked boolean, more array<long>, less array<long>")
             .where("led or linked"))
+        if roots is not None and compared.isEmpty():
+            break
         links = compared.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
         roots = component_roots(links if roots is None else links.union(roots))
         few *= 4
@@ -231,7 +232,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
                  .where("lowest != highest").select("key", "node").distinct())
     # A set that meets many others on many words is central to its group and leads it.
     crowd = met.groupBy("key").agg(F.count("*").alias("crowd"))
-    ranks = met.join(crowd, "key").groupBy("node").agg(F.sum("crowd").alias("rank"))
+    ranks = stored(met.join(crowd, "key").groupBy("node").agg(F.sum("crowd").alias("rank")))
     firsts = measured.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     sketches = stored(measured.join(ranks, "node", "left_semi").groupBy("node")
                       .agg(F.any_value("n_shingles").alias("size"), F.any_value("bits").alias("bits")))
