@@ -252,6 +252,13 @@ def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.stock_cover(src.partsupp, lines)
 
 
+def sourcing_plan(spark: SparkSession, source_dir: str, year: int = 2000) -> DataFrame:
+    """A year's purchases: each part's demand covered from the suppliers' stock at the lowest cost."""
+    from starmart.plans.purchasing import sourcing_plan as plan
+    src, _, lines = _latest(spark, source_dir)
+    return plan(lines, src.partsupp, year)
+
+
 def supplier_cost_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread of supply cost across the offers of each part."""
     from starmart.plans import orders
@@ -432,7 +439,38 @@ def mart_materialize(spark: SparkSession, source_dir: str, run_ts=None, warehous
 def warehouse_refresh(spark: SparkSession, source_dir: str, run_ts=None, warehouse_dir=None) -> DataFrame:
     """The whole daily job; rows per written table and layer."""
     from starmart.plans.refresh import refresh
-    return refresh(spark, source_dir, warehouse_dir or fresh_root(spark), run_ts or now_utc())
+    return refresh(Source(spark, source_dir), warehouse_dir or fresh_root(spark), run_ts or now_utc())
+
+
+def refresh_impact(spark: SparkSession, source_dir: str, warehouse_dir=None,
+                   run_times=("2024-12-16T00:00:00Z", "2024-12-17T00:00:00Z")) -> DataFrame:
+    """Refresh, insert and rename a customer at the source, refresh again: rows changed per table."""
+    from starmart.plans.refresh import refresh_impact as impact
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    source_insert(spark, source_dir, warehouse_dir=wh.root)
+    edited = source_update(spark, source_dir, warehouse_dir=wh.root)
+    return impact(wh, Source(spark, source_dir), Source(spark, source_dir, edited={"customers": edited}), run_times)
+
+
+# Lines and value of the order-line fact per year and region of the supplier.
+SUPPLIER_REGION_SALES = """
+select year(f.order_date) as order_year, s.region as supplier_region, count(*) as lines,
+       cast(coalesce(sum(f.total_price), 0) as decimal(28,2)) as total_price
+from final.fct_order_lineitem f
+left join (select sk_supplier_key, max(region) as region from final.dim_supplier group by sk_supplier_key) s
+  on f.sk_supplier_key = s.sk_supplier_key
+group by 1, 2"""
+
+
+def mart_publish(spark: SparkSession, source_dir: str, query: str = SUPPLIER_REGION_SALES, run_ts=None,
+                 warehouse_dir=None) -> DataFrame:
+    """Refresh the warehouse, publish its tables by name and answer SQL from a session of its own."""
+    from starmart.plans.refresh import REFRESHED
+    from starmart.sources.catalog import publish
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    warehouse_refresh(spark, source_dir, run_ts, wh.root)
+    publish(wh, REFRESHED)
+    return spark.newSession().sql(query)
 
 
 # -- checks ------------------------------------------------------------------
@@ -473,6 +511,16 @@ def dq_constraints(spark: SparkSession, source_dir: str, run_ts=None, warehouse_
     return constraints
 
 
+def declared_checks(spark: SparkSession, source_dir: str, checks=None, run_ts=None, warehouse_dir=None) -> DataFrame:
+    """Run a list of checks on raw tables and marts; keep the failing rows, report their number."""
+    from starmart.plans.declared import DEFAULT_CHECKS, run_declared
+    from starmart.sources.raw import RAW_TABLES
+    src, marts = Source(spark, source_dir), marts_for(spark, source_dir, run_ts)
+    return run_declared(Warehouse(spark, warehouse_dir or fresh_root(spark)),
+                        lambda name: src.table(name) if name in RAW_TABLES else getattr(marts, name),
+                        checks or DEFAULT_CHECKS)
+
+
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count, nulls and exact distinct values of every column of every raw table."""
     from functools import reduce
@@ -586,7 +634,7 @@ def stream_line_ingest(spark: SparkSession, source_dir: str, warehouse_dir=None)
     wh, ckpt = _stream_setup(spark, warehouse_dir, "line_ingest")
     cols = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount",
             "l_tax", "l_shipdate", "l_loaded_at"]
-    return ingest_lines(spark, source_dir, wh, ckpt, cols).select(*cols)
+    return ingest_lines(spark, source_dir, wh, ckpt).select(*cols)
 
 
 def stream_header_ingest(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
@@ -594,7 +642,7 @@ def stream_header_ingest(spark: SparkSession, source_dir: str, warehouse_dir=Non
     from starmart.streaming.ingest import ingest_headers
     wh, ckpt = _stream_setup(spark, warehouse_dir, "header_ingest")
     cols = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_loaded_at"]
-    return ingest_headers(spark, source_dir, wh, ckpt, cols).select(*cols)
+    return ingest_headers(spark, source_dir, wh, ckpt).select(*cols)
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:

@@ -6,7 +6,8 @@ each task keeps one candidate per key before the shuffle (map-side combine),
 so neither a hot key nor many copies put all of a key's rows in one sort.
 Struct comparison puts null below any value, which gives "nulls last" for
 a descending order.  When the ordering columns tie, the remaining columns
-decide, so the result is deterministic; exact copies collapse.
+decide in table order, so the result never depends on the order of the rows;
+exact copies collapse.
 """
 
 from __future__ import annotations
@@ -32,15 +33,18 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     )
 
 
-def latest_values(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``latest_by`` for tables in which rows that tie on ``order`` are copies.
+def latest_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
+    """``latest_by`` that leaves long ``texts`` unread where a query does not use them.
 
-    Each column is an aggregate of its own, so the columns that a query does
-    not use are neither read nor shuffled.
+    The texts rank last: rows that tie on everything else differ in nothing
+    else, so a query without them gets the same values whichever row wins.
     """
-    rank = F.struct(*order)
-    return (df.groupBy(*keys).agg(*[F.max_by(c, rank).alias(c) for c in df.columns if c not in keys])
-            .select(*df.columns))
+    short = [c for c in df.columns if c not in (*keys, *order, *texts)]
+    rank = [F.col(c) for c in (*order, *short)]
+    best = [F.max(F.struct(*rank)).alias("_best")]
+    best += [F.max_by(c, F.struct(*rank, *texts)).alias(c) for c in texts]
+    return df.groupBy(*keys).agg(*best).select(
+        *[F.col(c) if c in (*keys, *texts) else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 # Ranking rules of the staged order tables: latest arrival first, then the
@@ -53,9 +57,9 @@ LINE_ORDER = ("l_loaded_at", "l_quantity", "l_extendedprice", "l_discount")
 
 def latest_headers(order_headers: DataFrame) -> DataFrame:
     """Latest version of each order header."""
-    return latest_values(order_headers, HEADER_KEY, HEADER_ORDER)
+    return latest_values(order_headers, HEADER_KEY, HEADER_ORDER, ["o_comment"])
 
 
 def latest_lines(order_lines: DataFrame) -> DataFrame:
     """Latest version of each order line; corrections replace earlier versions."""
-    return latest_values(order_lines, LINE_KEY, LINE_ORDER)
+    return latest_values(order_lines, LINE_KEY, LINE_ORDER, ["l_comment"])

@@ -84,11 +84,15 @@ def apply(history: DataFrame | None, incoming: DataFrame, key: str, tracked: Seq
     and one of its incoming rows (copies of a row are identical); a changed
     key closes all its open copies and opens all its incoming rows.  Only open
     versions take part in the join; closed versions pass through.  Rerunning
-    a run on its own result changes nothing.
+    a run on its own result changes nothing.  A run before the latest version
+    is refused, as it would end versions before they began.
     """
     if history is None:
         return initial(incoming, key, run_ts)
     ts = instant(run_ts)
+    later = history.agg(F.max("valid_from").alias("last")).where(F.col("last") > ts).select(F.col("last").cast("string")).first()
+    if later:
+        raise ValueError(f"run {run_ts} is older than the history's latest version ({later[0]})")
     cols = incoming.columns
     is_open = F.col("valid_to").isNull()
     closed = history.where(~is_open).select(*cols, *HISTORY_COLUMNS)

@@ -1,6 +1,7 @@
 """Merging arriving rows into a staged table that keeps the latest version per key.
 
-The merge is ``latest_by`` over the stored rows and the new ones.  It is
+The merge is ``latest_by`` over the stored rows and the new ones, and rewrites
+only the buckets of the staged table that new rows fall into.  It is
 idempotent (merging the same rows again changes nothing) and independent of
 how rows are split into batches, which is what makes both the watermark
 batches and the streaming micro-batches safe to replay after a failure.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.timeutil import instant, to_utc
 from starmart.operators.latest import latest_by
+from starmart.sources.buckets import BucketedTable
 from starmart.sources.layers import Warehouse
 
 
@@ -25,6 +27,17 @@ def merge_latest(stored: DataFrame | None, arriving: DataFrame, keys: Sequence[s
     return latest_by(rows, keys, order)
 
 
+def upsert(table: BucketedTable, arriving: DataFrame, keys: Sequence[str], order: Sequence[str],
+           progress: dict | None = None) -> list[int]:
+    """Merge ``arriving`` into a stored table and return the buckets rewritten.
+
+    ``keys`` may be finer than the columns that the table is bucketed by.
+    """
+    buckets = table.touched(arriving)
+    table.replace(buckets, merge_latest(table.read(buckets), arriving, keys, order), progress)
+    return buckets
+
+
 def watermark_batches(source: DataFrame, loaded_at: str, after: datetime | None,
                       span: timedelta | None = None) -> list[tuple[datetime, datetime]]:
     """Load-time windows ``(lo, hi]`` covering the rows after the watermark.
@@ -57,17 +70,13 @@ def incremental_upsert(wh: Warehouse, source: DataFrame, layer: str, name: str,
                        order: Sequence[str], loaded_at: str, span: timedelta | None = None) -> DataFrame:
     """Process the rows after the stored watermark in load-time batches.
 
-    After each batch the merged table is written as a new version and then the
-    watermark is stored, so a restart resumes at the first unfinished batch;
-    replaying a finished batch is harmless because the merge is idempotent.
+    Each batch's rows and the new watermark take effect together, so a restart
+    resumes at the first unfinished batch and a repeated batch changes nothing.
     """
-    marker = f"{layer}_{name}_watermark"
-    state = wh.read_marker(marker)
-    after = to_utc(state["watermark"]) if state else None
+    table = BucketedTable(wh, layer, name, keys)
+    after = to_utc(table.progress["watermark"]) if table.progress else None
     for lo, hi in watermark_batches(source, loaded_at, after, span):
-        stored = wh.read(layer, name) if wh.exists(layer, name) else None
-        merged = merge_latest(stored, in_window(source, loaded_at, lo, hi), keys, order)
-        wh.write(merged, layer, name)
-        wh.write_marker(marker, {"watermark": hi.isoformat()})
-    wh.release_superseded(layer, name)
-    return wh.read(layer, name, columns=source.columns)
+        upsert(table, in_window(source, loaded_at, lo, hi), keys, order, {"watermark": hi.isoformat()})
+    table.release_all_superseded()
+    stored = table.read()
+    return source.where("false") if stored is None else stored.select(*source.columns)

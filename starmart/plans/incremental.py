@@ -3,7 +3,8 @@
 Each batch (rows loaded after the stored watermark, up to the batch end)
 updates the staged latest headers and lines, then recomputes the fact rows of
 just the orders whose key appears in the batch and replaces theirs; an order
-that no longer qualifies loses its row.  The result after all batches equals
+that no longer qualifies loses its row.  The three tables share their buckets
+by order key, so a batch reads and rewrites only the buckets of its orders.  The result after all batches equals
 the clean order fact over the whole input.
 """
 
@@ -16,24 +17,26 @@ from pyspark.sql import functions as F
 
 from starmart.functions.timeutil import to_utc
 from starmart.operators.latest import HEADER_KEY, HEADER_ORDER, LINE_KEY, LINE_ORDER
-from starmart.operators.upsert import in_window, merge_latest, watermark_batches
+from starmart.operators.upsert import in_window, upsert, watermark_batches
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
+from starmart.sources.buckets import BucketedTable
 from starmart.sources.layers import Warehouse
 from starmart.sources.raw import Source
 
 FACT_COLUMNS = ["dd_order_key", *[c for c in facts.SALES_SUMMARY_COLUMNS if c != "dd_order_key"]]
 
 
-def _read(wh: Warehouse, layer: str, name: str):
-    return wh.read(layer, name) if wh.exists(layer, name) else None
-
-
 def refresh_sales(wh: Warehouse, src: Source, span: timedelta | None = None) -> DataFrame:
-    """Apply every batch after the stored watermark; return the fact table."""
-    marker = "incremental_sales_watermark"
-    state = wh.read_marker(marker)
-    after = to_utc(state["watermark"]) if state else None
+    """Apply every batch after the stored watermark; return the fact table.
+
+    The watermark is stored with the fact, the last table of a batch; a batch
+    that stopped before is repeated, which its merges allow.
+    """
+    staged_heads = BucketedTable(wh, "staging", "latest_headers", HEADER_KEY)
+    staged_lines = BucketedTable(wh, "staging", "latest_lines", ["l_orderkey"])
+    fact = BucketedTable(wh, "final", "fct_sales_summary_incremental", ["dd_order_key"])
+    after = to_utc(fact.progress["watermark"]) if fact.progress else None
     heads_src, lines_src = src.order_headers, src.order_lines
     loads = heads_src.select(F.col("o_loaded_at").alias("t")).unionByName(
         lines_src.select(F.col("l_loaded_at").alias("t")))
@@ -42,21 +45,21 @@ def refresh_sales(wh: Warehouse, src: Source, span: timedelta | None = None) ->
     for lo, hi in watermark_batches(loads, "t", after, span):
         new_heads = in_window(heads_src, "o_loaded_at", lo, hi)
         new_lines = in_window(lines_src, "l_loaded_at", lo, hi)
-        heads = merge_latest(_read(wh, "staging", "latest_headers"), new_heads, HEADER_KEY, HEADER_ORDER)
-        lines = merge_latest(_read(wh, "staging", "latest_lines"), new_lines, LINE_KEY, LINE_ORDER)
-        wh.write(heads, "staging", "latest_headers")
-        wh.write(lines, "staging", "latest_lines")
-        heads, lines = wh.read("staging", "latest_headers"), wh.read("staging", "latest_lines")
+        buckets = sorted({*upsert(staged_heads, new_heads, HEADER_KEY, HEADER_ORDER),
+                          *upsert(staged_lines, new_lines, LINE_KEY, LINE_ORDER)})
         touched = new_heads.select(F.col("o_orderkey").alias("k")).unionByName(
             new_lines.select(F.col("l_orderkey").alias("k"))).distinct()
-        recomputed = facts.sales_summary_rows(
+        heads, lines = staged_heads.read(buckets), staged_lines.read(buckets)
+        heads = new_heads if heads is None else heads
+        lines = new_lines if lines is None else lines
+        rows = facts.sales_summary_rows(
             heads.join(touched, F.col("o_orderkey") == F.col("k"), "left_semi"),
             lines.join(touched, F.col("l_orderkey") == F.col("k"), "left_semi"),
             offers, customers).select(*FACT_COLUMNS)
-        current = _read(wh, "final", "fct_sales_summary_incremental")
-        kept = None if current is None else current.join(
-            touched, F.col("dd_order_key") == F.col("k"), "left_anti")
-        wh.write(recomputed if kept is None else kept.unionByName(recomputed), "final", "fct_sales_summary_incremental")
-        wh.write_marker(marker, {"watermark": hi.isoformat()})
-    wh.release_all_superseded()
-    return wh.read("final", "fct_sales_summary_incremental", columns=FACT_COLUMNS)
+        current = fact.read(buckets)
+        if current is not None:
+            rows = rows.unionByName(current.join(touched, F.col("dd_order_key") == F.col("k"), "left_anti"))
+        fact.replace(buckets, rows, {"watermark": hi.isoformat()})
+    for table in (staged_heads, staged_lines, fact):
+        table.release_all_superseded()
+    return fact.read().select(*FACT_COLUMNS)

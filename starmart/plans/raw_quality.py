@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans.orders import SHIP_MODES
@@ -39,26 +39,34 @@ def relation_name(child_cols, parent_cols) -> str:
     return f"{side(child_cols)}->{side(parent_cols)}"
 
 
+def _short(text: Column) -> Column:
+    """A text of up to 32 characters, or the 33 characters that stand for a longer one."""
+    return F.when(F.length(text) <= 32, text).when(text.isNotNull(), F.concat(F.md5(text), F.lit("#")))
+
+
 def profile(name: str, df: DataFrame) -> DataFrame:
     """Row count, nulls and exact distinct non-null values of every column.
 
     Columns are unpivoted to ``(column_name, value as text)`` so one grouped
     distinct count covers them all; the text form of each type is one-to-one,
-    so distinct texts are distinct values.
+    so distinct texts are distinct values.  Of texts over 32 characters only a
+    digest is shuffled.  Columns of an empty table report zeros.
     """
     # Two instants in the hour that a clock change repeats read the same as text.
     df = df.withColumns({c: F.unix_micros(c) for c, kind in df.dtypes if kind == "timestamp"})
     cols = df.columns
     long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols
+        F.struct(F.lit(c).alias("column_name"), _short(F.col(c).cast("string")).alias("v")) for c in cols
     ])).alias("x")).select("x.*")
     per = long.groupBy("column_name").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("v").isNull()).alias("null_count"),
         F.count_distinct("v").alias("distinct_values"),
     )
-    return per.select(F.lit(name).alias("table_name"), "column_name", "row_count", "null_count",
-                      "distinct_values")
+    zero = F.lit(0).cast("bigint")
+    return df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string").join(per, "column_name", "left").select(
+        F.lit(name).alias("table_name"), "column_name",
+        *[F.coalesce(c, zero).alias(c) for c in ("row_count", "null_count", "distinct_values")])
 
 
 def duplicates(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -70,7 +78,7 @@ def duplicates(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame:
         F.sum("_rows").cast("bigint").alias("distinct_rows"),
         F.count("*").cast("bigint").alias("distinct_keys"),
         F.count_if(F.col("_rows") >= 2).cast("bigint").alias("conflicting_keys"),
-    ).select(F.lit(name).alias("table_name"), "row_count",
+    ).select(F.lit(name).alias("table_name"), F.coalesce("row_count", F.lit(0)).alias("row_count"),
              F.coalesce("distinct_rows", F.lit(0)).alias("distinct_rows"), "distinct_keys", "conflicting_keys")
 
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import scd2
+from starmart.operators.diff import row_changes
 from starmart.plans import checks, facts
 from starmart.plans import history as hist
 from starmart.plans.loads import load_staging
@@ -67,14 +68,20 @@ def update_history(wh: Warehouse, dims: dict[str, DataFrame], run_ts: datetime |
     return dict(run_all([lambda s=s: one(s) for s in (hist.CUSTOMER, hist.SUPPLIER, hist.PRODUCT)]))
 
 
-def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str, run_ts: datetime | str) -> DataFrame:
+# What a refresh leaves behind, by layer.
+REFRESHED = (*(("staging", t) for t in SOURCE_TABLES), *(("final", t) for t in MART_ORDER),
+             *(("snapshots", f"{d}_snapshot") for d in ("dim_customer", "dim_supplier", "dim_product")))
+
+
+def refresh(src: Source, warehouse_dir: str, run_ts: datetime | str) -> DataFrame:
     """Run the whole daily job and report what each layer holds afterwards.
 
     Check failures are recorded in the stored report (``audit.dq_report``),
     not raised.
     """
+    spark = src.spark
     wh = Warehouse(spark, warehouse_dir)
-    load_staging(wh, Source(spark, source_dir), SOURCE_TABLES)
+    load_staging(wh, src, SOURCE_TABLES)
     staged = StagedTables(**{t: wh.read("staging", t) for t in SOURCE_TABLES})
     marts = Marts(spark, staged, run_ts)
     written, _ = materialize(wh, marts)
@@ -88,3 +95,21 @@ def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str, run_ts: da
                                                              F.lit(t).alias("table_name"), "row_count")
               for layer, t, df in rows]
     return reduce(DataFrame.unionByName, counts)
+
+
+def refresh_impact(wh: Warehouse, before: Source, after: Source, run_times: tuple[str, str]) -> DataFrame:
+    """Refresh from two states of the source in turn and report the rows that changed in every table.
+
+    The second refresh continues the history of the first.  Build times and
+    version ids are left out of the comparison.
+    """
+    refresh(before, wh.root, run_times[0])
+    first = {table: wh.current_version(*table) for table in REFRESHED}
+    refresh(after, wh.root, run_times[1])
+
+    def one(table: tuple[str, str]) -> tuple:
+        changes = row_changes(wh.read_version(*table, first[table]), wh.read(*table), ["created_at", "updated_at", "scd_id"])
+        return (*table, *changes.first())
+
+    rows = run_all([lambda t=t: one(t) for t in REFRESHED])
+    return wh.spark.createDataFrame(rows, "layer string, table_name string, rows_added bigint, rows_removed bigint")

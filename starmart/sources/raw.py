@@ -45,13 +45,14 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
 
 
 class Source:
-    """The raw tables under one directory, read lazily by name."""
+    """The raw tables under one directory, read lazily by name; ``edited`` tables take the place of theirs."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                 edited: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(edited or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_TABLES:

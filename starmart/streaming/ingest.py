@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.timeutil import instant, utc_date
 from starmart.operators.latest import HEADER_KEY, HEADER_ORDER, LINE_KEY, LINE_ORDER, latest_by
-from starmart.operators.upsert import merge_latest
+from starmart.operators.upsert import merge_latest, upsert
 from starmart.plans.orders import clean_mode
+from starmart.sources.buckets import BucketedTable
 from starmart.sources.layers import Warehouse
 
 
@@ -85,31 +86,28 @@ def finish_epoch(wh: Warehouse, stream: str, epoch: int) -> None:
     wh.write_marker(f"{stream}_epoch", {"epoch": epoch, "pins": {}, "done": epoch})
 
 
-def latest_version_sink(wh: Warehouse, layer: str, name: str, keys: Sequence[str], order: Sequence[str],
-                        columns: Sequence[str] | None = None):
-    """A micro-batch handler that upserts rows into ``layer.name`` keeping the latest version per key."""
+def latest_version_sink(table: BucketedTable, keys: Sequence[str], order: Sequence[str]):
+    """A micro-batch handler that upserts rows into ``table``, keeping the latest version per key."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*columns) if columns else batch
-        wh.write(merge_latest(_stored(wh, layer, name), rows, keys, order), layer, name)
-    handle.warehouse = wh
+        upsert(table, batch, keys, order)
+    handle.warehouse = table
     return handle
 
 
-def ingest_lines(spark, folder, wh, checkpoint, columns=None, files_per_batch=1) -> DataFrame:
+def ingest_lines(spark, folder, wh, checkpoint, files_per_batch=1) -> DataFrame:
     """Stream order lines into a staged table with the latest version of each line."""
+    table = BucketedTable(wh, "staging", "order_lines_latest", LINE_KEY)
     run_until_caught_up(drops(spark, folder, "order_lines", files_per_batch),
-                        latest_version_sink(wh, "staging", "order_lines_latest", LINE_KEY, LINE_ORDER, columns),
-                        checkpoint, "order_lines_ingest")
-    return wh.read("staging", "order_lines_latest")
+                        latest_version_sink(table, LINE_KEY, LINE_ORDER), checkpoint, "order_lines_ingest")
+    return table.read()
 
 
-def ingest_headers(spark, folder, wh, checkpoint, columns=None, files_per_batch=1) -> DataFrame:
+def ingest_headers(spark, folder, wh, checkpoint, files_per_batch=1) -> DataFrame:
     """Stream order headers into a staged table with the latest version of each order."""
+    table = BucketedTable(wh, "staging", "order_headers_latest", HEADER_KEY)
     run_until_caught_up(drops(spark, folder, "order_headers", files_per_batch),
-                        latest_version_sink(wh, "staging", "order_headers_latest", HEADER_KEY, HEADER_ORDER,
-                                            columns),
-                        checkpoint, "order_headers_ingest")
-    return wh.read("staging", "order_headers_latest")
+                        latest_version_sink(table, HEADER_KEY, HEADER_ORDER), checkpoint, "order_headers_ingest")
+    return table.read()
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
