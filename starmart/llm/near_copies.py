@@ -20,6 +20,7 @@ So a group of any size costs a few comparisons per document, not one per pair, a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -157,6 +158,12 @@ def _pairs(met: DataFrame, sketches: DataFrame, few: int, percent: int) -> DataF
     return pairs.where(F.col("led") | close).select("node", "rank", "leader", "led")
 
 
+def _sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with both sets' shingles."""
+    return (pairs.join(sets.select("node", F.col("shingles").alias("own")), "node")
+            .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("led_by")), "leader"))
+
+
 def _groups(met: DataFrame, sketches: DataFrame, gather: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """The groups of linked sets among those that met: node and root, as ``component_roots`` gives them.
 
@@ -173,12 +180,12 @@ def _groups(met: DataFrame, sketches: DataFrame, gather: Callable[[DataFrame], D
         pairs = stored(_pairs(met, sketches, few, percent))
         if sets is None:  # later rounds compare only sets of the first
             sets = gather(pairs.select("node").union(pairs.select("leader")).distinct())
-        sides = (pairs.join(sets.select("node", F.col("shingles").alias("own")), "node")
-                 .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("led_by")), "leader"))
-        compared = stored(sides.mapInPandas(
+        # The first round compares the most sets by far; in two halves their shingles take half the disk.
+        halves = [pairs] if roots is not None else [pairs.where(F.col("node") % 2 == 0), pairs.where(F.col("node") % 2 != 0)]
+        compared = reduce(DataFrame.union, [stored(_sides(half, sets).mapInPandas(
             lambda batches: _compare(batches, percent),
             "node long, leader long, rank long, led boolean, size long, linked boolean, more array<long>, less array<long>")
-            .where("led or linked"))
+            .where("led or linked")) for half in halves])
         if roots is not None and compared.isEmpty():
             break
         links = compared.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
