@@ -452,6 +452,26 @@ def refresh_impact(spark: SparkSession, source_dir: str, warehouse_dir=None,
     return impact(wh, Source(spark, source_dir), Source(spark, source_dir, edited={"customers": edited}), run_times)
 
 
+def mart_reconciliation(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+    """Orders and units of each fact against the source, per order year."""
+    from starmart.plans.restatement import reconcile
+    _, heads, lines = _latest(spark, source_dir)
+    m = marts_for(spark, source_dir, run_ts)
+    return reconcile(heads, lines, {
+        "fct_sales_summary": (m.fct_sales_summary, "total_order_qty"),
+        "fct_order_lineitem": (m.fct_order_lineitem, "order_qty"),
+        "fct_order_lineitem_by_part": (m.fct_order_lineitem_by_part, "order_qty")})
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each order month's reported orders, revenue and profit moved as late rows arrived."""
+    from starmart.plans import dimensions as dims
+    from starmart.plans.restatement import restated_months
+    src = Source(spark, source_dir)
+    customers = dims.customer_rows(src.customers.distinct(), src.nations, src.regions)
+    return restated_months(src.order_headers, src.order_lines, src.partsupp.distinct(), customers)
+
+
 # Lines and value of the order-line fact per year and region of the supplier.
 SUPPLIER_REGION_SALES = """
 select year(f.order_date) as order_year, s.region as supplier_region, count(*) as lines,

@@ -1,9 +1,9 @@
 """Replaying the daily history runs in order, resumable after a stop.
 
 Runs are applied in spans of consecutive days, oldest first.  After each span
-every history is written as a new table version in the ``snapshots`` layer,
-the per-run sizes are added to the report, and a progress marker records the
-last completed run; a restarted job continues after it, and a finished span
+a dimension's history is written as a new table version in the ``snapshots``
+layer, its per-run sizes are added to its report, and its progress marker
+records the last completed run; a restarted job continues after it, and a finished span
 is never applied twice.
 """
 
@@ -21,7 +21,6 @@ from starmart.sources.layers import Warehouse, ensure_checkpoint_dir
 from starmart.sources.raw import Source
 
 SPECS = {"customer": hist.CUSTOMER, "supplier": hist.SUPPLIER, "product": hist.PRODUCT}
-REPORT = "history_catchup_report"
 
 
 def all_states(src: Source, first_run=hist.FIRST_RUN, runs: int = hist.RUNS) -> dict[str, DataFrame]:
@@ -37,48 +36,47 @@ def snapshot_name(spec: hist.HistorySpec) -> str:
     return f"{spec.name}_snapshot"
 
 
+def _catch_up_one(wh: Warehouse, dim: str, states: DataFrame, first_run, runs: int, span: int) -> DataFrame:
+    """Apply the outstanding runs of one dimension; return its sizes after every run."""
+    spec, marker, report = SPECS[dim], f"history_progress_{dim}", f"history_runs_{dim}"
+    name = snapshot_name(spec)
+    progress = wh.read_marker(marker) or {}
+    first = progress.get("last_run", -1) + 1
+    if first < runs:
+        states = states.checkpoint(eager=True)
+    while first < runs:
+        last = min(first + span - 1, runs - 1)
+        # The version that the span starts from is fixed before it writes, so
+        # a restart after a stop between its writes starts from the same one.
+        if "pin" not in progress:
+            progress = {"last_run": first - 1, "pin": wh.current_version("snapshots", name)}
+            wh.write_marker(marker, progress)
+        before = None if progress["pin"] is None else wh.read_version("snapshots", name, progress["pin"])
+        wh.write(hist.apply_runs(states, spec, before, first, last), "snapshots", name)
+        sizes = hist.counts_after_runs(wh.read("snapshots", name), spec.key, first_run, first, last, dim)
+        if wh.exists("audit", report):
+            sizes = wh.read("audit", report).where(F.col("run") < first).unionByName(sizes)
+        wh.write(sizes, "audit", report)
+        progress = {"last_run": last}
+        wh.write_marker(marker, progress)
+        first = last + 1
+    return wh.read("audit", report)
+
+
 def catch_up(spark: SparkSession, source_dir: str, warehouse_dir: str, dims=("customer", "supplier", "product"),
              first_run=hist.FIRST_RUN, runs: int = hist.RUNS, span: int = 15) -> DataFrame:
     """Apply runs ``0..runs-1`` in spans of ``span`` days; return the per-run report.
 
     The report has one row per run: ``run_ts`` and, per dimension, the number
-    of versions and of open versions after that run.
+    of versions and of open versions after that run.  Each dimension keeps its
+    own progress, so jobs for different dimensions can share a warehouse.
     """
     wh = Warehouse(spark, warehouse_dir)
     ensure_checkpoint_dir(spark, warehouse_dir)
-    src = Source(spark, source_dir)
-    marker = f"history_progress_{'_'.join(dims)}"
-    progress = wh.read_marker(marker) or {}
-    done = progress.get("last_run", -1)
-    states = {d: s.checkpoint(eager=True) for d, s in all_states(src, first_run, runs).items() if d in dims}
-    first = done + 1
-    while first < runs:
-        last = min(first + span - 1, runs - 1)
-        # The versions that the span starts from are fixed before it writes, so
-        # a restart after a stop between its writes starts from the same ones.
-        if "pins" not in progress:
-            progress = {"last_run": first - 1, "pins": {d: wh.current_version("snapshots", snapshot_name(SPECS[d])) for d in dims}}
-            wh.write_marker(marker, progress)
-        pins = progress["pins"]
-
-        def one(d: str, first: int = first, last: int = last, pins: dict = pins) -> DataFrame:
-            spec = SPECS[d]
-            name = snapshot_name(spec)
-            before = None if pins[d] is None else wh.read_version("snapshots", name, pins[d])
-            after = hist.apply_runs(states[d], spec, before, first, last)
-            wh.write(after, "snapshots", name)
-            return hist.counts_after_runs(wh.read("snapshots", name), spec.key, first_run, first, last, d)
-
-        # The dimensions' histories are independent: their spans run as concurrent jobs.
-        parts = run_all([lambda d=d: one(d) for d in dims])
-        span_report = reduce(lambda a, b: a.join(b, "run"), parts)
-        previous = wh.read("audit", REPORT) if wh.exists("audit", REPORT) else None
-        report = span_report if previous is None else previous.where(F.col("run") < first).unionByName(span_report)
-        wh.write(report, "audit", REPORT)
-        progress = {"last_run": last}
-        wh.write_marker(marker, progress)
-        first = last + 1
+    states = all_states(Source(spark, source_dir), first_run, runs)
+    # The dimensions' histories are independent: they run as concurrent jobs.
+    reports = run_all([lambda d=d: _catch_up_one(wh, d, states[d], first_run, runs, span) for d in dims])
     wh.release_all_superseded()
-    report = wh.read("audit", REPORT)
+    report = reduce(lambda a, b: a.join(b, "run"), reports)
     cols = [c for d in dims for c in (f"{d}_versions", f"{d}_open")]
     return report.select(cf.run_instant(F.col("run"), first_run).alias("run_ts"), *cols)

@@ -188,3 +188,21 @@ def test_catchup_stopped_between_its_writes_applies_no_run_twice(spark, sf0001,
     catchup.catch_up(spark, sf0001, whole, dims=(dim,), runs=30, span=30)
     got, expected = (rows_of_spark(Warehouse(spark, r).read("snapshots", name)) for r in (root, whole))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_history_jobs_share_a_warehouse(spark, sf0001, tmp_path):
+    from starmart import jobs
+    root = str(tmp_path)
+    customers = jobs.snapshot_customer(spark, sf0001, root).count()
+    suppliers = jobs.snapshot_supplier(spark, sf0001, root).count()
+    last = jobs.refresh_catchup(spark, sf0001, root, span=106).orderBy(F.desc("run_ts")).first()
+    assert (last.customer_versions, last.supplier_versions) == (customers, suppliers)
+    # Nothing is outstanding, so a repeated job leaves the history as it is.
+    assert jobs.snapshot_customer(spark, sf0001, root).count() == customers
+
+
+def test_an_older_run_is_refused(spark):
+    incoming = spark.createDataFrame([("a", 1)], "k string, v int")
+    history = scd2.apply(None, incoming, "k", ["v"], "2025-01-02T00:00:00Z")
+    with pytest.raises(ValueError, match="older"):
+        scd2.apply(history, incoming, "k", ["v"], "2025-01-01T00:00:00Z")
