@@ -19,15 +19,18 @@ from starmart.sources.layers import Warehouse
 
 BUCKET = "_bucket"
 
+#: Session setting for the number of buckets of new tables; thousands suit tables of many terabytes.
+BUCKETS_CONF, BUCKETS = "spark.starmart.merge.buckets", 16
+
 
 class BucketedTable:
     """``layer.name`` in ``buckets`` buckets by ``keys``; the number is fixed by the first merge."""
 
-    def __init__(self, wh: Warehouse, layer: str, name: str, keys: Sequence[str], buckets: int = 64):
+    def __init__(self, wh: Warehouse, layer: str, name: str, keys: Sequence[str], buckets: int | None = None):
         self.wh, self.keys = wh, list(keys)
         self.dir = f"{wh.table_dir(layer, name)}/buckets"
         self.marker = f"buckets_{layer}_{name}"
-        self.buckets = self._record().get("buckets", buckets)
+        self.buckets = self._record().get("buckets", buckets or int(wh.spark.conf.get(BUCKETS_CONF, str(BUCKETS))))
         self._written: list[str] = []
 
     def _record(self) -> dict:
