@@ -7,7 +7,6 @@ spend their weights on what tells close relatives apart.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -36,10 +35,14 @@ _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 BUCKETS = 2048
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint32)
 
 
+def _is_written(text: str | None) -> bool:
+    """Whether a text has a letter; digits, fractions and other numerals are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 class Machine(NamedTuple):
     """A linear machine: positive scores speak for ``first``, negative ones for ``second``."""
     first: str
@@ -96,7 +99,7 @@ def fit(docs: DataFrame, per_language: int = 1000, key: str = "doc_id", text: st
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            rows = rows[[bool(_LETTER.search(t or "")) for t in rows["text"]]]
+            rows = rows[[_is_written(t) for t in rows["text"]]]
             yield pd.DataFrame({"lang": rows["lang"], "family": rows["lang"].map(family_of),
                                 "grams": pd.Series([trigram_frequencies(t) for t in rows["text"]], rows.index, object)})
 
@@ -127,7 +130,7 @@ def predict(text: str | None, model: LanguageModel) -> tuple[str, float]:
 
     They are ``und`` and 0 if it has no letter, or if the model knows no language.
     """
-    if not model.members or not _LETTER.search(text or ""):
+    if not model.members or not _is_written(text):
         return UNKNOWN, 0.0
     grams = trigram_frequencies(text)
     family, sure = _decide(grams, model.families, list(model.members))
@@ -139,7 +142,7 @@ def has_letter(text: Column) -> Column:
     """Whether a text has a letter, and so is in some language."""
     @F.pandas_udf("boolean")
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(_LETTER.search(t or "")) for t in texts], dtype=bool)
+        return pd.Series([_is_written(t) for t in texts], dtype=bool)
     return found(text)
 
 

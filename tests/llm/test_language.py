@@ -14,7 +14,7 @@ def test_held_out_accuracy(spark):
     right = sum(r.lang == r.p.lang_pred for r in found)
     assert right >= 0.95 * len(found)
     assert all(0 <= r.p.score <= 1 for r in found)
-    for text in (None, "", " 12 ### \n"):
+    for text in (None, "", " 12 ### \n", "½ ² ① Ⅷ"):
         assert predict(text, model) == ("und", 0.0)
     assert predict("the and of that " * 100_000, model)[0] == "en"
 

@@ -42,3 +42,8 @@ def test_hints_do_not_delete_the_content():
         assert text in main_text(f"<article><h1>Title</h1><div class='{names}'><p>{text}</p></div></article>", weights)
     for names in ("comments", "site-footer", "x related-posts"):
         assert main_text(f"<div><p>{text}</p></div><div class='{names}'><div>a</div>{'other ' * 300}</div>", weights) == text
+
+
+def test_a_closed_drawing_hides_nothing_after_it():
+    page = '<article><p>before<svg width="9"/> between <svg class=x><path d="M0"/>hidden</svg>after</p></article>'
+    assert main_text(page, {"word": 1.0}) == "before between after"
