@@ -43,6 +43,16 @@ BESIDE_HINTS = {
     "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "inner", "item", "items", "left",
     "links", "list", "main", "page", "posts", "primary", "right", "secondary", "section", "site", "top", "widget", "wrap", "wrapper",
 }
+#: Words that tell an advert, comments or the like in any name (``user-comments``, ``adSlot``) ...
+TELLING = {
+    "ad", "ads", "adsbygoogle", "advert", "advertisement", "advertising", "adverts", "comment", "comments", "cookie", "cookies",
+    "disqus", "newsletter", "promo", "promoted", "promotion", "replies", "sponsor", "sponsored", "subscribe",
+}
+#: ... unless the name states how something else looks or behaves: ``comments-open``, ``no-ads``.
+STATES = {
+    "active", "closed", "count", "disabled", "enabled", "free", "has", "hidden", "is", "no", "not", "off", "on", "open", "show",
+    "supports", "with", "without",
+}
 #: What a score counts within an element with such a name.
 HINTED = 0.1
 #: Elements within a line of text; any other tag ends a block.
@@ -60,11 +70,11 @@ def _is_aside(name: str, inside: int) -> bool:
 
 
 def _is_hinted(attributes: str) -> bool:
-    """Whether a whole name in a class, id or role is a hint, alone or with words that change nothing."""
+    """Whether a name in a class, id or role has a telling word, or is a hint, alone or with words that change nothing."""
     for hint in _HINT.finditer(attributes):
-        for name in "".join(hint.groups("")).lower().split():
-            words = {w for w in re.split(r"[^a-z]+", name) if w}
-            if words & ASIDE_HINTS and words <= ASIDE_HINTS | BESIDE_HINTS:
+        for name in "".join(hint.groups("")).split():
+            words = {w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if w}
+            if words & TELLING and not words & STATES or words & ASIDE_HINTS and words <= ASIDE_HINTS | BESIDE_HINTS:
                 return True
     return False
 

@@ -8,26 +8,47 @@ document that a block begins in started.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.common import stored
 
 
-def read_token_files(spark: SparkSession, path: str, id_bytes: int = 2, block_ids: int = 1 << 20) -> DataFrame:
+def file_system_of(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path or address, and the path there."""
+    local = path.removeprefix("file:")
+    return FileSystem.from_uri(path) if "://" in local else (LocalFileSystem(), "/" + local.lstrip("/"))
+
+
+def read_token_files(spark: SparkSession, path: str, id_bytes: int = 2, block_ids: int = 1 << 20,
+                     task_bytes: int = 128 << 20) -> DataFrame:
     """Blocks of every file that ``path`` names: file, offset (in ids), ids.
 
-    A file may have up to 2 GB, as Spark reads binary files whole.
+    Files may have any size: only their lengths are listed, and each task
+    reads about ``task_bytes`` of them, one block at a time.  A file of no ids
+    has no blocks.  Tasks open the files themselves, so these must be in a
+    store that Arrow reads (a shared disk, HDFS, S3, GCS).
     """
     size = id_bytes * block_ids
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "content")
-    starts = F.sequence(F.lit(0), F.greatest(F.length("content") - 1, F.lit(0)), F.lit(size))
-    return (files.select("file", "content", F.explode(starts).alias("at"))
-            .select("file", (F.col("at") / id_bytes).cast("long").alias("offset"), F.expr(f"substring(content, at + 1, {size})").alias("ids")))
+    files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
+    total = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(math.ceil(total / task_bytes), min(math.ceil(total / size), spark.sparkContext.defaultParallelism), 1)
+    ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(size).cast("long"))).alias("at"))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for file, at in zip(rows["path"], rows["at"]):
+                system, place = file_system_of(file)
+                with system.open_input_file(place) as f:
+                    yield pd.DataFrame({"file": [file], "offset": [at // id_bytes], "ids": [f.read_at(size, at)]})
+
+    return ranges.repartition(tasks).mapInPandas(read, "file string, offset long, ids binary")
 
 
 def count_tokens(blocks: DataFrame, separator: int, id_bytes: int = 2) -> DataFrame:

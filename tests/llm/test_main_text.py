@@ -47,3 +47,11 @@ def test_hints_do_not_delete_the_content():
 def test_a_closed_drawing_hides_nothing_after_it():
     page = '<article><p>before<svg width="9"/> between <svg class=x><path d="M0"/>hidden</svg>after</p></article>'
     assert main_text(page, {"word": 1.0}) == "before between after"
+
+
+def test_adverts_and_comments_within_an_article():
+    names = ("ad-slot", "ad-unit", "google-ads", "adsbygoogle", "promo-card", "newsletter-signup", "user-comments",
+             "reader-comments", "article-comments", "comment-thread", "adSlot", "x userComments")
+    for name in names:
+        page = f"<article><p>{'word ' * 50}</p><div class='{name}'><div>Buy</div><p>this {'now ' * 60}</p></div><p>end</p></article>"
+        assert main_text(page, {"word": 1.0, "p": -0.1, "div": -1.0}) == "word " * 50 + "end", name

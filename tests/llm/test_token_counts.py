@@ -31,3 +31,12 @@ def test_round_trip(spark, tmp_path, block):
 def test_no_blocks(spark):
     blocks = spark.createDataFrame([("f", 0, None)], "file string, offset long, ids binary")
     assert count_tokens(blocks, 9).count() == 0 and count_tokens(blocks.limit(0), 9).count() == 0
+
+
+def test_one_file_is_read_by_several_tasks(spark, tmp_path):
+    ids = np.tile(np.array([1, 2, 3, 9], "<u2"), 5000)
+    (tmp_path / "a b%20c").write_bytes(ids.tobytes())
+    blocks = read_token_files(spark, str(tmp_path), block_ids=1000, task_bytes=4000)
+    assert blocks.rdd.getNumPartitions() == 10 and blocks.count() == 20
+    counted = count_tokens(blocks.selectExpr("*", "1 as begin", "2 as stop").union(blocks.selectExpr("'copy'", "offset", "ids", "1", "2")), 9)
+    assert {tuple(r) for r in counted.groupBy("n_tokens", "ended").count().collect()} == {(3, True, 10_000)}
