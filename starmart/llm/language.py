@@ -8,6 +8,7 @@ spend their weights on what tells close relatives apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.common import stored
+from starmart.plans.parallel import run_all
 
 #: Families of common written languages, by ISO 639-1 code.  Any other code is a family of its own.
 FAMILIES = {
@@ -75,27 +77,33 @@ def trigram_frequencies(text: str) -> np.ndarray:
 
 
 def _fit(rows: DataFrame, column: str, classes: list[str]) -> list[Machine]:
-    """One machine for each pair of classes."""
-    machines = []
-    for first, second in combinations(classes, 2):
+    """One machine for each pair of classes, several trained at once."""
+    def train(first: str, second: str) -> Machine:
         own = rows.where(F.col(column).isin(first, second)).select("features", (F.col(column) == first).cast("double").alias("label"))
         fitted = LinearSVC(maxIter=30, regParam=1e-3, standardization=False).fit(own)
-        machines.append(Machine(first, second, fitted.coefficients.toArray(), fitted.intercept))
-    return machines
+        return Machine(first, second, fitted.coefficients.toArray(), fitted.intercept)
 
+    return run_all([partial(train, *pair) for pair in combinations(classes, 2)])
 
-def fit(docs: DataFrame, per_language: int = 1000, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
+
+def fit(docs: DataFrame, per_language: int = 1000, key: str = "doc_id", text: str = "text", lang: str = "lang",
+        parts: int = 64) -> LanguageModel:
     """Learn from at most ``per_language`` documents of each language.
 
     They are the ones whose keys hash lowest, so they come from all over the
     table and are the same on every run.  Documents without a language (``und``
     names none), a key or a letter teach nothing.  The sample is small and passed over many times,
-    so it is kept in few partitions.
+    so it is kept in few partitions.  It is drawn in two steps, from ``parts``
+    parts of each language and then from their lowest, so that no task ranks a
+    whole language.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.nullif(F.col(lang), F.lit(UNKNOWN)).alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    chosen = (docs.where("key is not null and lang is not null").select("key", "lang")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("key"))
+    chosen = (docs.where("key is not null and lang is not null")
+              .select("key", "lang", F.xxhash64("key").alias("rank"), F.pmod(F.crc32(F.col("key").cast("string").cast("binary")), F.lit(parts)).alias("part")))
+    for group in (["lang", "part"], ["lang"]):
+        lowest = Window.partitionBy(group).orderBy("rank", "key")
+        chosen = chosen.withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= per_language)
+    chosen = chosen.select("key")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
