@@ -303,8 +303,8 @@ def _history(spark: SparkSession, source_dir: str, dim: str, warehouse_dir=None,
     catchup.catch_up(spark, source_dir, wh_dir, dims=(dim,), span=span)
     spec = catchup.SPECS[dim]
     from starmart.operators.scd2 import HISTORY_COLUMNS
-    return Warehouse(spark, wh_dir).read("snapshots", catchup.snapshot_name(spec),
-                                         columns=[*spec.columns, *HISTORY_COLUMNS])
+    from starmart.sources.history_log import HistoryLog
+    return HistoryLog(Warehouse(spark, wh_dir), catchup.snapshot_name(spec)).read().select(*spec.columns, *HISTORY_COLUMNS)
 
 
 def snapshot_customer(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
@@ -361,15 +361,16 @@ def snapshot_archive(spark: SparkSession, source_dir: str, cutoff: str = "2025-0
                      warehouse_dir=None) -> DataFrame:
     """Move closed customer versions that ended by a cutoff into the archive; return them."""
     from starmart.operators import scd2
+    from starmart.sources.history_log import HistoryLog
     wh_dir = warehouse_dir or fresh_root(spark)
     wh = Warehouse(spark, wh_dir)
     h = snapshot_customer(spark, source_dir, wh_dir)
     archived, live = scd2.split_archive(h, cutoff)
-    # The live history is written as a new version; the archive only ever grows.
+    # The live history starts over without them; the archive only ever grows.
     previous = wh.read("archive", "dim_customer_snapshot") if wh.exists("archive", "dim_customer_snapshot") else None
     wh.write(archived if previous is None else previous.unionByName(archived).distinct(), "archive",
              "dim_customer_snapshot")
-    wh.write(live, "snapshots", "dim_customer_snapshot")
+    HistoryLog(wh, "dim_customer_snapshot").replace(live)
     return wh.read("archive", "dim_customer_snapshot").select("sk_customer_key", "valid_from", "valid_to")
 
 

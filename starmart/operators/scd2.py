@@ -7,10 +7,12 @@ Versions change only when a tracked column changes (null-safe); untracked
 columns keep the values of the version's first run, and keys that leave the
 dimension stay open.
 
-``apply`` performs one run against the stored history and returns the new
-history, which the caller writes as a new table version.  ``replay`` computes
-the history of a whole series of runs in one pass from the dimension's state
-at each run; both give the same versions.
+``run_changes`` performs one run against a history and returns only what it
+adds: the versions it opens, and an end (``scd_id`` and ``valid_to`` alone) for
+each version it closes.  ``merged`` puts the ends into their versions, and
+``apply`` does both.  ``replay`` computes the history of a whole series of runs
+in one pass from the dimension's state at each run; both give the same
+versions, and ``span_changes`` gives what such a series adds.
 """
 
 from __future__ import annotations
@@ -27,6 +29,14 @@ from starmart.operators.latest import latest_by
 
 HISTORY_COLUMNS = ["scd_id", "scd_updated_at", "valid_from", "valid_to"]
 
+#: Versions with the ends that later runs gave them; ``{log}`` is the table of both.
+MERGED_SQL = """
+select v.* except (valid_to), coalesce(e.ended, v.valid_to) as valid_to
+from {log} v left join (
+  select scd_id as ended_id, min(valid_to) as ended from {log} where valid_from is null group by scd_id
+) e on v.scd_id = e.ended_id
+where v.valid_from is not null"""
+
 
 def _differs(tracked: Sequence[str], left: str, right: str) -> Column:
     cond = F.lit(False)
@@ -76,16 +86,21 @@ def changes(open_versions: DataFrame, incoming: DataFrame, key: str, tracked: Se
     return j.select(*out, kind.alias("change_type"))
 
 
-def apply(history: DataFrame | None, incoming: DataFrame, key: str, tracked: Sequence[str],
-          run_ts: datetime | str) -> DataFrame:
-    """One run: close changed versions at ``run_ts`` and open versions for new and changed keys.
+def merged(log: DataFrame) -> DataFrame:
+    """The versions among opened versions and ends, each with its ``valid_to``."""
+    return log.sparkSession.sql(MERGED_SQL, log=log)
+
+
+def run_changes(history: DataFrame | None, incoming: DataFrame, key: str, tracked: Sequence[str],
+                run_ts: datetime | str) -> DataFrame:
+    """What one run adds: versions of new and changed keys, and the ends of those that changed.
 
     The decision is made per key, on one representative of its open version
     and one of its incoming rows (copies of a row are identical); a changed
     key closes all its open copies and opens all its incoming rows.  Only open
-    versions take part in the join; closed versions pass through.  Rerunning
-    a run on its own result changes nothing.  A run before the latest version
-    is refused, as it would end versions before they began.
+    versions take part.  A run repeated on its own result adds nothing.  A run
+    before the latest version is refused, as it would end versions before they
+    began.
     """
     if history is None:
         return initial(incoming, key, run_ts)
@@ -93,28 +108,25 @@ def apply(history: DataFrame | None, incoming: DataFrame, key: str, tracked: Seq
     later = history.agg(F.max("valid_from").alias("last")).where(F.col("last") > ts).select(F.col("last").cast("string")).first()
     if later:
         raise ValueError(f"run {run_ts} is older than the history's latest version ({later[0]})")
-    cols = incoming.columns
-    is_open = F.col("valid_to").isNull()
-    closed = history.where(~is_open).select(*cols, *HISTORY_COLUMNS)
-    open_v = history.where(is_open).select(*cols, *HISTORY_COLUMNS)
-    h = one_row_per_key(open_v.select(key, *tracked), key).alias("h")
+    open_v = history.where(F.col("valid_to").isNull())
+    h = one_row_per_key(open_v.select(key, *tracked, "scd_id"), key).alias("h")
     i = one_row_per_key(incoming.select(key, *tracked), key).alias("i")
-    has_h, has_i = F.col(f"h.{key}").isNotNull(), F.col(f"i.{key}").isNotNull()
-    decision = h.join(i, F.col(f"h.{key}") == F.col(f"i.{key}"), "full_outer").select(
-        F.coalesce(F.col(f"h.{key}"), F.col(f"i.{key}")).alias("_key"),
-        (has_h & has_i & _differs(tracked, "h", "i")).alias("_changed"),
-        (has_i & ~has_h).alias("_new"),
-    ).where(F.col("_changed") | F.col("_new"))
-    moving = decision.select("_key", "_changed")
-    kept = open_v.join(moving, F.col(key) == F.col("_key"), "left").select(
-        *cols, "scd_id", "scd_updated_at", "valid_from",
-        F.when(F.col("_changed"), ts).otherwise(F.lit(None).cast("timestamp")).alias("valid_to"),
-    )
-    opened = incoming.join(decision.select("_key"), F.col(key) == F.col("_key"), "left_semi").select(
-        *cols, _version_id(key, ts).alias("scd_id"), ts.alias("scd_updated_at"), ts.alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"),
-    )
-    return closed.unionByName(kept).unionByName(opened)
+    has_h = F.col(f"h.{key}").isNotNull()
+    moving = i.join(h, F.col(f"h.{key}") == F.col(f"i.{key}"), "left").where(
+        F.col(f"i.{key}").isNotNull() & (~has_h | _differs(tracked, "h", "i"))
+    ).select(F.col(f"i.{key}").alias("_key"), F.col("h.scd_id").alias("_ended"))
+    opened = initial(incoming.join(moving, F.col(key) == F.col("_key"), "left_semi"), key, run_ts)
+    ends = moving.where(F.col("_ended").isNotNull()).select(F.col("_ended").alias("scd_id"), ts.alias("valid_to"))
+    return opened.unionByName(ends, allowMissingColumns=True)
+
+
+def apply(history: DataFrame | None, incoming: DataFrame, key: str, tracked: Sequence[str],
+          run_ts: datetime | str) -> DataFrame:
+    """The history after one run (see ``run_changes``)."""
+    added = run_changes(history, incoming, key, tracked, run_ts)
+    if history is None:
+        return added
+    return merged(history.select(*incoming.columns, *HISTORY_COLUMNS).unionByName(added))
 
 
 def replay(states: DataFrame, key: str, tracked: Sequence[str], run_ts_col: str = "run_ts",
@@ -161,6 +173,14 @@ def replay(states: DataFrame, key: str, tracked: Sequence[str], run_ts_col: str
     return (closed.unionByName(result) if closed is not None else result), new_versions
 
 
+def span_changes(states: DataFrame, key: str, tracked: Sequence[str], history: DataFrame | None = None) -> DataFrame:
+    """What the runs of ``states`` (see ``replay``) add to a history: opened versions and ends."""
+    open_v = None if history is None else history.where(F.col("valid_to").isNull())
+    after, opened = replay(states, key, tracked, history=open_v)
+    ends = after.where(F.col("valid_to").isNotNull()).select("scd_id", "valid_to")
+    return opened.withColumn("valid_to", F.lit(None).cast("timestamp")).unionByName(ends, allowMissingColumns=True)
+
+
 def as_of(history: DataFrame, at: datetime | str) -> DataFrame:
     """The version of each key valid at instant ``at``; keys not yet opened are absent."""
     t = instant(at)

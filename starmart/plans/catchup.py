@@ -1,10 +1,10 @@
 """Replaying the daily history runs in order, resumable after a stop.
 
-Runs are applied in spans of consecutive days, oldest first.  After each span
-a dimension's history is written as a new table version in the ``snapshots``
-layer, its per-run sizes are added to its report, and its progress marker
-records the last completed run; a restarted job continues after it, and a finished span
-is never applied twice.
+Runs are applied in spans of consecutive days, oldest first.  Each run's
+changes are appended to the dimension's history in a folder of their own, and
+with them the number of the last completed run; a restarted job continues
+after it, and a finished span is never applied twice.  The sizes after each run
+are then added to the dimension's report.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators import changefeed as cf
 from starmart.plans import history as hist
 from starmart.plans.parallel import run_all
+from starmart.sources.history_log import HistoryLog
 from starmart.sources.layers import Warehouse, ensure_checkpoint_dir
 from starmart.sources.raw import Source
 
@@ -38,28 +39,21 @@ def snapshot_name(spec: hist.HistorySpec) -> str:
 
 def _catch_up_one(wh: Warehouse, dim: str, states: DataFrame, first_run, runs: int, span: int) -> DataFrame:
     """Apply the outstanding runs of one dimension; return its sizes after every run."""
-    spec, marker, report = SPECS[dim], f"history_progress_{dim}", f"history_runs_{dim}"
-    name = snapshot_name(spec)
-    progress = wh.read_marker(marker) or {}
-    first = progress.get("last_run", -1) + 1
-    if first < runs:
+    spec, report = SPECS[dim], f"history_runs_{dim}"
+    log = HistoryLog(wh, snapshot_name(spec))
+    done = log.progress.get("last_run", -1)
+    if done + 1 < runs:
         states = states.checkpoint(eager=True)
-    while first < runs:
-        last = min(first + span - 1, runs - 1)
-        # The version that the span starts from is fixed before it writes, so
-        # a restart after a stop between its writes starts from the same one.
-        if "pin" not in progress:
-            progress = {"last_run": first - 1, "pin": wh.current_version("snapshots", name)}
-            wh.write_marker(marker, progress)
-        before = None if progress["pin"] is None else wh.read_version("snapshots", name, progress["pin"])
-        wh.write(hist.apply_runs(states, spec, before, first, last), "snapshots", name)
-        sizes = hist.counts_after_runs(wh.read("snapshots", name), spec.key, first_run, first, last, dim)
-        if wh.exists("audit", report):
-            sizes = wh.read("audit", report).where(F.col("run") < first).unionByName(sizes)
-        wh.write(sizes, "audit", report)
-        progress = {"last_run": last}
-        wh.write_marker(marker, progress)
-        first = last + 1
+    while done + 1 < runs:
+        last = min(done + span, runs - 1)
+        log.append(hist.changes_of_runs(states, spec, log.read(), done + 1, last), {"last_run": last})
+        done = last
+    before = wh.read("audit", report) if wh.exists("audit", report) else None
+    reported = -1 if before is None else before.agg(F.max("run")).first()[0]
+    if reported < done:
+        versions = log.rows().where(F.col("valid_from").isNotNull())
+        sizes = hist.counts_after_runs(versions, spec.key, first_run, reported + 1, done, dim)
+        wh.write(sizes if before is None else before.unionByName(sizes), "audit", report)
     return wh.read("audit", report)
 
 

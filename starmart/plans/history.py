@@ -149,6 +149,12 @@ def apply_runs(states: DataFrame, spec: HistorySpec, history: DataFrame | None,
     return new_history.select(*spec.columns, *scd2.HISTORY_COLUMNS)
 
 
+def changes_of_runs(states: DataFrame, spec: HistorySpec, history: DataFrame | None, first: int, last: int) -> DataFrame:
+    """What runs ``first..last`` add to the history before them: opened versions and ends."""
+    span = states.where(F.col("run").between(first, last)).select(*spec.columns, "run_ts")
+    return scd2.span_changes(span, spec.key, spec.tracked, history)
+
+
 def counts_after_runs(history: DataFrame, key: str, first_run, first: int, last: int, prefix: str) -> DataFrame:
     """Versions and open versions after each run ``first..last`` of a history.
 

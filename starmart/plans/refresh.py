@@ -2,7 +2,7 @@
 
 Order: load staging, rebuild the six marts from staging, update the three
 type-2 histories with the fresh dimensions, run the checks.  Every table is
-written as a new version and read back downstream, so no table is ever
+written as a new version (histories are appended to) and read back downstream, so no table is ever
 overwritten while it is read and a rerun with the same sources and run time
 writes identical tables.
 """
@@ -22,6 +22,7 @@ from starmart.plans import history as hist
 from starmart.plans.loads import load_staging
 from starmart.plans.marts import PARTITIONED_MARTS, Marts, StagedTables
 from starmart.plans.parallel import run_all
+from starmart.sources.history_log import HistoryLog
 from starmart.sources.layers import Warehouse
 from starmart.sources.raw import SOURCE_TABLES, Source
 
@@ -59,11 +60,9 @@ def update_history(wh: Warehouse, dims: dict[str, DataFrame], run_ts: datetime |
     """Apply one history run with the freshly built dimensions; returns the histories read back."""
     def one(spec: hist.HistorySpec):
         name = f"{spec.name}_snapshot"
-        before = wh.read("snapshots", name) if wh.exists("snapshots", name) else None
-        incoming = dims[spec.name].select(*spec.columns)
-        after = scd2.apply(before, incoming, spec.key, spec.tracked, run_ts)
-        wh.write(after.select(*spec.columns, *scd2.HISTORY_COLUMNS), "snapshots", name)
-        return name, wh.read("snapshots", name)
+        log = HistoryLog(wh, name)
+        log.append(scd2.run_changes(log.read(), dims[spec.name].select(*spec.columns), spec.key, spec.tracked, run_ts))
+        return name, log.read()
 
     return dict(run_all([lambda s=s: one(s) for s in (hist.CUSTOMER, hist.SUPPLIER, hist.PRODUCT)]))
 
@@ -73,6 +72,11 @@ REFRESHED = (*(("staging", t) for t in SOURCE_TABLES), *(("final", t) for t in M
              *(("snapshots", f"{d}_snapshot") for d in ("dim_customer", "dim_supplier", "dim_product")))
 
 
+def stored_table(wh: Warehouse, layer: str, name: str) -> DataFrame:
+    """A table as the last refresh left it; later refreshes don't change what is read here."""
+    return HistoryLog(wh, name).read() if layer == "snapshots" else wh.read(layer, name)
+
+
 def refresh(src: Source, warehouse_dir: str, run_ts: datetime | str) -> DataFrame:
     """Run the whole daily job and report what each layer holds afterwards.
 
@@ -104,11 +108,11 @@ def refresh_impact(wh: Warehouse, before: Source, after: Source, run_times: tupl
     version ids are left out of the comparison.
     """
     refresh(before, wh.root, run_times[0])
-    first = {table: wh.current_version(*table) for table in REFRESHED}
+    first = {table: stored_table(wh, *table) for table in REFRESHED}
     refresh(after, wh.root, run_times[1])
 
     def one(table: tuple[str, str]) -> tuple:
-        changes = row_changes(wh.read_version(*table, first[table]), wh.read(*table), ["created_at", "updated_at", "scd_id"])
+        changes = row_changes(first[table], stored_table(wh, *table), ["created_at", "updated_at", "scd_id"])
         return (*table, *changes.first())
 
     rows = run_all([lambda t=t: one(t) for t in REFRESHED])

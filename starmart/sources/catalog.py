@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from starmart.operators.scd2 import MERGED_SQL
+from starmart.sources.history_log import HistoryLog
 from starmart.sources.layers import Warehouse
 
 
@@ -22,11 +24,13 @@ def publish(wh: Warehouse, tables: Iterable[tuple[str, str]], prefix: str = "")
     """
     names = []
     for layer, name in tables:
-        path = wh.current_path(layer, name)
+        history = HistoryLog(wh, name).path() if layer == "snapshots" else None
+        path = history or wh.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {wh.root}")
         columns = ", ".join(f"`{c}`" for c in wh.spark.read.parquet(path).columns)
+        rows = f"({MERGED_SQL.format(log=f'parquet.`{path}`')})" if history else f"parquet.`{path}`"
         wh.spark.sql(f"create database if not exists `{prefix}{layer}`")
-        wh.spark.sql(f"create or replace view `{prefix}{layer}`.`{name}` as select {columns} from parquet.`{path}`")
+        wh.spark.sql(f"create or replace view `{prefix}{layer}`.`{name}` as select {columns} from {rows}")
         names.append(f"{prefix}{layer}.{name}")
     return names

@@ -135,15 +135,16 @@ def test_catchup_resumes_after_a_stop(spark, sf0001):
     import tempfile
 
     from starmart.plans import catchup
+    from starmart.sources.history_log import HistoryLog
     from starmart.sources.layers import Warehouse
     root = tempfile.mkdtemp(prefix="wh-")
     # The first attempt stops after run 49; the restart continues from run 50.
     catchup.catch_up(spark, sf0001, root, dims=("customer",), runs=50, span=20)
-    assert Warehouse(spark, root).read_marker("history_progress_customer")["last_run"] == 49
+    assert HistoryLog(Warehouse(spark, root), "dim_customer_snapshot").progress["last_run"] == 49
     resumed = catchup.catch_up(spark, sf0001, root, dims=("customer",), span=20)
     fresh = catchup.catch_up(spark, sf0001, tempfile.mkdtemp(prefix="wh-"), dims=("customer",), span=106)
     assert sorted(resumed.collect()) == sorted(fresh.collect())
-    h1 = Warehouse(spark, root).read("snapshots", "dim_customer_snapshot")
+    h1 = HistoryLog(Warehouse(spark, root), "dim_customer_snapshot").read()
     assert h1.count() == fresh.orderBy(F.desc("run_ts")).first().customer_versions
 
 
@@ -170,6 +171,7 @@ def test_catchup_stopped_between_its_writes_applies_no_run_twice(spark, sf0001,
     import tempfile
 
     from starmart.plans import catchup
+    from starmart.sources.history_log import HistoryLog
     from starmart.sources.layers import Warehouse
     root, name = tempfile.mkdtemp(prefix="wh-"), f"dim_{dim}_snapshot"
     write = Warehouse.write
@@ -186,7 +188,7 @@ def test_catchup_stopped_between_its_writes_applies_no_run_twice(spark, sf0001,
     catchup.catch_up(spark, sf0001, root, dims=(dim,), runs=30, span=30)
     whole = tempfile.mkdtemp(prefix="wh-")
     catchup.catch_up(spark, sf0001, whole, dims=(dim,), runs=30, span=30)
-    got, expected = (rows_of_spark(Warehouse(spark, r).read("snapshots", name)) for r in (root, whole))
+    got, expected = (rows_of_spark(HistoryLog(Warehouse(spark, r), name).read()) for r in (root, whole))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
@@ -206,3 +208,30 @@ def test_an_older_run_is_refused(spark):
     history = scd2.apply(None, incoming, "k", ["v"], "2025-01-02T00:00:00Z")
     with pytest.raises(ValueError, match="older"):
         scd2.apply(history, incoming, "k", ["v"], "2025-01-01T00:00:00Z")
+
+
+def test_a_run_appends_only_what_changed(spark, tmp_path):
+    from starmart.sources.history_log import HistoryLog
+    from starmart.sources.layers import Warehouse
+    log = HistoryLog(Warehouse(spark, str(tmp_path)), "people")
+    days = [{k: 0 for k in range(500)}, {k: int(k in (3, 4)) for k in range(501)}, {k: int(k == 3) for k in range(2, 501)}]
+    whole, sizes = None, []
+    for day, values in enumerate(days, start=1):
+        incoming, ts = spark.createDataFrame(list(values.items()), "k int, v int"), f"2025-01-0{day}T00:00:00Z"
+        for _ in range(2):  # a repeated run adds nothing
+            log.append(scd2.run_changes(log.read(), incoming, "k", ["v"], ts))
+            sizes.append(log.rows().count())
+        whole = scd2.apply(whole, incoming, "k", ["v"], ts).checkpoint()
+    assert sizes == [500, 500, 505, 505, 507, 507]  # 500; 3 opened and 2 ended; 1 opened and 1 ended
+    assert {tuple(r) for r in log.read().collect()} == {tuple(r) for r in whole.collect()}
+
+
+def test_an_empty_history_keeps_its_columns(spark, tmp_path):
+    from starmart.sources.history_log import HistoryLog
+    from starmart.sources.layers import Warehouse
+    log = HistoryLog(Warehouse(spark, str(tmp_path)), "people")
+    none = spark.createDataFrame([], "k int, v int")
+    log.append(scd2.run_changes(log.read(), none, "k", ["v"], "2025-01-01T00:00:00Z"))
+    assert log.read().columns == ["k", "v", *scd2.HISTORY_COLUMNS] and log.read().count() == 0
+    log.append(scd2.run_changes(log.read(), none, "k", ["v"], "2025-01-02T00:00:00Z"))
+    assert log.read().count() == 0

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starmart import jobs
+from starmart.sources.history_log import HistoryLog
 from starmart.sources.layers import Warehouse
 from tests.compare import rows_of_spark
 
@@ -20,10 +21,10 @@ def test_refresh_first_run_and_rerun(spark, sf001):
     for dim in ("dim_customer", "dim_supplier", "dim_product"):
         assert first[("snapshots", f"{dim}_snapshot")] == first[("final", dim)]
     wh = Warehouse(spark, root)
-    before = sorted(rows_of_spark(wh.read("snapshots", "dim_customer_snapshot")), key=repr)
+    before = sorted(rows_of_spark(HistoryLog(wh, "dim_customer_snapshot").read()), key=repr)
     second = {(r.layer, r.table_name): r.row_count for r in jobs.warehouse_refresh(spark, sf001, RUN_TS, root).collect()}
     assert second == first
-    assert sorted(rows_of_spark(wh.read("snapshots", "dim_customer_snapshot")), key=repr) == before
+    assert sorted(rows_of_spark(HistoryLog(wh, "dim_customer_snapshot").read()), key=repr) == before
     report = wh.read("audit", "dq_report")
     assert report.count() == 34
     # Copies in the raw customers make the surrogate key repeat: a true finding, reported not raised.

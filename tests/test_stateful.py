@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.operators.latest import latest_headers, latest_lines
+from starmart.sources.history_log import HistoryLog
 from starmart.sources.layers import Warehouse
 from starmart.sources.raw import Source
 from starmart.streaming import ingest
@@ -133,11 +134,11 @@ def test_archive_rerun_adds_nothing(spark, sf001):
     jobs.snapshot_archive(spark, sf001, warehouse_dir=root)
     wh = Warehouse(spark, root)
     n1 = wh.read("archive", "dim_customer_snapshot").count()
-    assert wh.read("snapshots", "dim_customer_snapshot").where(
+    assert HistoryLog(wh, "dim_customer_snapshot").read().where(
         F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.lit("2025-02-01 00:00:00+00:00").cast("timestamp"))
     ).count() == 0
     arch = wh.read("archive", "dim_customer_snapshot")
-    live = wh.read("snapshots", "dim_customer_snapshot")
+    live = HistoryLog(wh, "dim_customer_snapshot").read()
     assert arch.join(live, ["sk_customer_key", "valid_from"], "left_semi").count() == 0
     assert n1 > 0
     jobs.snapshot_archive(spark, sf001, warehouse_dir=root)
