@@ -374,6 +374,22 @@ def snapshot_archive(spark: SparkSession, source_dir: str, cutoff: str = "2025-0
     return wh.read("archive", "dim_customer_snapshot").select("sk_customer_key", "valid_from", "valid_to")
 
 
+def customer_erasure(spark: SparkSession, source_dir: str, at: str = "2025-04-01T00:00:00Z", warehouse_dir=None) -> DataFrame:
+    """Erase customers deleted at the source by ``at`` from staging, dimension and history; every version, flagged."""
+    from starmart.plans import catchup
+    from starmart.plans.erasure import erase_customers
+    wh = Warehouse(spark, warehouse_dir or fresh_root(spark))
+    src = Source(spark, source_dir)
+    if not wh.exists("staging", "customers"):
+        wh.write(src.customers, "staging", "customers")
+    if not wh.exists("final", "dim_customer"):
+        wh.write(marts_for(spark, source_dir, at).dim_customer, "final", "dim_customer")
+    catchup.catch_up(spark, source_dir, wh, dims=("customer",), span=106)
+    return erase_customers(wh, customer_state_as_of(spark, source_dir, at).select("c_custkey")).select(
+        "sk_customer_key", "nk_customer_key", "cust_name", "cust_address", "cust_phone", "cust_country", "region",
+        "market_segment", "valid_from", "valid_to", "erased")
+
+
 # -- loads -------------------------------------------------------------------
 
 def staging_load(spark: SparkSession, source_dir: str, warehouse_dir=None) -> DataFrame:
@@ -542,6 +558,15 @@ def declared_checks(spark: SparkSession, source_dir: str, checks=None, run_ts=No
                         checks or DEFAULT_CHECKS)
 
 
+def daily_key_checks(spark: SparkSession, source_dir: str, until=None, warehouse_dir=None) -> DataFrame:
+    """Repeated keys and lines without an order in everything loaded so far, after each day's load."""
+    from starmart.plans.key_checks import check_loads
+    from starmart.sources.layers import ensure_checkpoint_dir
+    src, wh = Source(spark, source_dir), Warehouse(spark, warehouse_dir or fresh_root(spark))
+    ensure_checkpoint_dir(spark, wh.root)
+    return check_loads(wh, src.order_headers, src.order_lines, until)
+
+
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count, nulls and exact distinct values of every column of every raw table."""
     from functools import reduce

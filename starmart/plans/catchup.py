@@ -57,7 +57,7 @@ def _catch_up_one(wh: Warehouse, dim: str, states: DataFrame, first_run, runs: i
     return wh.read("audit", report)
 
 
-def catch_up(spark: SparkSession, source_dir: str, warehouse_dir: str, dims=("customer", "supplier", "product"),
+def catch_up(spark: SparkSession, source_dir: str, warehouse: str | Warehouse, dims=("customer", "supplier", "product"),
              first_run=hist.FIRST_RUN, runs: int = hist.RUNS, span: int = 15) -> DataFrame:
     """Apply runs ``0..runs-1`` in spans of ``span`` days; return the per-run report.
 
@@ -65,8 +65,8 @@ def catch_up(spark: SparkSession, source_dir: str, warehouse_dir: str, dims=("cu
     of versions and of open versions after that run.  Each dimension keeps its
     own progress, so jobs for different dimensions can share a warehouse.
     """
-    wh = Warehouse(spark, warehouse_dir)
-    ensure_checkpoint_dir(spark, warehouse_dir)
+    wh = warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
+    ensure_checkpoint_dir(spark, wh.root)
     states = all_states(Source(spark, source_dir), first_run, runs)
     # The dimensions' histories are independent: they run as concurrent jobs.
     reports = run_all([lambda d=d: _catch_up_one(wh, d, states[d], first_run, runs, span) for d in dims])

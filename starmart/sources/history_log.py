@@ -53,6 +53,7 @@ class HistoryLog:
         path = f"{self.dir}/{folder}"
         (rows.withColumn("run", F.unix_micros(F.coalesce("valid_from", "valid_to"))).hint("rebalance", "run")
          .write.mode("errorifexists").partitionBy("run").parquet(path))
+        self.wh.appended.setdefault(self.dir, []).append(folder)
         return [folder] if any(n.startswith("run=") for n in self.wh.fs.list_names(path)) else []
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
@@ -67,6 +68,17 @@ class HistoryLog:
         if not folders:  # one file without rows keeps the columns known
             folder = f"a{len(self.wh.fs.list_names(self.dir)) + 1:08d}"
             rows.limit(0).write.mode("errorifexists").parquet(f"{self.dir}/{folder}/run=0")
+            self.wh.appended.setdefault(self.dir, []).append(folder)
             folders = [folder]
         self.wh.write_marker(self.marker, {"folders": folders,
                                            "progress": self.progress if progress is None else progress})
+
+    def unused(self) -> list[str]:
+        """Appended folders that a later ``replace`` has made obsolete, and those of appends that never ended."""
+        current = set(self._record().get("folders", []))
+        return [f"{self.dir}/{n}" for n in self.wh.fs.list_names(self.dir) if n not in current]
+
+    def release_superseded(self) -> int:
+        """Remove the unused folders that this run's warehouse object wrote; returns how many."""
+        own = {f"{self.dir}/{n}" for n in self.wh.appended.get(self.dir, [])}
+        return sum(self.wh.fs.remove_tree(path) for path in self.unused() if path in own)

@@ -124,6 +124,8 @@ class Warehouse:
         self.fs = FileSystem(spark)
         # Versions written through this object, per table: the only ones it may remove.
         self._written: dict[tuple[str, str], list[str]] = {}
+        # Likewise the folders appended to histories, per history.
+        self.appended: dict[str, list[str]] = {}
 
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
