@@ -256,6 +256,7 @@ def test_offer_price_history_against_a_python_replay(spark, sf0001):
 STREAMS = {
     "stream_line_ingest": ("order_lines", "staging/order_lines_latest/buckets", "w"),
     "stream_daily_revenue": ("order_lines", "final/daily_revenue", "v"),
+    "stream_header_ingest": ("order_headers", "staging/order_headers_latest/buckets", "w"),
 }
 
 
