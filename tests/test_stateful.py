@@ -257,6 +257,7 @@ STREAMS = {
     "stream_line_ingest": ("order_lines", "staging/order_lines_latest/buckets", "w"),
     "stream_daily_revenue": ("order_lines", "final/daily_revenue", "v"),
     "stream_header_ingest": ("order_headers", "staging/order_headers_latest/buckets", "w"),
+    "stream_order_status": ("order_headers", "final/orders_by_status", "v"),
 }
 
 
