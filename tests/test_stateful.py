@@ -258,6 +258,7 @@ STREAMS = {
     "stream_daily_revenue": ("order_lines", "final/daily_revenue", "v"),
     "stream_header_ingest": ("order_headers", "staging/order_headers_latest/buckets", "w"),
     "stream_order_status": ("order_headers", "final/orders_by_status", "v"),
+    "offer_cost_current": ("partsupp_edits", "staging/offer_state", "v"),
 }
 
 
