@@ -259,6 +259,7 @@ STREAMS = {
     "stream_header_ingest": ("order_headers", "staging/order_headers_latest/buckets", "w"),
     "stream_order_status": ("order_headers", "final/orders_by_status", "v"),
     "offer_cost_current": ("partsupp_edits", "staging/offer_state", "v"),
+    "customer_history_event_time": ("customer_edits", "final/customer_history_event_time", "v"),
 }
 
 
