@@ -1,7 +1,8 @@
 """Data-quality checks declared as a list, on any table and columns.
 
-The checks of a table share one pass over it, and those on the same key share
-one grouping.  Failing rows are stored with the names of the checks they fail,
+Checks on keys first find the failing keys from the key columns alone and store
+them.  The checks of a table then share one pass over its rows, which need no
+shuffle unless very many keys fail.  Failing rows are stored with the names of the checks they fail,
 in ``quarantine.<table>``; the report counts them.
 """
 
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from starmart.plans.parallel import run_all
 from starmart.sources.layers import Warehouse
 
+#: Up to so many failing keys are sent to every task that looks for their rows.
+SENT_KEYS = 1_000_000
+
 KINDS = ("not_null", "unique", "primary_key", "foreign_key", "accepted_values")
 REPORT_SCHEMA = "check_name string, table_name string, column_names string, failing_rows bigint"
 
@@ -76,15 +80,19 @@ def _marked(rows: DataFrame, keys: DataFrame, columns: Sequence[str], flag: str)
     return rows.join(found, match, "left").drop(*names).withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
-def failing_rows(table: Callable[[str], DataFrame], name: str, checks: Sequence[Check]) -> DataFrame:
-    """The rows of ``name`` that fail any of its checks, with the checks' labels in ``failed_checks``."""
+def failing_rows(table: Callable[[str], DataFrame], name: str, checks: Sequence[Check],
+                 keep: Callable[[DataFrame, int], DataFrame] = lambda keys, number: keys) -> DataFrame:
+    """The rows of ``name`` that fail any of its checks, with the checks' labels in ``failed_checks``.
+
+    ``keep`` may store the failing keys, numbered from 0, and return them read back.
+    """
     source = table(name)
     rows, flags = source, {}
 
     def mark(key: tuple, keys: DataFrame, columns: Sequence[str]) -> Column:
         nonlocal rows
         if key not in flags:
-            flags[key] = f"_found_{len(flags)}"
+            flags[key], keys = f"_found_{len(flags)}", keep(keys, len(flags))
             rows = _marked(rows, keys, columns, flags[key])
         return F.col(flags[key])
 
@@ -97,8 +105,11 @@ def failing_rows(table: Callable[[str], DataFrame], name: str, checks: Sequence[
         elif check.kind == "accepted_values":
             failed = ~empty & ~F.col(cols[0]).isin(list(check.values))
         elif check.kind == "foreign_key":
-            parents = table(check.parent).select(*check.parent_columns).distinct()
-            failed = ~empty & ~mark((check.parent, check.parent_columns, check.columns), parents, cols)
+            names = [f"_parent_{i}" for i in range(len(cols))]
+            parents = table(check.parent).select(*check.parent_columns).distinct().toDF(*names)
+            match = reduce(lambda a, b: a & b, [F.col(c) == F.col(n) for c, n in zip(cols, names)])
+            missing = source.where(~empty).select(*cols).distinct().join(parents, match, "left_anti")
+            failed = mark((check.parent, check.parent_columns, check.columns), missing, cols)
         else:
             repeated = source.where(~empty).groupBy(*cols).count().where("count > 1").select(*cols)
             failed = mark(tuple(sorted(cols)), repeated.select(*sorted(cols)), sorted(cols))
@@ -115,7 +126,11 @@ def run_declared(wh: Warehouse, table: Callable[[str], DataFrame], checks: Seque
         by_table.setdefault(check.table, []).append(check)
 
     def one(name: str) -> list[tuple]:
-        wh.write(failing_rows(table, name, by_table[name]), "quarantine", name)
+        def keep(keys: DataFrame, number: int) -> DataFrame:
+            stored = wh.replace(keys, "failing_keys", f"{name}_{number}")
+            return F.broadcast(stored) if stored.count() <= SENT_KEYS else stored
+
+        wh.write(failing_rows(table, name, by_table[name], keep), "quarantine", name)
         counts = wh.read("quarantine", name).select(F.explode("failed_checks").alias("label")).groupBy("label").count()
         found = {r.label: r["count"] for r in counts.collect()}  # one row per check
         return [(c.kind, name, ",".join(c.columns), found.get(c.label, 0)) for c in by_table[name]]

@@ -73,6 +73,8 @@ def test_declared_checks_keep_the_failing_rows(spark, tmp_path):
                    ("accepted_values", "p", "pk"): 0}
     kept = {(r.k, r.g, r.v): sorted(r.failed_checks) for r in wh.read("quarantine", "t").collect()}
     assert kept[3, "c", "X"] == ["accepted_values(v)", "foreign_key(g,k)->p(pg,pk)"]
+    # Only failing keys are looked up in the table: one repeated pair and one without a parent, out of five.
+    assert [wh.read("failing_keys", f"t_{i}").count() for i in (0, 1)] == [1, 1]
     with pytest.raises(ValueError):
         Check("no_such_check", "t", ("k",))
 
