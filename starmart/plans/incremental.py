@@ -24,9 +24,21 @@ from starmart.sources.buckets import BucketedTable
 from starmart.sources.layers import Warehouse
 from starmart.sources.raw import Source
 
+# What the fact needs.  The tables' other columns come later, so they never decide which of two rows with
+# different values here is the latest.
+HEADER_COLUMNS = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_loaded_at"]
+LINE_COLUMNS = ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity", "l_extendedprice", "l_discount",
+                "l_tax", "l_loaded_at"]
+
 FACT_COLUMNS = ["dd_order_key", *[c for c in facts.SALES_SUMMARY_COLUMNS if c != "dd_order_key"]]
 
 
+def _staged_columns(rows: DataFrame, table: BucketedTable, needed: list[str]) -> DataFrame:
+    """``rows`` with the columns that ``table`` has, or with those needed before its first merge."""
+    stored = table.read()
+    return rows.select(*(needed if stored is None else stored.columns))
+
+
 def refresh_sales(wh: Warehouse, src: Source, span: timedelta | None = None) -> DataFrame:
     """Apply every batch after the stored watermark; return the fact table.
 
@@ -37,7 +49,8 @@ def refresh_sales(wh: Warehouse, src: Source, span: timedelta | None = None) ->
     staged_lines = BucketedTable(wh, "staging", "latest_lines", ["l_orderkey"])
     fact = BucketedTable(wh, "final", "fct_sales_summary_incremental", ["dd_order_key"])
     after = to_utc(fact.progress["watermark"]) if fact.progress else None
-    heads_src, lines_src = src.order_headers, src.order_lines
+    heads_src = _staged_columns(src.order_headers, staged_heads, HEADER_COLUMNS)
+    lines_src = _staged_columns(src.order_lines, staged_lines, LINE_COLUMNS)
     loads = heads_src.select(F.col("o_loaded_at").alias("t")).unionByName(
         lines_src.select(F.col("l_loaded_at").alias("t")))
     customers = dims.customer_rows(src.customers.distinct(), src.nations, src.regions)

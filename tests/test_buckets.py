@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart.operators.latest import latest_headers, latest_lines
 from starmart.operators.upsert import upsert
 from starmart.plans.raw_quality import duplicates, profile
@@ -75,3 +76,10 @@ def test_empty_tables_are_reported_with_zeros(spark):
     empty = spark.createDataFrame([], "k long, text string")
     assert sorted(profile("t", empty).collect()) == [("t", "k", 0, 0, 0), ("t", "text", 0, 0, 0)]
     assert duplicates("t", empty, ("k",)).collect() == [("t", 0, 0, 0, 0)]
+
+
+def test_the_incremental_fact_stages_only_what_it_needs(spark, sf0001, tmp_path):
+    jobs.incremental_sales_summary(spark, sf0001, warehouse_dir=str(tmp_path))
+    lines = BucketedTable(Warehouse(spark, str(tmp_path)), "staging", "latest_lines", ["l_orderkey"]).read()
+    assert lines.columns == ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity", "l_extendedprice",
+                             "l_discount", "l_tax", "l_loaded_at"]
