@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from starmart.sources.layers import Warehouse
 
@@ -42,3 +45,10 @@ def test_markers_and_properties_keep_history(spark):
     wh.set_properties("final", "t", {"a": 1})
     wh.set_properties("final", "t", {"a": 2})
     assert wh.properties("final", "t") == {"a": 2}
+
+
+def test_hashed_keys_take_little_more_than_their_bytes_on_disk(spark, tmp_path):
+    """A hash of 16 bytes is stored as 32 hex digits."""
+    rows = spark.range(0, 100_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("k"))
+    path = Warehouse(spark, str(tmp_path)).write(rows, "final", "t")
+    assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < 100_000 * 22
