@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart.operators.latest import latest_by
+from starmart.operators.quality import key_failures
 from starmart.operators.ranking import count_before, nearest_rank_values
 from starmart.operators.running import running_totals
 
@@ -68,3 +69,11 @@ def test_latest_by_prefers_greatest_order_and_non_null(spark):
     df = spark.createDataFrame(rows, "k long, name string, status string, n int")
     got = {r.k: r.name for r in latest_by(df, ["k"], ["n", "status"]).collect()}
     assert got == {1: "b", 2: "d"}
+
+
+def test_key_failures_group_hashed_keys_as_bytes(spark):
+    key = "0123456789abcdef" * 2
+    rows = [key, key, key.upper(), "0123456789ABCDEF", "x", "x", "", None, None]
+    found = key_failures(spark.createDataFrame([(v,) for v in rows], "k string"), "k")
+    assert found.first() == (2, 2)
+    assert "unhex" in found._jdf.queryExecution().optimizedPlan().toString()
