@@ -6,10 +6,11 @@ returns groups, not pairs:
 1. A document's shingles are cut into as many words as two alike documents of
    its size can differ in shingles, plus some.  Each shingle XORs its hash into
    its word.  One differing shingle changes one word at most, so alike
-   documents have equal words; with the fewest-shingled words left out there
-   is still one.  Documents meet on equal words, within a band of sizes.
+   documents have equal words; with the fewest-shingled and the most crowded
+   words left out there is still one.  Documents meet on equal words, within a
+   band of sizes.  So a passage that many documents quote brings few together.
 2. Where many documents meet, one leads and the others are compared with it
-   alone.  A link that this does not show joins two documents that differ from
+   alone; documents that meet on many words follow one leader.  A link that this does not show joins two documents that differ from
    the leader in the same shingle.  Those meet again on the rarest such
    shingles, under a leader of lower rank, until few or none meet.
 3. The links' connected components are the groups.
@@ -32,6 +33,10 @@ from starmart.llm.components import component_roots
 from starmart.llm.shingles import mixed, shingle_set
 
 _U = np.uint64
+#: The lowest bits of a key number its band.
+_BAND_BITS = 6
+#: As many documents on a key are compared with each other at first; more are a crowd.
+_FEW = 8
 
 
 def _bands(largest: int) -> list[int]:
@@ -43,31 +48,55 @@ def _bands(largest: int) -> list[int]:
     return tops
 
 
+def _words(top: int, percent: int) -> tuple[int, int, int]:
+    """For sets of at most ``top`` shingles: how many can differ, and how many words to leave out as small and as crowded."""
+    most = 2 * top * (100 - percent) // (100 + percent)
+    spare = (most + 1) * 3 // 10
+    return most, spare // 2, spare - spare // 2
+
+
 def sketch_words(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys on which a set meets every other set that is ``percent`` similar.
 
     Two such sets of at most ``top`` shingles differ in ``most`` shingles or
-    fewer.  Their sketches have ``most + 1 + spare`` words, so ``spare + 1``
-    words are equal, and the one with the most shingles among them stays when
-    each side leaves out its ``spare`` words with the fewest.
+    fewer.  Their sketches have ``most + 1 + small + crowded`` words, so
+    ``small + crowded + 1`` words are equal, and those with the most shingles
+    among them stay when each side leaves out its ``small`` words with the
+    fewest.  That leaves ``crowded + 1`` (see ``_without_crowds``).
     """
     n, keys = len(shingles), []
     tops = _bands(n * 100 // percent)
     for band, top in enumerate(tops):
-        most = 2 * top * (100 - percent) // (100 + percent)
+        most, small, crowded = _words(top, percent)
         if top < n or not most:  # sets that differ in nothing are copies
             continue
-        spare = (most + 1) * 3 // 10
-        width = most + 1 + spare
+        width = most + 1 + small + crowded
         cut = np.searchsorted(shingles, np.arange(1, width, dtype=_U) * _U(2 ** 64 // width))
         cut = np.concatenate([[0], cut, [n]])
         running = np.concatenate([np.zeros(1, _U), np.bitwise_xor.accumulate(shingles)])
         words = running[cut[1:]] ^ running[cut[:-1]]
-        kept = np.argsort(np.diff(cut), kind="stable")[spare:]
-        keys.append(mixed(mixed(words[kept]) + _U(band << 32) + kept.astype(_U)))
+        kept = np.argsort(np.diff(cut), kind="stable")[small:]
+        key = mixed(mixed(words[kept]) + _U(band << 32) + kept.astype(_U))
+        keys.append(key >> _U(_BAND_BITS) << _U(_BAND_BITS) | _U(band))
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+def _without_crowds(met: DataFrame, percent: int) -> DataFrame:
+    """``met`` (key, node) with each set's rank, less the keys on which it meets the largest crowds.
+
+    Two alike sets share more keys of a band than either leaves out there, and
+    both leave out the most crowded first, so the least crowded one stays.
+    """
+    tops = _bands(1 << 34)
+    spare = F.element_at(F.array(*[F.lit(_words(top, percent)[2]) for top in tops]), F.col("band") + 1)
+    crowds = met.groupBy("key").agg(F.count("*").alias("crowd"))
+    place = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("crowd"), "key"))
+    # A set that meets many others on many words is central to its group and leads it.
+    return (met.join(crowds, "key").withColumn("band", F.col("key").bitwiseAND((1 << _BAND_BITS) - 1).cast("int"))
+            .withColumn("rank", F.sum("crowd").over(Window.partitionBy("node"))).withColumn("place", place)
+            .where((F.col("crowd") <= _FEW) | (F.col("place") > spare)).select("key", "node", "rank"))
+
+
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
     """1024 bits, each the parity of the shingles hashed to it; a differing shingle flips one at most."""
     parity = np.bincount((shingles >> _U(54)).astype(np.int64), minlength=1024) & 1
@@ -137,7 +166,19 @@ def _unsettled(met: DataFrame, roots: DataFrame) -> DataFrame:
             .where("lowest != highest").select("key", "node", "rank", "group"))
 
 
-def _pairs(met: DataFrame, sketches: DataFrame, few: int, percent: int) -> DataFrame:
+def _common_leaders(crowded: DataFrame) -> DataFrame:
+    """``crowded`` with ``top`` replaced by the leader that most sets on the key have elsewhere, too.
+
+    Two sets need one leader in common, not one for each key that they share.
+    Each set names the highest ``top`` of its keys, and a key takes the one
+    named most.  It ranks no lower than any set on the key, so those that meet
+    again do so under lower leaders.
+    """
+    named = crowded.withColumn("named", F.max("top").over(Window.partitionBy("node")))
+    return named.withColumn("top", F.mode("named", True).over(Window.partitionBy("key"))).drop("named")
+
+
+def _pairs(met: DataFrame, sketches: DataFrame, few: int, percent: int, first: bool) -> DataFrame:
     """The sets to compare: each with the leader where many meet, and with those of other groups where few do.
 
     Two of the latter whose parity bits differ in more places than linked sets
@@ -146,7 +187,8 @@ def _pairs(met: DataFrame, sketches: DataFrame, few: int, percent: int) -> DataF
     on_key = Window.partitionBy("key")
     met = (met.withColumn("crowd", F.count("*").over(on_key))
            .withColumn("top", F.max(F.struct("rank", "node")).over(on_key)))
-    led = met.where(F.col("crowd") > few).select("node", "rank", F.col("top.node").alias("leader"), F.lit(True).alias("led"))
+    crowded = met.where(F.col("crowd") > few)
+    led = (_common_leaders(crowded) if first else crowded).select("node", "rank", F.col("top.node").alias("leader"), F.lit(True).alias("led"))
     each = met.where(F.col("crowd") <= few)
     paired = (each.join(each.select("key", F.col("node").alias("leader"), F.col("group").alias("other")), "key")
               .where("node < leader and group != other").select("node", "rank", "leader", F.lit(False).alias("led")))
@@ -175,9 +217,9 @@ def _groups(met: DataFrame, sketches: DataFrame, gather: Callable[[DataFrame], D
     round would cost as many comparisons under one leader after another, in
     far more rounds.
     """
-    few, roots, sets, met = 8, None, None, met.withColumn("group", F.col("node"))
+    few, roots, sets, met = _FEW, None, None, met.withColumn("group", F.col("node"))
     while not met.isEmpty():
-        pairs = stored(_pairs(met, sketches, few, percent))
+        pairs = stored(_pairs(met, sketches, few, percent, sets is None))
         if sets is None:  # later rounds compare only sets of the first
             sets = gather(pairs.select("node").union(pairs.select("leader")).distinct())
         # The first round compares the most sets by far; in two halves their shingles take half the disk.
@@ -237,11 +279,9 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
     met = stored(docs.where("doc_id is not null").select("text").mapInPandas(lambda batches: _sketch(batches, width, percent), "key long, node long")
                  .withColumn("lowest", F.min("node").over(on_key)).withColumn("highest", F.max("node").over(on_key))
                  .where("lowest != highest").select("key", "node").distinct())
-    # A set that meets many others on many words is central to its group and leads it.
-    crowd = met.groupBy("key").agg(F.count("*").alias("crowd"))
-    ranks = stored(met.join(crowd, "key").groupBy("node").agg(F.sum("crowd").alias("rank")))
+    met = stored(_without_crowds(met, percent))
     firsts = measured.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    sketches = stored(measured.join(ranks, "node", "left_semi").groupBy("node")
+    sketches = stored(measured.join(met, "node", "left_semi").groupBy("node")
                       .agg(F.any_value("n_shingles").alias("size"), F.any_value("bits").alias("bits")))
 
     def gather_sets(nodes: DataFrame) -> DataFrame:
@@ -249,7 +289,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
         return stored(docs.join(wanted, "doc_id", "left_semi").select("text")
                       .mapInPandas(gather, "node long, shingles binary").dropDuplicates(["node"]))
 
-    roots = _groups(met.join(ranks, "node").select("key", "node", "rank"), sketches, gather_sets, percent)
+    roots = _groups(met, sketches, gather_sets, percent)
     if roots is None:
         groups = firsts.select("node", F.col("first_id").alias("component_id"))
     else:

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starmart.llm import near_copies
 from starmart.llm.near_copies import _sketch, near_copy_groups
 from starmart.llm.shingles import shingle_set, word_hashes
 
@@ -63,6 +64,28 @@ def test_texts_without_an_id_part_no_group(spark):
     assert got == {i: c for i, (_, c) in _groups(rows, 3, 85).items()}
 
 
+def _led(spark, monkeypatch, texts):
+    """How many comparisons with a leader the first round makes."""
+    seen, sides = [], near_copies._sides
+    monkeypatch.setattr(near_copies, "_sides", lambda pairs, sets: seen.append(pairs.where("led").count()) or sides(pairs, sets))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == _groups(list(enumerate(texts)), 5, 80)
+    return sum(seen[:2])
+
+
+def test_a_quoted_passage_makes_no_crowd(spark, monkeypatch):
+    passage = " ".join(f"p{k}" for k in range(40))
+    texts = [" ".join(f"t{n}w{k}" for k in range(200)) + " " + passage for n in range(60)]
+    assert _led(spark, monkeypatch, texts) == 0
+
+
+def test_copies_follow_one_leader(spark, monkeypatch):
+    rng, base = random.Random(3), [f"w{k}" for k in range(150)]
+    texts = [" ".join("new%d" % rng.randrange(10 ** 6) if k in changed else w for k, w in enumerate(base))
+             for changed in (rng.sample(range(150), 4) for _ in range(60))]
+    assert 0 < _led(spark, monkeypatch, texts) < 2 * len(texts)
+
+
 def test_copies_are_sketched_once():
     text = " ".join(f"w{k}" for k in range(50))
     one, many = (pd.concat(_sketch(iter([pd.DataFrame({"text": [text] * n})] * n), 3, 90)) for n in (1, 20))
