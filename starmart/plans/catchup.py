@@ -1,10 +1,11 @@
 """Replaying the daily history runs in order, resumable after a stop.
 
-Runs are applied in spans of consecutive days, oldest first.  Each run's
-changes are appended to the dimension's history in a folder of their own, and
-with them the number of the last completed run; a restarted job continues
-after it, and a finished span is never applied twice.  The sizes after each run
-are then added to the dimension's report.
+What the outstanding runs change is found in one pass over the history and the
+feeds.  The changes are then appended in spans of consecutive days, oldest
+first.  Each run's changes go to the dimension's history in a folder of their
+own, and with them the number of the last completed run; a restarted job
+continues after it, and a finished span is never applied twice.  The sizes
+after each run are then added to the dimension's report.
 """
 
 from __future__ import annotations
@@ -43,10 +44,10 @@ def _catch_up_one(wh: Warehouse, dim: str, states: DataFrame, first_run, runs: i
     log = HistoryLog(wh, snapshot_name(spec))
     done = log.progress.get("last_run", -1)
     if done + 1 < runs:
-        states = states.checkpoint(eager=True)
+        changes = hist.changes_of_runs(states, spec, log.read(), done + 1, runs - 1).checkpoint(eager=True)
     while done + 1 < runs:
         last = min(done + span, runs - 1)
-        log.append(hist.changes_of_runs(states, spec, log.read(), done + 1, last), {"last_run": last})
+        log.append(hist.changes_between(changes, first_run, done + 1, last), {"last_run": last})
         done = last
     before = wh.read("audit", report) if wh.exists("audit", report) else None
     reported = -1 if before is None else before.agg(F.max("run")).first()[0]

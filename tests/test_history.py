@@ -235,3 +235,29 @@ def test_an_empty_history_keeps_its_columns(spark, tmp_path):
     assert log.read().columns == ["k", "v", *scd2.HISTORY_COLUMNS] and log.read().count() == 0
     log.append(scd2.run_changes(log.read(), none, "k", ["v"], "2025-01-02T00:00:00Z"))
     assert log.read().count() == 0
+
+
+def test_a_catchup_reads_the_history_once_for_all_spans(spark, tmp_path, monkeypatch):
+    from starmart.plans import catchup
+    from starmart.sources.history_log import HistoryLog
+    from starmart.sources.layers import Warehouse
+    monkeypatch.setitem(catchup.SPECS, "thing", hist.HistorySpec("dim_thing", "k", ("v",), ("k", "v", "note")))
+    changes = [("a", 1, "x", 0), ("b", 1, None, 0), ("a", 1, "y", 1), ("a", 2, "z", 2), ("b", None, "x", 3), ("c", 5, "x", 3),
+               ("a", 3, "x", 5), ("b", 1, "x", 6), ("c", 5, "y", 6)]
+    states = spark.createDataFrame(changes, "k string, v int, note string, run int").withColumn(
+        "run_ts", F.timestamp_micros(F.lit(1734307200000000) + F.col("run").cast("long") * 86400000000))
+    reads, read = [], HistoryLog.read
+    monkeypatch.setattr(HistoryLog, "read", lambda self: reads.append(1) or read(self))
+
+    def history(name, *steps):
+        wh = Warehouse(spark, str(tmp_path / name))
+        for runs, span in steps:
+            reads.clear()
+            catchup._catch_up_one(wh, "thing", states, hist.FIRST_RUN, runs, span)
+            assert len(reads) == 1
+        return sorted(rows_of_spark(read(HistoryLog(wh, "dim_thing_snapshot"))), key=repr)
+
+    whole = history("whole", (7, 7))
+    assert len(whole) == 7
+    assert history("spans", (7, 2)) == whole
+    assert history("resumed", (3, 1), (7, 2)) == whole
