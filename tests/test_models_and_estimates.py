@@ -30,6 +30,30 @@ def test_late_delivery_beats_slack_baseline(spark, sf001):
     assert _auc(both, "p_late") >= _auc(both, "slack") - 0.01
 
 
+def test_late_delivery_works_its_rows_out_once_per_use(spark):
+    from datetime import date, timedelta
+
+    from starmart.plans.models import late_delivery
+    day = lambda i: date(1998, 1, 1) + timedelta(days=i)
+    made = [(i, 1, i % 7, i % 5, day(i % 90), day(30 + i % 11), day(i % 90 + i % 4), 1.0 * i, 2.0 * i, 0.1, None, "AIR", "NONE")
+            for i in range(200)]
+    lines = spark.createDataFrame(made, """l_orderkey long, l_linenumber int, l_partkey long, l_suppkey long, l_shipdate date,
+        l_commitdate date, l_receiptdate date, l_quantity double, l_extendedprice double, l_discount double, l_tax double,
+        l_shipmode string, l_shipinstruct string""")
+    headers = spark.createDataFrame([(i, day(0), "1-URGENT") for i in range(200)],
+                                    "o_orderkey long, o_orderdate date, o_orderpriority string")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(number):
+        seen.add(1)
+        return True
+
+    got = late_delivery(lines.where(F.udf(count, "boolean")("l_linenumber")), headers).collect()
+    assert sorted(r.l_orderkey for r in got) == list(range(0, 200, 10))
+    # The late rates, the training rows and the scored rows.
+    assert seen.value <= 3 * len(made)
+
+
 def test_approx_distinct_customers_within_bounds(spark, sf001):
     got = {r.order_month: r.customers for r in jobs.approx_distinct_customers(spark, sf001).collect()}
     h = Source(spark, sf001).order_headers.where(F.col("o_orderdate").isNotNull())
